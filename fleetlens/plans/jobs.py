@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.plans import gateways as gw
+from fleetlens.plans import ingest as ing
 from fleetlens.plans import reports as rp
-from fleetlens.session import ensure_utc
-from fleetlens.sources.tables import path_bytes, read_readings, table_path
+from fleetlens.session import ensure_utc, new_run_dir
+from fleetlens.sources import uplinks as up
+from fleetlens.sources.tables import path_bytes, read_log, read_readings, table_path
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +73,43 @@ def gateway_sites(spark, data_dir): return gw.gateway_sites(gw.gateway_triples(_
 def gateway_counts(spark, data_dir): return gw.gateway_counts(gw.gateway_triples(_readings(spark, data_dir)))
 def gateway_locations(spark, data_dir): return gw.gateway_locations(gw.gateway_triples(_readings(spark, data_dir)))
 def gateway_map_sites(spark, data_dir): return gw.gateway_map_sites(gw.gateway_triples(_readings(spark, data_dir)))
+
+
+# --------------------------------------------------------------------------
+# Uplink log ingest
+# --------------------------------------------------------------------------
+
+def _uplink_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    return read_log(spark, data_dir, "uplink_log")
+
+
+def read_uplink_lines(spark, data_dir): return up.line_counts(_uplink_lines(spark, data_dir))
+def flatten_uplink_frames(spark, data_dir): return up.flatten_uplink_frames(_uplink_lines(spark, data_dir))
+
+
+def resolve_event_time(spark, data_dir):
+    return flatten_uplink_frames(spark, data_dir).select("line_id", "time")
+
+
+def first_gateway(spark, data_dir):
+    return flatten_uplink_frames(spark, data_dir).select(
+        "line_id", "gateway_id", "gateway_latitude", "gateway_longitude", "gateway_altitude",
+        "rssi", "lora_snr")
+
+
+def keep_payload(spark, data_dir):
+    return flatten_uplink_frames(spark, data_dir).select("line_id", "raw_data", "raw_object")
+
+
+def uplink_rejects(spark, data_dir): return up.rejects(up.classify_uplinks(_uplink_lines(spark, data_dir)))
+def quarantine_bad_values(spark, data_dir): return up.quarantine(up.classify_uplinks(_uplink_lines(spark, data_dir)))
+def uplink_ingest_report(spark, data_dir): return up.ingest_counts(up.classify_uplinks(_uplink_lines(spark, data_dir)))
+
+
+def ingest_uplink_log(spark, data_dir):
+    """Load the data folder's uplink log into a fresh store; return the stored rows."""
+    run = new_run_dir(spark, "ingest")
+    res = ing.ingest_uplink_log(spark, _uplink_lines(spark, data_dir), f"{run}/readings",
+                                f"{run}/rejects", f"{run}/quarantine")
+    return ing.read_ingested(spark, res.store_path)

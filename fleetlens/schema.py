@@ -90,3 +90,20 @@ RADIO_FIELDS: list[tuple[str, T.DataType]] = [
     ("bw", T.IntegerType()),
 ]
 RADIO_COLUMNS = [name for name, _ in RADIO_FIELDS]
+
+# The store an ingest writes: each row keeps the id of the log line it came from.
+INGESTED_READINGS_SCHEMA = T.StructType(
+    [T.StructField("line_id", T.LongType())] + STORED_READINGS_SCHEMA.fields)
+
+REJECTS_SCHEMA = T.StructType([
+    T.StructField("line_id", T.LongType()),
+    T.StructField("source_file", T.StringType()),
+    T.StructField("line", T.StringType()),
+    T.StructField("reason", T.StringType()),
+])
+
+QUARANTINE_SCHEMA = T.StructType([
+    T.StructField("line_id", T.LongType()),
+    T.StructField("line", T.StringType()),
+    T.StructField("column", T.StringType()),
+])
