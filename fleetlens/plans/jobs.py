@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlens.plans import gateways as gw
 from fleetlens.plans import ingest as ing
 from fleetlens.plans import reports as rp
+from fleetlens.plans import rollup as ru
 from fleetlens.session import ensure_utc, new_run_dir
 from fleetlens.sources import uplinks as up
-from fleetlens.sources.tables import path_bytes, read_log, read_readings, table_path
+from fleetlens.sources.tables import path_bytes, read_log, read_readings, read_rollup, table_path
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,3 +114,44 @@ def ingest_uplink_log(spark, data_dir):
     res = ing.ingest_uplink_log(spark, _uplink_lines(spark, data_dir), f"{run}/readings",
                                 f"{run}/rejects", f"{run}/quarantine")
     return ing.read_ingested(spark, res.store_path)
+
+
+# --------------------------------------------------------------------------
+# Hourly rollup
+# --------------------------------------------------------------------------
+
+def _stored_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    return read_rollup(spark, data_dir)
+
+
+def _rollup_table_copy(spark: SparkSession, data_dir: str) -> str:
+    """The data folder's stored rollup as a day-partitioned table of this run."""
+    path = f"{new_run_dir(spark, 'rollup')}/hourly_rollup"
+    ru.write_rollup_table(_stored_rollup(spark, data_dir), path)
+    return path
+
+
+def hourly_rollup(spark, data_dir): return ru.hourly_rollup(_readings(spark, data_dir))
+
+
+def refresh_hourly_rollup(spark, data_dir):
+    """Refresh a copy of the stored rollup for the default window; read it back."""
+    table = _rollup_table_copy(spark, data_dir)
+    ru.refresh_hourly_rollup(spark, _readings(spark, data_dir), table)
+    return ru.read_rollup_table(spark, table)
+
+
+def backfill_hourly_rollup(spark, data_dir):
+    """Backfill a copy of the stored rollup up to the default window's end; read it back."""
+    table = _rollup_table_copy(spark, data_dir)
+    ru.backfill_hourly_rollup(spark, _readings(spark, data_dir), table)
+    return ru.read_rollup_table(spark, table)
+
+
+def hourly_rollup_recent(spark, data_dir): return ru.hourly_rollup_recent(_stored_rollup(spark, data_dir))
+def hourly_report(spark, data_dir): return ru.hourly_report(_stored_rollup(spark, data_dir))
+
+
+def rollup_drift_check(spark, data_dir):
+    return ru.rollup_drift_check(_stored_rollup(spark, data_dir), _readings(spark, data_dir))
