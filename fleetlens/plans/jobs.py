@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.plans import gateways as gw
 from fleetlens.plans import ingest as ing
+from fleetlens.plans import radio as rd
 from fleetlens.plans import reports as rp
 from fleetlens.plans import rollup as ru
 from fleetlens.session import ensure_utc, new_run_dir
+from fleetlens.sources import radio as rl
 from fleetlens.sources import uplinks as up
 from fleetlens.sources.tables import path_bytes, read_log, read_readings, read_rollup, table_path
 
@@ -155,3 +157,18 @@ def hourly_report(spark, data_dir): return ru.hourly_report(_stored_rollup(spark
 
 def rollup_drift_check(spark, data_dir):
     return ru.rollup_drift_check(_stored_rollup(spark, data_dir), _readings(spark, data_dir))
+
+
+# --------------------------------------------------------------------------
+# Radio test log
+# --------------------------------------------------------------------------
+
+def _radio_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    return rl.radio_records(read_log(spark, data_dir, "radio_log"))
+
+
+def ingest_radio_log(spark, data_dir): return _radio_records(spark, data_dir)
+def radio_signal_by_setting(spark, data_dir): return rd.radio_signal_by_setting(_radio_records(spark, data_dir))
+def radio_reception_summary(spark, data_dir): return rd.radio_reception_summary(_radio_records(spark, data_dir))
+def radio_delivery_ratio(spark, data_dir): return rd.radio_delivery_ratio(_radio_records(spark, data_dir))
