@@ -9,14 +9,19 @@ below the session's ``spark.checkpoint.dir`` and return what they read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fleetlens.functions import asc_last
+from fleetlens.plans import exports as ex
 from fleetlens.plans import gateways as gw
 from fleetlens.plans import ingest as ing
 from fleetlens.plans import radio as rd
 from fleetlens.plans import reports as rp
 from fleetlens.plans import rollup as ru
+from fleetlens.plans import tables as tb
 from fleetlens.session import ensure_utc, new_run_dir
 from fleetlens.sources import radio as rl
+from fleetlens.sources import store as st
 from fleetlens.sources import uplinks as up
 from fleetlens.sources.tables import path_bytes, read_log, read_readings, read_rollup, table_path
 
@@ -172,3 +177,86 @@ def ingest_radio_log(spark, data_dir): return _radio_records(spark, data_dir)
 def radio_signal_by_setting(spark, data_dir): return rd.radio_signal_by_setting(_radio_records(spark, data_dir))
 def radio_reception_summary(spark, data_dir): return rd.radio_reception_summary(_radio_records(spark, data_dir))
 def radio_delivery_ratio(spark, data_dir): return rd.radio_delivery_ratio(_radio_records(spark, data_dir))
+
+
+# --------------------------------------------------------------------------
+# The stored tables and their lifecycle
+# --------------------------------------------------------------------------
+
+def _store_copy(spark: SparkSession, data_dir: str) -> str:
+    """The data folder's readings written as a day-partitioned store of this run."""
+    path = f"{new_run_dir(spark, 'store')}/readings"
+    st.write_day_partitions(_readings(spark, data_dir), path)
+    return path
+
+
+def write_day_partitions(spark, data_dir):
+    """Create the store, append the readings, create it again (a no-op); read back."""
+    path = f"{new_run_dir(spark, 'store')}/readings"
+    st.create_table(spark, path)
+    st.write_day_partitions(_readings(spark, data_dir), path)
+    st.create_table(spark, path)
+    return st.read_store(spark, path)
+
+
+def scan_time_range(spark, data_dir, start=None, end=None):
+    return st.scan_time_range(spark, _store_copy(spark, data_dir), start, end)
+
+
+def series_history(spark, data_dir, key="device_name", value="clim-hq-lobby", start=None, end=None):
+    return st.series_history(spark, _store_copy(spark, data_dir), key, value, start, end)
+
+
+def payload_filter(spark, data_dir, path="light", value=None):
+    return st.payload_filter(_readings(spark, data_dir), path, value)
+
+
+def compact_partitions(spark, data_dir):
+    """Compact a store copy with the default cut-off; read the table back."""
+    path = _store_copy(spark, data_dir)
+    tb.compact_partitions(spark, path)
+    return st.read_store(spark, path)
+
+
+def apply_retention(spark, data_dir):
+    path = _store_copy(spark, data_dir)
+    tb.apply_retention(spark, path)
+    return st.read_store(spark, path)
+
+
+def _compacted_store(spark: SparkSession, data_dir: str) -> str:
+    path = _store_copy(spark, data_dir)
+    tb.compact_partitions(spark, path)
+    return path
+
+
+def partition_report(spark, data_dir): return tb.partition_report(spark, _compacted_store(spark, data_dir))
+def compression_report(spark, data_dir): return tb.compression_report(spark, _compacted_store(spark, data_dir))
+
+
+def table_report(spark, data_dir):
+    return tb.table_report(spark, _store_copy(spark, data_dir), _rollup_table_copy(spark, data_dir))
+
+
+def snapshot_tables(spark, data_dir, as_of=None):
+    return tb.snapshot_tables(spark, _readings(spark, data_dir), _stored_rollup(spark, data_dir),
+                              new_run_dir(spark, "snapshots"), as_of)
+
+
+def restore_snapshot(spark, data_dir, as_of=None):
+    """Snapshot the data folder's tables, then restore the snapshot into a fresh folder."""
+    dest = new_run_dir(spark, "snapshots")
+    tb.snapshot_tables(spark, _readings(spark, data_dir), _stored_rollup(spark, data_dir), dest, as_of)
+    return tb.restore_snapshot(spark, tb.snapshot_folder(dest, as_of), new_run_dir(spark, "restored"))
+
+
+def export_readings_csv(spark, data_dir, since=None):
+    path = f"{new_run_dir(spark, 'export')}/readings_csv"
+    ex.export_readings_csv(_readings(spark, data_dir), path, since)
+    return ex.read_csv(spark, path, ex.READINGS_CSV_SCHEMA)
+
+
+def export_daily_averages_csv(spark, data_dir):
+    path = f"{new_run_dir(spark, 'export')}/daily_averages_csv"
+    ex.export_daily_averages_csv(_readings(spark, data_dir), path)
+    return ex.read_csv(spark, path, ex.DAILY_CSV_SCHEMA).orderBy(F.asc("day"), asc_last("dev_place"))

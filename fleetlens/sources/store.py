@@ -155,3 +155,15 @@ def payload_condition(path: str, value=None) -> Column:
 def payload_filter(r: DataFrame, path: str, value=None) -> DataFrame:
     """Rows whose decoded payload has a key, or that key with a value."""
     return r.where(payload_condition(path, value))
+
+
+# DuckDB statements of what the store jobs return, over a view ``readings``.
+_STORED_SELECT = ("SELECT *, (DATE '1970-01-01' + CAST(epoch_us(time) // 86400000000 AS INTEGER)) "
+                  "AS event_date FROM readings")
+WRITE_DAY_PARTITIONS_SQL = _STORED_SELECT
+SCAN_TIME_RANGE_SQL = _STORED_SELECT
+SERIES_HISTORY_SQL = "SELECT * FROM readings WHERE device_name = 'clim-hq-lobby' ORDER BY time DESC"
+PAYLOAD_FILTER_SQL = """
+SELECT * FROM readings
+WHERE json_valid(raw_object) AND json_type(raw_object) = 'OBJECT'
+  AND json_extract(raw_object, '$."light"') IS NOT NULL"""
