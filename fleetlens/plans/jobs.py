@@ -23,7 +23,7 @@ from fleetlens.session import ensure_utc, new_run_dir
 from fleetlens.sources import radio as rl
 from fleetlens.sources import store as st
 from fleetlens.sources import uplinks as up
-from fleetlens.sources.tables import path_bytes, read_log, read_readings, read_rollup, table_path
+from fleetlens.sources.tables import path_bytes, read_log, read_readings, read_rollup, spread, table_path
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +89,7 @@ def gateway_map_sites(spark, data_dir): return gw.gateway_map_sites(gw.gateway_t
 
 def _uplink_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_utc(spark)
-    return read_log(spark, data_dir, "uplink_log")
+    return spread(read_log(spark, data_dir, "uplink_log"))
 
 
 def read_uplink_lines(spark, data_dir): return up.line_counts(_uplink_lines(spark, data_dir))
@@ -170,7 +170,7 @@ def rollup_drift_check(spark, data_dir):
 
 def _radio_records(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_utc(spark)
-    return rl.radio_records(read_log(spark, data_dir, "radio_log"))
+    return rl.radio_records(spread(read_log(spark, data_dir, "radio_log")))
 
 
 def ingest_radio_log(spark, data_dir): return _radio_records(spark, data_dir)

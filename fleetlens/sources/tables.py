@@ -48,3 +48,14 @@ def path_bytes(spark: SparkSession, path: str) -> int:
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs(spark, path)
     return bool(fs.exists(jpath))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a DataFrame read from too few file splits over all task slots.
+
+    A log held in one small file reads as a single task; parsing is the
+    expensive step, so a round-robin exchange of the raw lines first lets
+    every core parse. Inputs with enough splits are returned unchanged.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df

@@ -83,22 +83,34 @@ def _leaf(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "variant")
 
 
-def _kind(leaf: Column) -> Column:
-    """Variant type name of a leaf (OBJECT<...>, ARRAY<...>, STRING, BIGINT, ...)."""
-    return F.schema_of_variant(leaf)
-
-
 def _present(leaf: Column) -> Column:
     """Present with a non-null JSON value."""
     return leaf.isNotNull() & ~F.is_variant_null(leaf)
 
 
-def _is_object(leaf: Column) -> Column:
-    return _kind(leaf).startswith("OBJECT")
+def _text(leaf: Column) -> Column:
+    return F.try_variant_get(leaf, "$", "string")
+
+
+def _number(leaf: Column) -> Column:
+    return F.try_variant_get(leaf, "$", "double")
 
 
 def _is_boolean(leaf: Column) -> Column:
-    return _kind(leaf) == F.lit("BOOLEAN")
+    """A JSON boolean (a number or text never reads as both 'true' and a number)."""
+    return _text(leaf).isin("true", "false") & _number(leaf).isNotNull()
+
+
+def _is_object(leaf: Column) -> Column:
+    return F.try_variant_get(leaf, "$", "map<string,variant>").isNotNull()
+
+
+def _is_container(leaf: Column) -> Column:
+    """An object or a list; only text starting with a bracket is examined."""
+    t = _text(leaf)
+    maybe = t.startswith("{") | t.startswith("[")
+    return F.when(maybe, _is_object(leaf) |
+                  F.try_variant_get(leaf, "$", "array<variant>").isNotNull()).otherwise(F.lit(False))
 
 
 def read_uplink_log(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
@@ -122,36 +134,80 @@ def line_counts(lines: DataFrame) -> DataFrame:
             .withColumn("parse_lines", F.col("total_lines") - F.col("blank_lines")))
 
 
-def reject_reason(v: Column, line: Column) -> Column:
+# Sub-documents read once per frame; leaf paths below them are read from
+# the sub-document instead of from the root.
+SECTIONS = {
+    "_devLocation": "$._devLocation",
+    "txInfo": "$.txInfo",
+    "object": "$.object",
+    "rxInfo": "$.rxInfo",
+    "rx0": "$.rxInfo[0]",
+    "location": "$.rxInfo[0].location",
+}
+_SECTION_OF_PATH = [("$.rxInfo[0].location.", "location"), ("$.rxInfo[0].", "rx0"),
+                    ("$._devLocation.", "_devLocation"), ("$.txInfo.", "txInfo"),
+                    ("$.object.", "object")]
+
+
+def _relative(path: str) -> tuple[str | None, str]:
+    for prefix, section in _SECTION_OF_PATH:
+        if path.startswith(prefix):
+            return section, "$." + path[len(prefix):]
+    return None, path
+
+
+def _leaf_col(name: str) -> Column:
+    return F.col(f"_l_{name}")
+
+
+def _date_usable(date: Column) -> Column:
+    """``_date`` decides the time: present, not null, and not empty text,
+    false, zero or an empty list or object."""
+    text = _text(date)
+    falsy = text.isin("", "[]", "{}") | (_number(date) == 0)
+    return _present(date) & ~F.coalesce(falsy, F.lit(False))
+
+
+def _reject_reason(line: Column) -> Column:
     """The first structural check a parsed frame fails, or NULL when it passes.
 
     Absent sections are fine; a section present but null or of the wrong
     shape rejects the line, as does a frame whose only time source is a
     null ``_timestamp``.
     """
-    rx = _leaf(v, "$.rxInfo")
-    rx0 = _leaf(v, "$.rxInfo[0]")
-    loc = _leaf(v, "$.rxInfo[0].location")
-    date = _leaf(v, "$._date")
-    ts = _leaf(v, "$._timestamp")
+    def bad_object(name):
+        leaf = _leaf_col(name)
+        if name == "object":
+            shape = F.col("_object_ok")
+        else:
+            # A field found inside proves an object; the costly shape test
+            # only runs for sections where no known field was found.
+            found = None
+            for field, path, _ in FRAME_PATHS:
+                if _relative(path)[0] == name:
+                    c = _leaf_col(field).isNotNull()
+                    found = c if found is None else found | c
+            if name == "rx0":
+                found = found | _leaf_col("location").isNotNull()
+            shape = F.when(found, F.lit(True)).otherwise(_is_object(leaf))
+        return leaf.isNotNull() & (F.is_variant_null(leaf) | ~shape)
+
+    rx, rx0 = _leaf_col("rxInfo"), _leaf_col("rx0")
+    ts = _leaf_col("_timestamp")
     checks: list[tuple[Column, str]] = [
-        (v.isNull(), "invalid json"),
+        (F.col("_v").isNull(), "invalid json"),
         (~line.rlike(r"^\s*\{"), "root is not an object"),
     ]
     for name in OBJECT_SECTIONS:
-        leaf = _leaf(v, f"$.{name}")
-        checks.append((leaf.isNotNull() & (F.is_variant_null(leaf) | ~_is_object(leaf)),
-                       f"{name} is null or not an object"))
+        checks.append((bad_object(name), f"{name} is null or not an object"))
     checks += [
         (rx.isNotNull() & F.is_variant_null(rx), "rxInfo is null"),
-        (rx.isNotNull() & ~_kind(rx).startswith("ARRAY"), "rxInfo is not a list"),
+        (rx.isNotNull() & rx0.isNull() & F.try_variant_get(rx, "$", "array<variant>").isNull(),
+         "rxInfo is not a list"),
         (rx.isNotNull() & rx0.isNull(), "rxInfo is empty"),
-        (rx0.isNotNull() & (F.is_variant_null(rx0) | ~_is_object(rx0)),
-         "rxInfo[0] is null or not an object"),
-        (loc.isNotNull() & (F.is_variant_null(loc) | ~_is_object(loc)),
-         "rxInfo[0].location is null or not an object"),
-        (~_date_usable(date) & ts.isNotNull() & F.is_variant_null(ts),
-         "_timestamp is null"),
+        (bad_object("rx0"), "rxInfo[0] is null or not an object"),
+        (bad_object("location"), "rxInfo[0].location is null or not an object"),
+        (~F.col("_date_usable") & ts.isNotNull() & F.is_variant_null(ts), "_timestamp is null"),
     ]
     expr = None
     for cond, reason in checks:
@@ -159,30 +215,18 @@ def reject_reason(v: Column, line: Column) -> Column:
     return expr
 
 
-def _date_usable(date: Column) -> Column:
-    """``_date`` decides the time: present, not null, not empty text, not false or 0."""
-    text = F.try_variant_get(date, "$", "string")
-    falsy = (text == F.lit("")) | (_is_boolean(date) & (text == F.lit("false"))) | \
-        (_kind(date).isin("BIGINT", "DOUBLE") & (F.try_variant_get(date, "$", "double") == 0)) | \
-        (_kind(date).startswith("DECIMAL") & (F.try_variant_get(date, "$", "double") == 0))
-    return _present(date) & ~F.coalesce(falsy, F.lit(False))
-
-
-def event_time(v: Column) -> tuple[Column, Column]:
+def _event_time() -> tuple[Column, Column]:
     """(time, refused) for a frame.
 
     ``_date`` when usable, parsed as ISO-8601 (``Z`` or an offset, converted
     to UTC); else ``_timestamp`` as epoch milliseconds; else epoch zero.
     ``refused`` is true when the chosen source does not give a time.
     """
-    date = _leaf(v, "$._date")
-    ts = _leaf(v, "$._timestamp")
-    date_text = F.try_variant_get(date, "$", "string")
-    from_date = F.try_to_timestamp(date_text)
+    date, ts = _leaf_col("_date"), _leaf_col("_timestamp")
+    from_date = F.try_to_timestamp(F.try_variant_get(date, "$", "string"))
     ms = F.try_variant_get(ts, "$", _NUMERIC_READ)
-    micros = F.round(ms * F.lit(1000), 0).try_cast("bigint")
-    from_ms = F.timestamp_micros(micros)
-    use_date = _date_usable(date)
+    from_ms = F.timestamp_micros(F.round(ms * F.lit(1000), 0).try_cast("bigint"))
+    use_date = F.col("_date_usable")
     time = (F.when(use_date, from_date)
             .when(_present(ts), from_ms)
             .otherwise(F.timestamp_micros(F.lit(0))))
@@ -193,34 +237,33 @@ def event_time(v: Column) -> tuple[Column, Column]:
 
 
 def _typed(leaf: Column, type_: str) -> tuple[Column, Column]:
-    """(value, refused) of one leaf read as a column type.
+    """(value, bad) of one leaf read as a column type: the converted value,
+    NULL when it does not convert, and whether its JSON type is refused.
 
     Integers round half away from zero; a boolean is refused by a numeric
     column, a number by the boolean column, and an object or list by any
     column. Numbers and booleans given to a text column are kept as text.
+    Each leaf is read once; the type checks only run for values that could
+    be a boolean (0 or 1) or a container (text opening with a bracket).
     """
-    present = _present(leaf)
+    def could_be_boolean(v):
+        return F.when(v.isin(0, 1), _text(leaf).isin("true", "false")).otherwise(F.lit(False))
+
     if type_ == "string":
-        value = F.try_variant_get(leaf, "$", "string")
-        bad = _kind(leaf).startswith("OBJECT") | _kind(leaf).startswith("ARRAY")
-    elif type_ == "boolean":
-        value = F.try_variant_get(leaf, "$", "boolean")
-        bad = ~_kind(leaf).isin("BOOLEAN", "STRING")
-    elif type_ == "double":
-        value = F.try_variant_get(leaf, "$", "double")
-        bad = _is_boolean(leaf)
-    else:
-        dec = F.try_variant_get(leaf, "$", _NUMERIC_READ)
-        value = F.round(dec, 0).try_cast(type_)
-        bad = _is_boolean(leaf)
-    refused = present & (value.isNull() | bad)
-    value = F.when(present & ~refused, value).otherwise(F.lit(None).cast(type_))
-    return value, refused
-
-
-def raw_object(v: Column) -> Column:
+        return _text(leaf), _is_container(leaf)
+    if type_ == "boolean":
+        bad = _number(leaf).isNotNull() & ~_text(leaf).isin("true", "false")
+        return F.try_variant_get(leaf, "$", "boolean"), bad
+    if type_ == "double":
+        value = _number(leaf)
+        return value, could_be_boolean(value)
+    dec = F.try_variant_get(leaf, "$", _NUMERIC_READ)
+    return F.round(dec, 0).try_cast(type_), could_be_boolean(dec)
+
+
+def raw_object(obj: Column) -> Column:
     """The decoded ``object`` as JSON text with all its keys; '{}' when absent."""
-    return F.coalesce(F.to_json(_leaf(v, "$.object")), F.lit("{}"))
+    return F.coalesce(F.to_json(obj), F.lit("{}"))
 
 
 def classify_uplinks(lines: DataFrame) -> DataFrame:
@@ -230,30 +273,63 @@ def classify_uplinks(lines: DataFrame) -> DataFrame:
     ``source_file``, ``line``, ``_blank``, ``reject_reason`` (NULL unless
     rejected), ``refused_column`` (NULL unless quarantined; the first
     refused column in table order) and ``event_date``.
+
+    The work is split into projections so each path is read once per
+    frame: the VARIANT, then its sections, then its leaves, then the typed
+    values, checks and outcomes.
     """
+    keep = ["line_id", "source_file", "line", "_blank"]
     parsed = (lines.select("line_id", "source_file", "line", is_blank("line").alias("_blank"))
               .withColumn("_v", F.when(~F.col("_blank"), F.try_parse_json(F.col("line")))))
-    v = F.col("_v")
-    time, time_refused = event_time(v)
-    values: dict[str, Column] = {"time": time}
-    refusals: list[tuple[Column, str]] = [(time_refused, "time")]
-    for name, path, type_ in FRAME_PATHS:
-        value, refused = _typed(_leaf(v, path), type_)
-        values[name] = value
-        refusals.append((refused, name))
-    values["raw_object"] = raw_object(v)
+    sections = parsed.select(
+        *keep, "_v",
+        *[_leaf(F.col("_v"), path).alias(f"_l_{name}") for name, path in SECTIONS.items()],
+        _leaf(F.col("_v"), "$._date").alias("_l__date"),
+        _leaf(F.col("_v"), "$._timestamp").alias("_l__timestamp"))
+    section_cols = [f"_l_{n}" for n in SECTIONS] + ["_l__date", "_l__timestamp"]
+    leaf_exprs = []
+    for name, path, _ in FRAME_PATHS:
+        section, rel = _relative(path)
+        src = F.col("_v") if section is None else _leaf_col(section)
+        leaf_exprs.append(_leaf(src, rel).alias(f"_l_{name}"))
+    leaves = sections.select(*keep, "_v", *section_cols, *leaf_exprs)
+    # The object's JSON text is needed for raw_object anyway, and its first
+    # character tells whether it is an object.
+    kinds = leaves.withColumn("_j_object", F.to_json(_leaf_col("object")))
+    kinds = kinds.select("*", F.col("_j_object").startswith("{").alias("_object_ok"),
+                         _date_usable(_leaf_col("_date")).alias("_date_usable"))
+    # Each leaf is converted once into two columns: its value (NULL when
+    # absent, null or refused) and whether it was refused. Reads shared by
+    # the two are evaluated once, and the projection stays under the field
+    # limit of whole-stage code generation.
+    time, time_refused = _event_time()
+    typed_cols = [time.alias("_t_time"), time_refused.alias("_r_time")]
+    for name, _, type_ in FRAME_PATHS:
+        leaf = _leaf_col(name)
+        value, bad = _typed(leaf, type_)
+        present = _present(leaf)
+        refused = present & (value.isNull() | bad)
+        typed_cols += [F.when(present & ~refused, value).otherwise(F.lit(None).cast(type_))
+                       .alias(f"_t_{name}"), refused.alias(f"_r_{name}")]
+    typed = kinds.select(*keep, "_j_object", _reject_reason(F.col("line")).alias("_reason"),
+                         *typed_cols)
+    values: dict[str, Column] = {"time": F.col("_t_time")}
+    refusals: list[tuple[Column, str]] = [(F.col("_r_time"), "time")]
+    for name, _, _ in FRAME_PATHS:
+        values[name] = F.col(f"_t_{name}")
+        refusals.append((F.col(f"_r_{name}"), name))
+    values["raw_object"] = F.coalesce(F.col("_j_object"), F.lit("{}"))
     refused_col = None
     for cond, name in refusals:
         refused_col = F.when(cond, F.lit(name)) if refused_col is None \
             else refused_col.when(cond, F.lit(name))
-    reason = reject_reason(v, F.col("line"))
     # Blank lines carry no outcome; refusals apply only to frames that
     # passed the structural checks.
     blank = F.col("_blank")
-    out = parsed.select(
-        *[values[c].alias(c) for c in READING_COLUMNS],
-        "line_id", "source_file", "line", "_blank",
-        F.when(~blank, reason).alias("reject_reason"),
+    reason = F.when(~blank, F.col("_reason"))
+    out = typed.select(
+        *[values[c].alias(c) for c in READING_COLUMNS], *keep,
+        reason.alias("reject_reason"),
         F.when(~blank & reason.isNull(), refused_col).alias("refused_column"))
     return out.withColumn(PARTITION_COLUMN, utc_date("time"))
 
