@@ -20,7 +20,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.schema import INGESTED_READINGS_SCHEMA, QUARANTINE_SCHEMA, REJECTS_SCHEMA
-from fleetlens.session import checkpoint_root
 from fleetlens.sources import uplinks as U
 from fleetlens.sources.store import PARQUET_CODEC, read_store, write_day_partitions
 
@@ -40,8 +39,7 @@ def ingest_uplink_log(spark: SparkSession, lines: DataFrame, store_path: str,
     ``lines`` has columns (line_id, source_file, line), as
     ``read_uplink_log`` gives them.
     """
-    checkpoint_root(spark)
-    classified = U.classify_uplinks(lines).checkpoint(eager=True)
+    classified = U.classified(lines)
     write_day_partitions(U.accepted(classified), store_path, mode="append")
     (U.rejects(classified).write.mode("append").option("compression", PARQUET_CODEC)
      .parquet(rejects_path))

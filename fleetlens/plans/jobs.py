@@ -15,6 +15,7 @@ from fleetlens.functions import asc_last
 from fleetlens.plans import exports as ex
 from fleetlens.plans import gateways as gw
 from fleetlens.plans import ingest as ing
+from fleetlens.plans import lateness as lt
 from fleetlens.plans import radio as rd
 from fleetlens.plans import reports as rp
 from fleetlens.plans import rollup as ru
@@ -110,8 +111,8 @@ def keep_payload(spark, data_dir):
     return flatten_uplink_frames(spark, data_dir).select("line_id", "raw_data", "raw_object")
 
 
-def uplink_rejects(spark, data_dir): return up.rejects(up.classify_uplinks(_uplink_lines(spark, data_dir)))
-def quarantine_bad_values(spark, data_dir): return up.quarantine(up.classify_uplinks(_uplink_lines(spark, data_dir)))
+def uplink_rejects(spark, data_dir): return up.rejects(up.classified(_uplink_lines(spark, data_dir)))
+def quarantine_bad_values(spark, data_dir): return up.quarantine(up.classified(_uplink_lines(spark, data_dir)))
 def uplink_ingest_report(spark, data_dir): return up.ingest_counts(up.classify_uplinks(_uplink_lines(spark, data_dir)))
 
 
@@ -260,3 +261,11 @@ def export_daily_averages_csv(spark, data_dir):
     path = f"{new_run_dir(spark, 'export')}/daily_averages_csv"
     ex.export_daily_averages_csv(_readings(spark, data_dir), path)
     return ex.read_csv(spark, path, ex.DAILY_CSV_SCHEMA).orderBy(F.asc("day"), asc_last("dev_place"))
+
+
+# --------------------------------------------------------------------------
+# Lateness under the streaming rollup's watermark policy
+# --------------------------------------------------------------------------
+
+def late_uplinks(spark, data_dir):
+    return lt.late_frames(up.flatten_uplink_frames(_uplink_lines(spark, data_dir)))

@@ -269,6 +269,11 @@ def raw_object(obj: Column) -> Column:
 def classify_uplinks(lines: DataFrame) -> DataFrame:
     """Every line with its outcome and, when accepted, its row.
 
+    Filter the result only after cutting its lineage (``checkpoint()`` or a
+    written table, as ``classified`` does): a filter on an outcome column
+    would otherwise be pushed below the projections, inlining the whole
+    classification into one predicate.
+
     Output columns: the 34 reading columns, then ``line_id``,
     ``source_file``, ``line``, ``_blank``, ``reject_reason`` (NULL unless
     rejected), ``refused_column`` (NULL unless quarantined; the first
@@ -334,6 +339,15 @@ def classify_uplinks(lines: DataFrame) -> DataFrame:
     return out.withColumn(PARTITION_COLUMN, utc_date("time"))
 
 
+def classified(lines: DataFrame) -> DataFrame:
+    """``classify_uplinks`` checkpointed to the session's checkpoint folder:
+    parsed once, safe to filter into outcomes, and recomputed from the
+    checkpoint rather than from the parse when an executor is lost."""
+    from fleetlens.session import checkpoint_root
+    checkpoint_root(lines.sparkSession)
+    return classify_uplinks(lines).checkpoint(eager=True)
+
+
 def _is_accepted() -> Column:
     return ~F.col("_blank") & F.col("reject_reason").isNull() & F.col("refused_column").isNull()
 
@@ -358,7 +372,7 @@ def quarantine(classified: DataFrame) -> DataFrame:
 
 def flatten_uplink_frames(lines: DataFrame) -> DataFrame:
     """Accepted frames as ``line_id`` plus the 34 typed reading columns."""
-    return accepted(classify_uplinks(lines)).drop(PARTITION_COLUMN)
+    return accepted(classified(lines)).drop(PARTITION_COLUMN)
 
 
 def ingest_counts(classified: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Structured Streaming jobs over the uplink log.
 
-Sources are folders of log files that grow by whole files: either Parquet
-tables of (line_id, source_file, line) or plain line-delimited text. Files
+Sources are folders of log files that grow by whole files, each a Parquet
+table of (line_id, source_file, line) as the log shipper lands them. Files
 are taken oldest first, ``max_files_per_trigger`` at a time, and every job
 keeps its progress in a checkpoint folder, so a stopped job resumes where
 it left off.
@@ -49,18 +49,14 @@ class StreamRun:
     batches: list[dict] = field(default_factory=list)
 
 
-def read_log_stream(spark: SparkSession, source: str, fmt: str = "parquet",
+def read_log_stream(spark: SparkSession, source: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of (line_id, source_file, line) from a folder of log files."""
+    """A stream of (line_id, source_file, line) from a folder (or glob) of
+    Parquet log files, oldest file first."""
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if fmt == "parquet":
-        return reader.schema(LOG_LINES_SCHEMA).parquet(source).select("line_id", "source_file", "line")
-    lines = reader.text(source)
-    return lines.select(F.monotonically_increasing_id().alias("line_id"),
-                        F.col("_metadata.file_path").alias("source_file"),
-                        F.col("value").alias("line"))
+    return reader.schema(LOG_LINES_SCHEMA).parquet(source).select("line_id", "source_file", "line")
 
 
 def _outcome() -> Column:
