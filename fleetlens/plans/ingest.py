@@ -32,14 +32,26 @@ class IngestResult:
     report: DataFrame
 
 
+class RefusedValues(ValueError):
+    """Raised by a strict ingest when some frame holds a refused value."""
+
+
 def ingest_uplink_log(spark: SparkSession, lines: DataFrame, store_path: str,
-                      rejects_path: str, quarantine_path: str) -> IngestResult:
+                      rejects_path: str, quarantine_path: str,
+                      stop_on_error: bool = False) -> IngestResult:
     """Parse, validate and load log lines; returns the paths and a one-row report.
 
     ``lines`` has columns (line_id, source_file, line), as
-    ``read_uplink_log`` gives them.
+    ``read_uplink_log`` gives them. With ``stop_on_error`` a frame holding a
+    refused value stops the ingest before anything is written; lines that
+    fail validation never stop it and go to the rejects table.
     """
     classified = U.classified(lines)
+    if stop_on_error:
+        first = U.quarantine(classified).select("line_id", "column").limit(1).collect()
+        if first:
+            raise RefusedValues(f"line {first[0]['line_id']} holds a value column "
+                                f"{first[0]['column']!r} refuses")
     write_day_partitions(U.accepted(classified), store_path, mode="append")
     (U.rejects(classified).write.mode("append").option("compression", PARQUET_CODEC)
      .parquet(rejects_path))

@@ -164,3 +164,23 @@ def test_csv_round_trip(spark, scratch):
     header = [f for f in os.listdir(f"{scratch}/csv") if f.endswith(".csv")][0]
     with open(os.path.join(f"{scratch}/csv", header)) as fh:
         assert fh.readline().strip() == "time,device_name,dev_place,temperature,humidity"
+
+
+def test_strict_ingest_stops_before_writing(spark, scratch):
+    from fleetlens.plans import ingest as ing
+    # Made-up log: one good frame and one whose battery value is text.
+    df = spark.createDataFrame([(0, "f", '{"deviceName":"a"}'), (1, "f", '{"object":{"vdd":"high"}}')],
+                               "line_id long, source_file string, line string")
+    with pytest.raises(ing.RefusedValues):
+        ing.ingest_uplink_log(spark, df, f"{scratch}/s", f"{scratch}/r", f"{scratch}/q", stop_on_error=True)
+    assert not os.path.exists(f"{scratch}/s/event_date=1970-01-01")
+    res = ing.ingest_uplink_log(spark, df, f"{scratch}/s", f"{scratch}/r", f"{scratch}/q")
+    assert res.report.first()["errors"] == 1
+
+
+def test_views(spark, sf001):
+    from fleetlens.plans.views import register_views
+    names = register_views(read_readings(spark, sf001), read_rollup(spark, sf001))
+    assert set(names) == {"sensor_data", "sensor_data_hourly", "latest_sensor_readings", "daily_summary"}
+    n = spark.sql("SELECT count(*) FROM latest_sensor_readings").first()[0]
+    assert n == read_readings(spark, sf001).select("device_name").distinct().count()
