@@ -1,10 +1,10 @@
 """Batch ingest of an uplink log into the readings store.
 
-One pass parses and classifies every line; the classified lines are
-checkpointed to the session's shared checkpoint folder, which both cuts the
-lineage (a lost executor recomputes from the checkpoint, not from the
-parse) and lets the three outputs and the report be written without
-parsing again:
+One pass parses and classifies every line and writes the result once as a
+staging table in the session's shared checkpoint folder. That cuts the
+lineage (a lost executor rereads the table, it does not parse again) and
+lets the three outputs and the report be written from columnar data with
+their outcome filters pushed into the scan:
 
 * accepted frames are appended to the day-partitioned store,
 * structurally invalid lines go to the rejects table with a reason,
@@ -46,7 +46,10 @@ def ingest_uplink_log(spark: SparkSession, lines: DataFrame, store_path: str,
     refused value stops the ingest before anything is written; lines that
     fail validation never stop it and go to the rejects table.
     """
-    classified = U.classified(lines)
+    from fleetlens.session import new_run_dir
+    from fleetlens.sources import fsutil
+    staging = new_run_dir(spark, "ingest-classified")
+    classified = U.classified(lines, staging)
     if stop_on_error:
         first = U.quarantine(classified).select("line_id", "column").limit(1).collect()
         if first:
@@ -57,7 +60,8 @@ def ingest_uplink_log(spark: SparkSession, lines: DataFrame, store_path: str,
      .parquet(rejects_path))
     (U.quarantine(classified).write.mode("append").option("compression", PARQUET_CODEC)
      .parquet(quarantine_path))
-    report = U.ingest_counts(classified)
+    report = spark.createDataFrame([U.ingest_counts(classified).first()])
+    fsutil.remove_own_folder(spark, staging)
     return IngestResult(store_path, rejects_path, quarantine_path, report)
 
 

@@ -102,3 +102,10 @@ def table_lock(spark: SparkSession, table: str):
         yield
     finally:
         fs.delete(lock, False)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a scratch folder a job created earlier in the same run."""
+    fs, p = fs_path(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)

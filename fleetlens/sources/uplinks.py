@@ -269,8 +269,8 @@ def raw_object(obj: Column) -> Column:
 def classify_uplinks(lines: DataFrame) -> DataFrame:
     """Every line with its outcome and, when accepted, its row.
 
-    Filter the result only after cutting its lineage (``checkpoint()`` or a
-    written table, as ``classified`` does): a filter on an outcome column
+    Filter the result only after cutting its lineage (a written table, as
+    ``classified`` does, or ``checkpoint()``): a filter on an outcome column
     would otherwise be pushed below the projections, inlining the whole
     classification into one predicate.
 
@@ -339,13 +339,19 @@ def classify_uplinks(lines: DataFrame) -> DataFrame:
     return out.withColumn(PARTITION_COLUMN, utc_date("time"))
 
 
-def classified(lines: DataFrame) -> DataFrame:
-    """``classify_uplinks`` checkpointed to the session's checkpoint folder:
-    parsed once, safe to filter into outcomes, and recomputed from the
-    checkpoint rather than from the parse when an executor is lost."""
-    from fleetlens.session import checkpoint_root
-    checkpoint_root(lines.sparkSession)
-    return classify_uplinks(lines).checkpoint(eager=True)
+def classified(lines: DataFrame, folder: str | None = None) -> DataFrame:
+    """``classify_uplinks`` written once as a Parquet table and read back.
+
+    The table goes to ``folder``, or to a fresh folder under the session's
+    shared checkpoint folder. Reading it back parses nothing again, cuts the
+    lineage (a lost executor rereads the table), and lets outcome filters
+    reach the Parquet reader.
+    """
+    from fleetlens.session import new_run_dir
+    spark = lines.sparkSession
+    path = folder or new_run_dir(spark, "classified")
+    classify_uplinks(lines).write.mode("overwrite").option("compression", "zstd").parquet(path)
+    return spark.read.parquet(path)
 
 
 def _is_accepted() -> Column:
