@@ -85,13 +85,12 @@ def deviation_outliers(df: DataFrame, key: str, value_col: str, k: float) -> Dat
 def rows_at_extremes(df: DataFrame, value_col: str) -> DataFrame:
     """Rows whose value equals the global maximum or minimum.
 
-    The two bounds are scalar subqueries; the rows are then a plain filter,
-    so each row is listed once even when the bounds are equal.
+    The two bounds are one scalar subquery (a one-row aggregate); the rows
+    are then a plain filter, so each row is listed once even when the
+    bounds are equal.
     """
-    bounds = df.agg(F.max(value_col).alias("hi"), F.min(value_col).alias("lo"))
-    hi = bounds.select("hi").scalar()
-    lo = bounds.select("lo").scalar()
-    return df.where((F.col(value_col) == hi) | (F.col(value_col) == lo))
+    bounds = df.agg(F.struct(F.max(value_col).alias("hi"), F.min(value_col).alias("lo"))).scalar()
+    return df.where((F.col(value_col) == bounds["hi"]) | (F.col(value_col) == bounds["lo"]))
 
 
 def daily_counts(df: DataFrame, time_col: str = "time") -> DataFrame:

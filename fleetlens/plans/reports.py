@@ -185,20 +185,19 @@ def dataset_summary_line(r: DataFrame) -> DataFrame:
 def import_statistics(r: DataFrame) -> DataFrame:
     """Per (device, place) counts, each row carrying the whole-table figures.
 
-    The figures are computed once from the small grouped result and attached
-    as scalar subqueries, which Spark merges into one extra pass.
+    The figures are computed once from the small grouped result, as one
+    scalar subquery holding a struct.
     """
     keys = ["device_name", "dev_place"]
     g = r.groupBy(*keys).agg(_count().alias("records"), F.min("time").alias("_lo"),
                              F.max("time").alias("_hi"))
-    total = g.agg(F.sum("records")).scalar()
-    lo = g.agg(F.min("_lo")).scalar()
-    hi = g.agg(F.max("_hi")).scalar()
-    devices = g.agg(F.count_distinct("device_name")).scalar()
-    places = g.agg(F.count_distinct("dev_place")).scalar()
-    return (g.select(*keys, "records", total.cast("long").alias("total_records"),
-                     lo.alias("earliest"), hi.alias("latest"),
-                     devices.alias("unique_devices"), places.alias("unique_locations"))
+    tot = g.agg(F.struct(F.sum("records").cast("long").alias("n"), F.min("_lo").alias("lo"),
+                         F.max("_hi").alias("hi"),
+                         F.count_distinct("device_name").alias("d"),
+                         F.count_distinct("dev_place").alias("p")).alias("t")).scalar()
+    return (g.select(*keys, "records", tot["n"].alias("total_records"),
+                     tot["lo"].alias("earliest"), tot["hi"].alias("latest"),
+                     tot["d"].alias("unique_devices"), tot["p"].alias("unique_locations"))
             .orderBy(F.desc("records"), *[asc_last(k) for k in keys]))
 
 
