@@ -48,26 +48,45 @@ def radio_delivery_ratio(records: DataFrame, tests_per_frame: int = TESTS_PER_FR
     cut into sessions where the counter drops (in time order). A session
     transmitted every counter from its first to its last received one,
     once per test; a reception is a distinct (counter, test) of the session.
-    The session step is a window per (file, device); it runs over the
-    distinct (time, counter, test) triples, which Spark sorts with spilling.
+
+    The counter drops are found per (file, device, day) block, so no task
+    holds more than one device-day; a small window over the block summaries
+    (one row per device-day) carries the session count and the last counter
+    across block boundaries. Records without a time, counter or test are
+    left out.
     """
-    u = (unique_records(records).where(F.col("fcount").isNotNull() & F.col("test").isNotNull())
-         .select("source_file", "addr", "timestamp", "fcount", "test").distinct())
-    w = Window.partitionBy("source_file", "addr").orderBy(
-        asc_last("timestamp"), F.asc("fcount"), F.asc("test"))
-    drop = F.coalesce((F.col("fcount") < F.lag("fcount").over(w)).cast("int"), F.lit(0))
-    sess = u.withColumn("_restart", drop).withColumn(
-        "session", F.sum("_restart").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    per_session = (sess.groupBy("source_file", "addr", "session")
+    keys = ["source_file", "addr"]
+    u = (unique_records(records)
+         .where(F.col("fcount").isNotNull() & F.col("test").isNotNull() & F.col("timestamp").isNotNull())
+         .select(*keys, "timestamp", "fcount", "test").distinct()
+         .withColumn("_day", F.to_date("timestamp")))
+    order = F.struct("timestamp", "fcount", "test")
+    in_block = Window.partitionBy(*keys, "_day").orderBy("timestamp", "fcount", "test")
+    u = u.withColumn("_drop", F.coalesce((F.col("fcount") < F.lag("fcount").over(in_block)).cast("int"),
+                                         F.lit(0)))
+    u = u.withColumn("_drops_so_far", F.sum("_drop").over(
+        in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    blocks = (u.groupBy(*keys, "_day")
+              .agg(F.min_by("fcount", order).alias("_first"), F.max_by("fcount", order).alias("_last"),
+                   F.sum("_drop").alias("_drops")))
+    by_day = Window.partitionBy(*keys).orderBy("_day")
+    blocks = blocks.withColumn(
+        "_edge", F.coalesce((F.col("_first") < F.lag("_last").over(by_day)).cast("int"), F.lit(0)))
+    blocks = blocks.withColumn(
+        "_base", F.sum(F.col("_drops") + F.col("_edge")).over(
+            by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_drops"))
+    sess = (u.join(blocks.select(*keys, "_day", "_base"), [*keys, "_day"])
+            .withColumn("session", F.col("_base") + F.col("_drops_so_far")))
+    per_session = (sess.groupBy(*keys, "session")
                    .agg(F.min("fcount").alias("lo"), F.max("fcount").alias("hi"),
                         F.count_distinct("fcount", "test").alias("received")))
     per_session = per_session.withColumn(
         "transmitted", (F.col("hi") - F.col("lo") + 1) * F.lit(tests_per_frame))
-    out = (per_session.groupBy("source_file", "addr")
+    out = (per_session.groupBy(*keys)
            .agg(F.count(F.lit(1)).alias("sessions"), F.sum("transmitted").alias("transmitted"),
                 F.sum("received").alias("received")))
     return (out.withColumn("delivery_ratio", F.try_divide(F.col("received"), F.col("transmitted")))
-            .select("source_file", "addr", "sessions", F.col("transmitted").cast("long"),
+            .select(*keys, "sessions", F.col("transmitted").cast("long"),
                     F.col("received").cast("long"), "delivery_ratio")
             .orderBy(asc_last("source_file"), asc_last("addr")))
 

@@ -23,16 +23,21 @@ def test_radio_matches_sql(spark, request, which, job, sql, ordered):
     assert_same(job(spark, data_dir), duck(data_dir), sql, ordered=ordered)
 
 
-def test_delivery_ratio_sessions(spark):
+@pytest.mark.parametrize("step_minutes", [1, 300])
+def test_delivery_ratio_sessions(spark, step_minutes):
     # Made-up campaign: counters 1..4 then a restart at 1..2; three tests each.
+    # A 300-minute step spreads it over several days, so sessions cross days.
+    import datetime as dt
+    start = dt.datetime(2025, 3, 5)
     rows = []
     t = 0
     for fc, tests in [(1, [1, 2, 3]), (2, [1, 3]), (4, [2]), (1, [1, 2, 3]), (2, [1, 2, 3]),
                       (2, [1])]:
         for test in tests:
             t += 1
+            stamp = start + dt.timedelta(minutes=t * step_minutes)
             rows.append((t, "camp.log", "dev1", -90, 1.0, fc, 4000, test,
-                         f"2025-03-05 00:{t:02d}:00", 2403000000, 18, 16, "4/5", 12, 1625))
+                         stamp.strftime("%Y-%m-%d %H:%M:%S"), 2403000000, 18, 16, "4/5", 12, 1625))
     df = spark.createDataFrame(rows, "line_id long, source_file string, addr string, rssi int, "
                                "snr double, fcount long, volt int, test int, timestamp string, "
                                "freq long, length int, preamble int, cr string, sf int, bw int")
