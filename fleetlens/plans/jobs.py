@@ -269,3 +269,7 @@ def export_daily_averages_csv(spark, data_dir):
 
 def late_uplinks(spark, data_dir):
     return lt.late_frames(up.flatten_uplink_frames(_uplink_lines(spark, data_dir)))
+
+
+def device_silence(spark, data_dir): return rp.device_silence(_readings(spark, data_dir))
+def gateway_daily_traffic(spark, data_dir): return rp.gateway_daily_traffic(_readings(spark, data_dir))

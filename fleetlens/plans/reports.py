@@ -690,3 +690,46 @@ def _dup_sql() -> str:
 
 
 DUPLICATE_READINGS_SQL = _dup_sql()
+
+
+# --------------------------------------------------------------------------
+# Fleet health
+# --------------------------------------------------------------------------
+
+def device_silence(r: DataFrame, as_of=None, limit="6 hours") -> DataFrame:
+    """Named devices not heard for longer than ``limit`` before ``as_of``.
+
+    One partial-aggregated max per device, then a filter: the busiest
+    device costs one row per task.
+    """
+    cut = shift(as_of_col(as_of), f"-{limit}")
+    last = (r.where(F.col("device_name").isNotNull() & (F.col("time") <= as_of_col(as_of)))
+            .groupBy("device_name").agg(F.max("time").alias("last_seen")))
+    gap = F.floor((F.unix_micros(as_of_col(as_of)) - F.unix_micros("last_seen")) / F.lit(1_000_000))
+    return (last.where(F.col("last_seen") < cut)
+            .select("device_name", "last_seen", gap.cast("long").alias("silent_seconds"))
+            .orderBy(F.desc("silent_seconds"), asc_last("device_name")))
+
+
+DEVICE_SILENCE_SQL = """
+SELECT device_name, max(time) AS last_seen,
+       CAST(floor((epoch_us(TIMESTAMPTZ '2025-09-01 00:00:00+00') - epoch_us(max(time))) / 1000000) AS BIGINT)
+         AS silent_seconds
+FROM readings WHERE device_name IS NOT NULL AND time <= TIMESTAMPTZ '2025-09-01 00:00:00+00'
+GROUP BY device_name HAVING max(time) < TIMESTAMPTZ '2025-08-31 18:00:00+00'
+ORDER BY silent_seconds DESC, device_name"""
+
+
+def gateway_daily_traffic(r: DataFrame) -> DataFrame:
+    """Frames, distinct devices and mean RSSI per UTC day and first gateway."""
+    g = (r.groupBy(utc_date("time").alias("day"), "gateway_id")
+         .agg(_count().alias("frames"), F.count_distinct("device_name").alias("devices"),
+              F.avg("rssi").alias("a")))
+    return (g.select("day", "gateway_id", "frames", "devices", round_half_up("a", 1).alias("avg_rssi"))
+            .orderBy(F.desc("day"), asc_last("gateway_id")))
+
+
+GATEWAY_DAILY_TRAFFIC_SQL = f"""
+SELECT {q.date()} AS day, gateway_id, count(*) AS frames, count(DISTINCT device_name) AS devices,
+       {q.rnd('avg(rssi)', 1)} AS avg_rssi
+FROM readings GROUP BY 1, 2 ORDER BY day DESC, gateway_id NULLS LAST"""
