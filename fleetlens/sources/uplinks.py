@@ -269,10 +269,10 @@ def raw_object(obj: Column) -> Column:
 def classify_uplinks(lines: DataFrame) -> DataFrame:
     """Every line with its outcome and, when accepted, its row.
 
-    Filter the result only after cutting its lineage (a written table, as
-    ``classified`` does, or ``checkpoint()``): a filter on an outcome column
-    would otherwise be pushed below the projections, inlining the whole
-    classification into one predicate.
+    Split it with ``accepted``, ``rejects`` and ``quarantine`` (or
+    ``keep_rows``) rather than a plain filter on an outcome column, which the
+    optimizer would push below the projections and inline. To write more
+    than one output, stage it once with ``classified``.
 
     Output columns: the 34 reading columns, then ``line_id``,
     ``source_file``, ``line``, ``_blank``, ``reject_reason`` (NULL unless
@@ -354,31 +354,44 @@ def classified(lines: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def keep_rows(df: DataFrame, cond: Column, columns: list) -> DataFrame:
+    """Rows of ``df`` where ``cond`` holds, projected to ``columns``.
+
+    Written as a one-element array inlined back into rows rather than as a
+    filter: the optimizer pushes a filter below the projections it depends
+    on and rewrites it in terms of their inputs, which for an outcome column
+    of ``classify_uplinks`` inlines the whole classification into the
+    predicate (many times over). A generator is not pushed through, so the
+    condition is tested once on the computed columns.
+    """
+    row = F.struct(*[F.col(c) if isinstance(c, str) else c for c in columns])
+    return df.select(F.inline(F.filter(F.array(F.when(cond, row)), lambda x: x.isNotNull())))
+
+
 def _is_accepted() -> Column:
     return ~F.col("_blank") & F.col("reject_reason").isNull() & F.col("refused_column").isNull()
 
 
 def accepted(classified: DataFrame) -> DataFrame:
     """Rows to store: ``line_id``, the 34 reading columns and ``event_date``."""
-    return (classified.where(_is_accepted())
-            .select("line_id", *READING_COLUMNS, PARTITION_COLUMN))
+    return keep_rows(classified, _is_accepted(), ["line_id", *READING_COLUMNS, PARTITION_COLUMN])
 
 
 def rejects(classified: DataFrame) -> DataFrame:
     """Lines refused before loading, with the first failing check."""
-    return (classified.where(F.col("reject_reason").isNotNull())
-            .select("line_id", "source_file", "line", F.col("reject_reason").alias("reason")))
+    return keep_rows(classified, F.col("reject_reason").isNotNull(),
+                     ["line_id", "source_file", "line", F.col("reject_reason").alias("reason")])
 
 
 def quarantine(classified: DataFrame) -> DataFrame:
     """Frames that passed validation but hold a value their column refuses."""
-    return (classified.where(F.col("refused_column").isNotNull())
-            .select("line_id", "line", F.col("refused_column").alias("column")))
+    return keep_rows(classified, F.col("refused_column").isNotNull(),
+                     ["line_id", "line", F.col("refused_column").alias("column")])
 
 
 def flatten_uplink_frames(lines: DataFrame) -> DataFrame:
     """Accepted frames as ``line_id`` plus the 34 typed reading columns."""
-    return accepted(classified(lines)).drop(PARTITION_COLUMN)
+    return accepted(classify_uplinks(lines)).drop(PARTITION_COLUMN)
 
 
 def ingest_counts(classified: DataFrame) -> DataFrame:

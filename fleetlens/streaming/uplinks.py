@@ -100,9 +100,9 @@ def stream_ingest(spark: SparkSession, lines: DataFrame, sink: str, checkpoint:
         F.count_if(F.col("outcome") == OUTCOME_STORED).alias("imported"),
         F.count_if(F.col("outcome").isin(OUTCOME_REJECTED, OUTCOME_QUARANTINED)).alias("errors"))
     stored_line = F.when(F.col("outcome") != OUTCOME_STORED, F.col("line"))
-    out = (observed.where(F.col("outcome") != OUTCOME_BLANK)
-           .select("line_id", *READING_COLUMNS, "source_file", stored_line.alias("line"),
-                   "reject_reason", "refused_column", "outcome", PARTITION_COLUMN))
+    out = U.keep_rows(observed, F.col("outcome") != OUTCOME_BLANK,
+                      ["line_id", *READING_COLUMNS, "source_file", stored_line.alias("line"),
+                       "reject_reason", "refused_column", "outcome", PARTITION_COLUMN])
     query = (out.writeStream.format("parquet").option("compression", PARQUET_CODEC)
              .option("checkpointLocation", checkpoint)
              .partitionBy("outcome", PARTITION_COLUMN)
