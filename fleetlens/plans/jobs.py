@@ -268,7 +268,10 @@ def export_daily_averages_csv(spark, data_dir):
 # --------------------------------------------------------------------------
 
 def late_uplinks(spark, data_dir):
-    return lt.late_frames(up.flatten_uplink_frames(_uplink_lines(spark, data_dir)))
+    """Frames late under the rollup stream's policy; the log is classified
+    once into a staging table because the scan reads the frames twice."""
+    frames = up.accepted(up.classified(_uplink_lines(spark, data_dir))).drop("event_date")
+    return lt.late_frames(frames)
 
 
 def device_silence(spark, data_dir): return rp.device_silence(_readings(spark, data_dir))
