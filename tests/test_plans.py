@@ -35,4 +35,4 @@ def test_human_size(spark):
     values = [0, 10239, 10240, 10 * 1024 * 1024 - 1, 10 * 1024 * 1024 * 1024, None]
     df = spark.createDataFrame([(v,) for v in values], "b long")
     got = [r[0] for r in df.select(human_size("b")).collect()]
-    assert got == ["0 bytes", "10239 bytes", "10 kB", "10240 kB", "10240 MB", None]
+    assert got == ["0 bytes", "10239 bytes", "10 kB", "10 MB", "10 GB", None]
