@@ -126,3 +126,49 @@ def test_late_frames_against_python(spark, sf001):
     got = {r["line_id"]: (r["watermark"], r["lateness_seconds"])
            for r in lt.late_frames(frames, block_ids=256).collect()}
     assert got == want and len(want) > 0
+
+
+def test_stateful_streams_resume_from_checkpoint(spark, log, tmp_path):
+    lines, files = log
+    one, two = f"{tmp_path}/one", f"{tmp_path}/two"
+    _land(lines, one, files)
+    _land(lines, two, files[:2])
+    # Reference runs over all files at once.
+    S.stream_latest_per_device(spark, S.read_log_stream(spark, f"{one}/*", max_files_per_trigger=1),
+                               f"{tmp_path}/latest1", f"{tmp_path}/ckl1")
+    S.stream_hourly_rollup(spark, S.read_log_stream(spark, f"{one}/*", max_files_per_trigger=1),
+                           f"{tmp_path}/roll1", f"{tmp_path}/ckr1")
+    # Stopped after two files, then restarted from the checkpoint with the rest.
+    for _ in range(2):
+        S.stream_latest_per_device(spark, S.read_log_stream(spark, f"{two}/*", max_files_per_trigger=1),
+                                   f"{tmp_path}/latest2", f"{tmp_path}/ckl2")
+        S.stream_hourly_rollup(spark, S.read_log_stream(spark, f"{two}/*", max_files_per_trigger=1),
+                               f"{tmp_path}/roll2", f"{tmp_path}/ckr2")
+        for i, name in enumerate(files[2:], start=2):
+            if not (tmp_path / "two" / f"{i:04d}").exists():
+                (lines.where(F.col("source_file") == name).orderBy("line_id").coalesce(1)
+                 .write.parquet(f"{two}/{i:04d}"))
+    a = spark.read.parquet(f"{tmp_path}/latest1").select("device_name", "time")
+    b = spark.read.parquet(f"{tmp_path}/latest2").select("device_name", "time")
+    assert _multiset_equal(a, b)
+    # Spark guarantees that frames within the lateness are counted; frames
+    # later than that may or may not be dropped, depending on where batches
+    # (and a restart) fall. So each window's count lies between the count of
+    # frames that are on time line by line and the count of all its frames,
+    # every window with an on-time frame is present, and none twice.
+    frames = up.accepted(up.classified(lines))
+    late = lt.late_frames(frames.drop("event_date"))
+    on_time = ru.hourly_rollup(frames.join(late.select("line_id"), "line_id", "left_anti"))
+    everything = ru.hourly_rollup(frames)
+    keys = ["hour", "device_name", "dev_place"]
+    for path in (f"{tmp_path}/roll1", f"{tmp_path}/roll2"):
+        got = S.read_stream_rollup(spark, path)
+        assert got.count() == got.select(*keys).distinct().count()
+        cond = [got[k].eqNullSafe(on_time[k]) for k in keys]
+        low = got.join(on_time, cond, "right").where(got["reading_count"].isNull()
+                                                      | (got["reading_count"] < on_time["reading_count"]))
+        closed = on_time["hour"] + F.expr("INTERVAL 3 HOURS") <= F.lit(
+            frames.agg(F.max("time")).first()[0])
+        assert low.where(closed).count() == 0
+        cond = [got[k].eqNullSafe(everything[k]) for k in keys]
+        assert got.join(everything, cond).where(got["reading_count"] > everything["reading_count"]).count() == 0
