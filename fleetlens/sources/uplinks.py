@@ -2,7 +2,7 @@
 project it into the 34 typed reading columns.
 
 The whole pipeline is a chain of built-in column expressions over a
-DataFrame of lines, so it runs as one generated stage per task with no
+DataFrame of lines, so it runs within one stage, with no
 shuffle and no Python per row:
 
 1. ``is_blank`` sets empty and white-space lines aside (counted, not parsed).
@@ -15,6 +15,9 @@ shuffle and no Python per row:
    non-null but does not convert to the column type quarantines the frame
    (``refused_column``), one frame alone.
 
+Each step is its own projection, so every path is read once per frame and
+each generated stage stays small enough to compile.
+
 The result of ``classify_uplinks`` carries every line with its outcome;
 ``accepted``, ``rejects`` and ``quarantine`` cut it into stored rows and the
 two side outputs, and ``ingest_counts`` summarises it in one aggregate.
@@ -74,10 +77,6 @@ OBJECT_SECTIONS = ["_devLocation", "txInfo", "object"]
 # fractions round half away from zero instead of being cut off.
 _NUMERIC_READ = "decimal(38,9)"
 
-# Columns of the line-level outcome, kept alongside the parsed row.
-OUTCOME_COLUMNS = ["line_id", "source_file", "line", "reject_reason", "refused_column"]
-
-
 def _leaf(v: Column, path: str) -> Column:
     """The value at ``path``: SQL NULL when absent, a variant null for JSON null."""
     return F.try_variant_get(v, path, "variant")
@@ -261,11 +260,6 @@ def _typed(leaf: Column, type_: str) -> tuple[Column, Column]:
     return F.round(dec, 0).try_cast(type_), could_be_boolean(dec)
 
 
-def raw_object(obj: Column) -> Column:
-    """The decoded ``object`` as JSON text with all its keys; '{}' when absent."""
-    return F.coalesce(F.to_json(obj), F.lit("{}"))
-
-
 def classify_uplinks(lines: DataFrame) -> DataFrame:
     """Every line with its outcome and, when accepted, its row.
 
