@@ -276,3 +276,4 @@ def late_uplinks(spark, data_dir):
 
 def device_silence(spark, data_dir): return rp.device_silence(_readings(spark, data_dir))
 def gateway_daily_traffic(spark, data_dir): return rp.gateway_daily_traffic(_readings(spark, data_dir))
+def battery_drain_rate(spark, data_dir): return rp.battery_drain_rate(_readings(spark, data_dir))

@@ -733,3 +733,36 @@ GATEWAY_DAILY_TRAFFIC_SQL = f"""
 SELECT {q.date()} AS day, gateway_id, count(*) AS frames, count(DISTINCT device_name) AS devices,
        {q.rnd('avg(rssi)', 1)} AS avg_rssi
 FROM readings GROUP BY 1, 2 ORDER BY day DESC, gateway_id NULLS LAST"""
+
+
+def battery_drain_rate(r: DataFrame, as_of=None, days: int = 30) -> DataFrame:
+    """Per named device: the least-squares slope of its daily mean battery
+    voltage (mV per day) over the ``days`` UTC days before ``as_of``, with
+    the number of days that had a reading; fastest drain first.
+
+    Daily means are one row per device and day, so the slope aggregates a
+    few dozen rows per device whatever the frame volume.
+    """
+    end = as_of_col(as_of)
+    start = shift(end, f"-{days} days")
+    daily = (r.where(F.col("device_name").isNotNull() & F.col("vdd").isNotNull()
+                     & (F.col("time") >= start) & (F.col("time") < end))
+             .groupBy("device_name", utc_date("time").alias("day"))
+             .agg(F.avg("vdd").alias("mv")))
+    x = F.unix_date("day").cast("double")
+    g = daily.groupBy("device_name").agg(F.regr_slope("mv", x).alias("s"),
+                                         F.count(F.lit(1)).alias("days_with_data"))
+    return (g.select("device_name", round_half_up("s", 3).alias("mv_per_day"), "days_with_data")
+            .orderBy(asc_last("mv_per_day"), asc_last("device_name")))
+
+
+_DRAIN_SLOPE = "regr_slope(mv, CAST(day - DATE '1970-01-01' AS DOUBLE))"
+BATTERY_DRAIN_RATE_SQL = f"""
+WITH daily AS (
+  SELECT device_name, {q.date()} AS day, avg(vdd) AS mv FROM readings
+  WHERE device_name IS NOT NULL AND vdd IS NOT NULL
+    AND time >= TIMESTAMPTZ '2025-08-02 00:00:00+00' AND time < TIMESTAMPTZ '2025-09-01 00:00:00+00'
+  GROUP BY 1, 2)
+SELECT device_name, {q.rnd(_DRAIN_SLOPE, 3)} AS mv_per_day,
+       count(*) AS days_with_data
+FROM daily GROUP BY device_name ORDER BY mv_per_day NULLS LAST, device_name"""
