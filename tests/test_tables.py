@@ -184,3 +184,34 @@ def test_views(spark, sf001):
     assert set(names) == {"sensor_data", "sensor_data_hourly", "latest_sensor_readings", "daily_summary"}
     n = spark.sql("SELECT count(*) FROM latest_sensor_readings").first()[0]
     assert n == read_readings(spark, sf001).select("device_name").distinct().count()
+
+
+def test_read_uplink_log_from_text_files(spark, scratch):
+    from fleetlens.sources import uplinks as up
+    # Made-up log files: frames, a blank line and a white-space line.
+    os.makedirs(f"{scratch}/logs")
+    with open(f"{scratch}/logs/a.log", "w") as fh:
+        fh.write('{"deviceName":"a"}\n\n{"deviceName":"b"}\n')
+    with open(f"{scratch}/logs/b.log", "w") as fh:
+        fh.write('   \n{"deviceName":"c"}\n')
+    lines = up.read_uplink_log(spark, f"{scratch}/logs/*.log")
+    counts = {r["source_file"].rsplit("/", 1)[1]: (r["total_lines"], r["blank_lines"], r["parse_lines"])
+              for r in up.line_counts(lines).collect()}
+    assert counts == {"a.log": (3, 1, 2), "b.log": (2, 1, 1)}
+    assert lines.select("line_id").distinct().count() == 5
+    with pytest.raises(Exception):
+        up.read_uplink_log(spark, f"{scratch}/logs/missing.log").count()
+
+
+def test_restore_refuses_a_damaged_snapshot(spark, sf001, scratch):
+    r, h = read_readings(spark, sf001), read_rollup(spark, sf001)
+    as_of = dt.datetime(2025, 9, 1, tzinfo=UTC)
+    tb.snapshot_tables(spark, r, h, f"{scratch}/snaps", as_of)
+    folder = tb.snapshot_folder(f"{scratch}/snaps", as_of)
+    # Lose one day of the snapshot's readings after the manifest was written.
+    day = sorted(d for d in os.listdir(f"{folder}/readings") if d.startswith("event_date="))[-1]
+    for f in os.listdir(f"{folder}/readings/{day}"):
+        os.remove(f"{folder}/readings/{day}/{f}")
+    with pytest.raises(ValueError):
+        tb.restore_snapshot(spark, folder, f"{scratch}/live")
+    assert not os.path.exists(f"{scratch}/live/readings")
