@@ -24,7 +24,8 @@ from fleetlens.session import ensure_utc, new_run_dir
 from fleetlens.sources import radio as rl
 from fleetlens.sources import store as st
 from fleetlens.sources import uplinks as up
-from fleetlens.sources.tables import path_bytes, read_log, read_readings, read_rollup, spread, table_path
+from fleetlens.sources.fsutil import bytes_under
+from fleetlens.sources.tables import read_log, read_readings, read_rollup, spread, table_path
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +74,7 @@ def duplicate_readings(spark, data_dir): return rp.duplicate_readings(_readings(
 def dataset_stats(spark, data_dir):
     """The five-row description, with the stored table's size on disk."""
     return rp.dataset_stats(_readings(spark, data_dir),
-                            size_bytes=path_bytes(spark, table_path(data_dir, "readings")))
+                            size_bytes=bytes_under(spark, table_path(data_dir, "readings")))
 
 
 def gateway_positions(spark, data_dir): return gw.gateway_positions(_readings(spark, data_dir))

@@ -72,19 +72,4 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Path of a named Parquet table inside a data folder."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet" if not name.endswith(".parquet") \
-        else f"{data_dir.rstrip('/')}/{name}"
-
-
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:") or "://" not in path
-
-
-def local_os_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-__all__ = ["build_session", "ensure_utc", "checkpoint_root", "new_run_dir",
-           "table_path", "is_local_path", "local_os_path", "SESSION_DEFAULTS"]
+__all__ = ["build_session", "ensure_utc", "checkpoint_root", "new_run_dir", "SESSION_DEFAULTS"]

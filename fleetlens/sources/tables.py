@@ -1,4 +1,4 @@
-"""Reading the data folder's tables and measuring stored files."""
+"""Reading the data folder's tables."""
 
 from __future__ import annotations
 
@@ -31,25 +31,6 @@ def read_log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name).select("line_id", "source_file", "line")
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
-def path_bytes(spark: SparkSession, path: str) -> int:
-    """Total bytes of the files under a path (0 when it does not exist)."""
-    fs, jpath = _fs(spark, path)
-    if not fs.exists(jpath):
-        return 0
-    return int(fs.getContentSummary(jpath).getLength())
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
-    return bool(fs.exists(jpath))
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Spread a DataFrame read from too few file splits over all task slots.
 
