@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import language, packing
+from fleetlens.llm import language, packing, toxicity
+
+TOXIC_FROM = 0.3
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -42,3 +44,18 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     pieces = packing.pack(table(spark, folder, "documents"), tokenizer_file())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset", "loss_tokens")
+
+
+def toxicity_scorer(spark: SparkSession, folder: str, docs: DataFrame):
+    """Scorer fitted on the labelled documents, a quarter of which is held out."""
+    labels = table(spark, folder, "labels").select("doc_id", "toxic").where(F.col("toxic").isNotNull()).dropDuplicates(["doc_id"])
+    learned = docs.where(fold("doc_id", 4) != 2).select("doc_id", "text")
+    return toxicity.train(learned.join(labels.where(fold("doc_id", 4) != 2), "doc_id"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of each document, and whether it reaches the threshold of 0.3."""
+    docs = table(spark, folder, "documents")
+    held_out = F.coalesce(fold("doc_id", 4) == 2, F.lit(False))
+    return toxicity.score(docs, toxicity_scorer(spark, folder, docs)).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
