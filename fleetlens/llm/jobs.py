@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import language, packing, toxicity
+from fleetlens.llm import language, packing, quality, toxicity, weaklabels
 
 TOXIC_FROM = 0.3
 
@@ -57,5 +57,11 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of each document, and whether it reaches the threshold of 0.3."""
     docs = table(spark, folder, "documents")
     held_out = F.coalesce(fold("doc_id", 4) == 2, F.lit(False))
-    return toxicity.score(docs, toxicity_scorer(spark, folder, docs)).select(
+    return weaklabels.score_texts(docs, toxicity_scorer(spark, folder, docs)).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of each document (1 is good) and whether it reaches one half."""
+    docs = table(spark, folder, "documents")
+    return weaklabels.score_texts(docs, quality.train(docs)).withColumn("good", (F.col("score") >= 0.5).cast("int"))

@@ -72,25 +72,3 @@ def fit(row: np.ndarray, feature: np.ndarray, times: np.ndarray, gold: np.ndarra
     # The given label is the strongest voter: the others can soften it, not turn it over.
     belief = np.where(gold > 0, np.maximum(belief, 0.9), np.minimum(belief, 0.1))
     return weak.fit_scorer(row, feature, times, belief)
-
-
-def score(docs: DataFrame, scorer: weak.LinearScorer, text: str = "text", key: str = "doc_id",
-          keep_columns: bool = False) -> DataFrame:
-    """``score`` (0 to 1) of every whole text, beside the key or all columns.
-
-    A null or empty text gets the score of a text without any known word.
-    Repeated rows each get their row.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(scorer)
-
-    @F.pandas_udf("double")
-    def toxicity(texts):
-        data, offsets = text_slices(pa.Array.from_pandas(texts, type=pa.large_string()))
-        import pandas as pd
-        return pd.Series(np.concatenate([np.zeros(0)] + [
-            shared.value.score(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]) for a, b in slabs(offsets)]))
-
-    value = toxicity(F.coalesce(F.col(text), F.lit("")))
-    if keep_columns:
-        return docs.select("*", value.alias("score"))
-    return docs.select(F.col(key), value.alias("score"))

@@ -14,8 +14,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from fleetlens.llm.wordhash import find_words, mix
+from fleetlens.llm.wordhash import find_words, mix, slabs, text_slices
 
 PREFIXES = (4, 6, 8)
 
@@ -36,23 +40,22 @@ class LabelModel:
         return 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
 
 
-def fit_label_model(votes: np.ndarray, start: np.ndarray, rounds: int = 50) -> LabelModel:
+def fit_label_model(votes: np.ndarray, start: np.ndarray, rounds: int = 100) -> LabelModel:
     """Expectation-maximisation from a first guess of the class probabilities."""
     votes, belief = votes.astype(np.float64), np.clip(start.astype(np.float64), 0.02, 0.98)
-    weights = np.ones(votes.shape[1])
+    even = np.ones(votes.shape[1])
     for _ in range(rounds):
         mass = np.array([(1 - belief).sum(), belief.sum()]) + 2
         rates = np.clip(np.stack([(1 - belief) @ votes + 0.5, belief @ votes + 0.5]) / mass[:, None], 1e-3, 1 - 1e-3)
-        prior = float(np.clip(belief.mean(), 0.01, 0.99))
-        # What is left of the votes after the class is taken out shows which voters repeat each other.
-        rest = votes - np.outer(1 - belief, rates[0]) - np.outer(belief, rates[1])
-        spread = np.sqrt((rest ** 2).sum(axis=0) + 1e-9)
-        weights = 1 / np.abs((rest / spread).T @ (rest / spread)).clip(0, 1).sum(axis=1).clip(1)
-        model = LabelModel(rates, prior, weights)
+        model = LabelModel(rates, float(np.clip(belief.mean(), 0.01, 0.99)), even)
         now = model.posterior(votes)
         moved, belief = np.abs(now - belief).max(initial=0), now
         if moved < 1e-4:
             break
+    # What is left of the votes after the class is taken out shows which voters repeat each other.
+    rest = votes - np.outer(1 - belief, model.rates[0]) - np.outer(belief, model.rates[1])
+    rest /= np.sqrt((rest ** 2).sum(axis=0) + 1e-9)
+    model.weights = 1 / (rest.T @ rest).clip(0, 1).sum(axis=1).clip(1)
     return model
 
 
@@ -168,3 +171,24 @@ def fit_scorer(rows: np.ndarray, features: np.ndarray, times: np.ndarray, belief
     scorer.weights = np.stack([weight[:len(keep)], weight[len(keep):width]], axis=1)
     scorer.bias = float(weight[-1])
     return scorer
+
+
+def score_texts(docs: DataFrame, scorer: LinearScorer, text: str = "text", key: str = "doc_id",
+          keep_columns: bool = False) -> DataFrame:
+    """``score`` (0 to 1) of every whole text, beside the key or all columns.
+
+    A null or empty text gets the score of a text without any known word.
+    Repeated rows each get their row.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(scorer)
+
+    @F.pandas_udf("double")
+    def probability(texts):
+        data, offsets = text_slices(pa.Array.from_pandas(texts, type=pa.large_string()))
+        return pd.Series(np.concatenate([np.zeros(0)] + [
+            shared.value.score(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]) for a, b in slabs(offsets)]))
+
+    value = probability(F.coalesce(F.col(text), F.lit("")))
+    if keep_columns:
+        return docs.select("*", value.alias("score"))
+    return docs.select(F.col(key), value.alias("score"))
