@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import language, packing, quality, toxicity, weaklabels
+from fleetlens.llm import credentials, language, packing, quality, toxicity, weaklabels
 
 TOXIC_FROM = 0.3
 
@@ -65,3 +65,11 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of each document (1 is good) and whether it reaches one half."""
     docs = table(spark, folder, "documents")
     return weaklabels.score_texts(docs, quality.train(docs)).withColumn("good", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets found in each document: counts per certain kind and all spans."""
+    found = credentials.scan(table(spark, folder, "documents"))
+    kinds = F.transform("found", lambda span: span["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in credentials.BASE]
+    return found.select("doc_id", *counts, F.sha2("base", 256).alias("base_sha256"), "spans")
