@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import credentials, language, packing, quality, toxicity, weaklabels
+from fleetlens.llm import credentials, language, packing, quality, setjoin, toxicity, weaklabels
 
 TOXIC_FROM = 0.3
 
@@ -73,3 +73,8 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     kinds = F.transform("found", lambda span: span["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in credentials.BASE]
     return found.select("doc_id", *counts, F.sha2("base", 256).alias("base_sha256"), "spans")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose four-word shingles overlap by 85 percent or more."""
+    return setjoin.join_groups(table(spark, folder, "documents"), length=4, percent=85)
