@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import credentials, language, packing, quality, setjoin, toxicity, weaklabels
+from fleetlens.llm import credentials, language, packing, passages, quality, setjoin, toxicity, weaklabels
 
 TOXIC_FROM = 0.3
 
@@ -78,3 +78,12 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose four-word shingles overlap by 85 percent or more."""
     return setjoin.join_groups(table(spark, folder, "documents"), length=4, percent=85)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Words each document keeps once passages of earlier documents are cut out."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    kept = passages.remove_repeats(docs)
+    line = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return kept.select("doc_id", (passages.count_words(F.col("text")) + F.col("n_removed")).alias("n_words"), "n_removed",
+                       F.sha2(line, 256).alias("kept_sha256"))
