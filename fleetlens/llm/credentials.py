@@ -109,11 +109,11 @@ def redact(docs: DataFrame, text: str = "text", key: str = "doc_id", mask: str =
     runs = (find_spans(docs, text, key).withColumn("upto", F.coalesce(F.max("end").over(before), F.lit(0)))
             .groupBy("_a", "_b").agg(F.array_sort(F.collect_list(F.struct("start", "rank", "upto"))).alias("_runs"),
                                      F.max("end").alias("_last")))
-    body = F.col(text)
+    body = F.col("doc")[text]
     kept = F.transform("_runs", lambda r: F.when(
         r["start"] > r["upto"], F.concat(F.substring(body, r["upto"].cast("int") + 1, (r["start"] - r["upto"]).cast("int")), F.lit(mask)))
         .otherwise(F.when((r["start"] == 0) & (r["upto"] == 0), F.lit(mask)).otherwise(F.lit(""))))
     clean = F.concat(F.array_join(kept, ""), F.substring(body, F.col("_last").cast("int") + 1, F.lit(2**31 - 1)))
-    keyed = docs.select("*", *_row_keys(key, text)).join(runs, ["_a", "_b"], "left")
-    return keyed.select(*[F.when(F.col("_runs").isNull(), body).otherwise(clean).alias(c) if c == text else F.col(c)
+    keyed = docs.select(F.struct("*").alias("doc"), *_row_keys(key, text)).join(runs, ["_a", "_b"], "left")
+    return keyed.select(*[(F.when(F.col("_runs").isNull(), body).otherwise(clean) if c == text else F.col("doc")[c]).alias(c)
                           for c in docs.columns])

@@ -57,14 +57,15 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of each document, and whether it reaches the threshold of 0.3."""
     docs = table(spark, folder, "documents")
     held_out = F.coalesce(fold("doc_id", 4) == 2, F.lit(False))
-    return weaklabels.score_texts(docs, toxicity_scorer(spark, folder, docs)).select(
+    score = weaklabels.text_score(docs, toxicity_scorer(spark, folder, docs))
+    return docs.select("doc_id", score).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of each document (1 is good) and whether it reaches one half."""
     docs = table(spark, folder, "documents")
-    return weaklabels.score_texts(docs, quality.train(docs)).withColumn("good", (F.col("score") >= 0.5).cast("int"))
+    return docs.select("doc_id", weaklabels.text_score(docs, quality.train(docs))).withColumn("good", (F.col("score") >= 0.5).cast("int"))
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

@@ -173,16 +173,17 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", win
     Windows are judged on the given texts, not on what is left of them. A text
     without repeats, an empty one and a null one stay as they are; so does
     every text of a row whose key is null. Rows with the same key never take
-    words from each other.
+    words from each other. A column named ``n_removed`` is replaced.
     """
     if window < 2 * PHRASE:
         raise ValueError(f"a window has at least {2 * PHRASE} words")
     marks, _ = stage(repeated_windows(docs, text, key, window), "repeats")
     few = marks.agg(F.count(F.lit(1)) + F.coalesce(F.sum(F.size("marks")), F.lit(0)) / 8).first()[0] <= BROADCAST_ROWS
-    marks = marks.withColumnRenamed("row", "_row")
-    joined = docs.withColumn("_row", F.xxhash64(key, text)).join(F.broadcast(marks) if few else marks, "_row", "left")
-    changed = _without(window)(F.when(F.col("marks").isNotNull(), F.col(text)), F.transform("marks", lambda m: m["block"]),
+    whole = docs.select(F.struct("*").alias("doc"), F.xxhash64(key, text).alias("row"))
+    joined = whole.join(F.broadcast(marks) if few else marks, "row", "left")
+    body = F.col("doc")[text]
+    changed = _without(window)(F.when(F.col("marks").isNotNull(), body), F.transform("marks", lambda m: m["block"]),
                                F.transform("marks", lambda m: m["bits"]))
-    cut = joined.withColumn("_cut", changed)
-    return cut.select(*[F.coalesce("_cut.text", text).alias(c) if c == text else F.col(c) for c in docs.columns],
-                      F.col("_cut.n_removed").alias("n_removed"))
+    return joined.select("doc", changed.alias("cut")).select(
+        *[(F.coalesce("cut.text", body) if c == text else F.col("doc")[c]).alias(c) for c in docs.columns if c != "n_removed"],
+        F.col("cut.n_removed").alias("n_removed"))

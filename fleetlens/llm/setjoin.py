@@ -254,3 +254,23 @@ def join_groups(docs: DataFrame, text: str = "text", key: str = "doc_id", length
     answer = named.join(smallest, "root").select("class", "component_id")
     return (described.select("key", "size", "class").join(answer, "class", "left")
             .select(F.col("key").alias(key), F.col("size").alias("n_shingles"), F.coalesce("component_id", "key").alias("component_id")))
+
+
+def keep_one(docs: DataFrame, text: str = "text", key: str = "doc_id", length: int = 5, percent: int = 80) -> DataFrame:
+    """All columns of one row per group: the one with the smallest key.
+
+    Rows without words stay. Of rows that repeat both key and text one stays.
+    """
+    groups, _ = stage(join_groups(docs, text, key, length, percent).select(F.col(key).alias("key"), "component_id"), "groups")
+    dropped = groups.where("key != component_id").select("key").distinct()
+    again = groups.groupBy("key").count().where("count > 1").select("key")
+    kept = docs.join(_sized(dropped), docs[key] == F.col("key"), "left_anti")
+    if again.isEmpty():
+        return kept
+    repeated = kept.join(_sized(again), kept[key].eqNullSafe(F.col("key")), "left_semi").dropDuplicates([key, text])
+    return kept.join(_sized(again), kept[key].eqNullSafe(F.col("key")), "left_anti").unionByName(repeated)
+
+
+def _sized(keys: DataFrame) -> DataFrame:
+    """Keys to broadcast if they are few, else to join by a shuffle."""
+    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys

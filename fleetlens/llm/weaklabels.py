@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.wordhash import find_words, mix, slabs, text_slices
@@ -173,22 +173,17 @@ def fit_scorer(rows: np.ndarray, features: np.ndarray, times: np.ndarray, belief
     return scorer
 
 
-def score_texts(docs: DataFrame, scorer: LinearScorer, text: str = "text", key: str = "doc_id",
-          keep_columns: bool = False) -> DataFrame:
-    """``score`` (0 to 1) of every whole text, beside the key or all columns.
+def text_score(docs: DataFrame, scorer: LinearScorer, text: str = "text") -> Column:
+    """``score`` (0 to 1) of a whole text column of ``docs``.
 
     A null or empty text gets the score of a text without any known word.
-    Repeated rows each get their row.
     """
     shared = docs.sparkSession.sparkContext.broadcast(scorer)
 
     @F.pandas_udf("double")
-    def probability(texts):
+    def probability(texts: pd.Series) -> pd.Series:
         data, offsets = text_slices(pa.Array.from_pandas(texts, type=pa.large_string()))
         return pd.Series(np.concatenate([np.zeros(0)] + [
             shared.value.score(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]) for a, b in slabs(offsets)]))
 
-    value = probability(F.coalesce(F.col(text), F.lit("")))
-    if keep_columns:
-        return docs.select("*", value.alias("score"))
-    return docs.select(F.col(key), value.alias("score"))
+    return probability(F.coalesce(docs[text], F.lit(""))).alias("score")
