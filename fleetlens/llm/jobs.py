@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import credentials, language, packing, passages, quality, setjoin, toxicity, weaklabels
+from fleetlens.llm import credentials, language, neighbours, packing, passages, quality, setjoin, topk, toxicity, weaklabels
+from fleetlens.llm.vectors import usable
 
 TOXIC_FROM = 0.3
 
@@ -88,3 +89,15 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     line = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return kept.select("doc_id", (passages.count_words(F.col("text")) + F.col("n_removed")).alias("n_words"), "n_removed",
                        F.sha2(line, 256).alias("kept_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, by inner product."""
+    vectors = usable(table(spark, folder, "embeddings")).where(F.exists("vector", lambda x: x != 0))
+    return neighbours.search(vectors, vectors.where("id % 20 = 0"))
+
+
+def highest_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 highest inner products of every fiftieth embedding in 256ths, as whole numbers."""
+    whole = usable(table(spark, folder, "embeddings")).withColumn("vector", F.transform("vector", lambda x: F.floor(256 * x).cast("double")))
+    return topk.best_scores(whole, whole.where("id % 50 = 0"))
