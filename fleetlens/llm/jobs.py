@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import credentials, language, neighbours, packing, passages, quality, setjoin, topk, toxicity, weaklabels
+from fleetlens.llm import credentials, language, neighbours, packing, passages, pieces, quality, setjoin, topk, toxicity, weaklabels
 from fleetlens.llm.vectors import usable
 
 TOXIC_FROM = 0.3
@@ -101,3 +101,8 @@ def highest_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The 5 highest inner products of every fiftieth embedding in 256ths, as whole numbers."""
     whole = usable(table(spark, folder, "embeddings")).withColumn("vector", F.transform("vector", lambda x: F.floor(256 * x).cast("double")))
     return topk.best_scores(whole, whole.where("id % 50 = 0"))
+
+
+def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """A sampled segmentation of each document into SentencePiece ids."""
+    return pieces.encode(table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))

@@ -46,20 +46,31 @@ def _within_bucket(k: int):
     return run
 
 
-def _meet(table: pa.Table) -> pa.Table:
-    """Pairs that meet at a hub and are nearer than the farthest neighbour either keeps."""
-    table = table.sort_by("hub")
-    hubs, ids = table.column("hub").to_numpy(), table.column("id").to_numpy()
-    bar, x = table.column("bar").to_numpy(), matrix(table.column("long"))
-    cuts = np.append(np.flatnonzero(np.append(True, hubs[1:] != hubs[:-1])), len(hubs))
-    out: tuple[list, list, list] = ([], [], [])
-    for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
-        near = x[a:b] @ x[a:b].T
-        one, other = np.nonzero((near > bar[a:b, None]) & (ids[a:b, None] != ids[a:b]))
-        out[0].append(ids[a:b][one])
-        out[1].append(ids[a:b][other])
-        out[2].append(near[one, other])
-    return _edges(*out)
+def _meet(k: int):
+    """Pairs that meet at a hub and are nearer than the farthest neighbour either keeps.
+
+    A task reports at most the ``k`` nearest of each vector.
+    """
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by("hub")
+        hubs, ids = table.column("hub").to_numpy(), table.column("id").to_numpy()
+        bar, x = table.column("bar").to_numpy(), matrix(table.column("long"))
+        cuts = np.append(np.flatnonzero(np.append(True, hubs[1:] != hubs[:-1])), len(hubs))
+        found = [np.zeros((3, 0))]
+        for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+            near = x[a:b] @ x[a:b].T
+            one, other = np.nonzero((near > bar[a:b, None]) & (ids[a:b, None] != ids[a:b]))
+            found.append(np.stack([one + a, other + a, near[one, other]]))
+        one, other, score = np.concatenate(found, axis=1)
+        src, dst = ids[one.astype(np.int64)], ids[other.astype(np.int64)]
+        order = np.lexsort((dst, -score, src))
+        src, dst, score = src[order], dst[order], score[order]
+        new = np.ones(len(src), dtype=bool)
+        new[1:] = (src[1:] != src[:-1]) | (dst[1:] != dst[:-1])
+        src, dst, score = src[new], dst[new], score[new]
+        nth = np.arange(len(src)) - np.searchsorted(src, src)
+        return _edges([src[nth < k]], [dst[nth < k]], [score[nth < k]])
+    return run
 
 
 def _nearest(edges: DataFrame, k: int) -> DataFrame:
@@ -100,7 +111,7 @@ def build_graph(nodes: DataFrame, k: int, dimension: int, rounds: int, trees: in
         visits = graph.select(F.col("src").alias("hub"), F.col("dst").alias("id")).union(back).distinct()
         shards = max(1, count * 2 * k // 50_000)
         closer = (visits.join(known, "id").groupBy(F.pmod(F.xxhash64("hub"), F.lit(shards)).alias("shard"))
-                  .applyInArrow(_meet, EDGES))
+                  .applyInArrow(_meet(k), EDGES))
         graph, _ = stage(_nearest(graph.union(closer), k), "neighbours")
     return graph
 
