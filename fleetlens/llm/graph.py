@@ -34,7 +34,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
         both = now.union(now.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
         large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        large = large.where("u != v").distinct()
+        large = large.where("u != v")
         smallest = large.groupBy("u").agg(F.min("v").alias("m"))
         small = (large.join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
                  .union(smallest.select("u", F.col("m").alias("v"))).where("u != v").distinct())

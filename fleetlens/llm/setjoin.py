@@ -31,7 +31,7 @@ from fleetlens.llm.wordhash import find_words, mix, runs, slabs, text_slices
 BLOCK = 4096
 LISTED_ROWS = 100_000
 BROADCAST_KEYS = 500_000
-SKETCH_BITS = 512
+SKETCH_BITS = (512, 4096)
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, length: int) -> list[np.ndarray]:
@@ -61,6 +61,17 @@ def _identity(shingles: np.ndarray) -> int:
     return int(mix(runs(folded, 3)).view(np.int64)[0])
 
 
+def parity_sketch(shingles: np.ndarray) -> bytes:
+    """For each value of the low hash bits whether an odd number of shingles has it.
+
+    There are about as many bits as shingles, within ``SKETCH_BITS``; a wider
+    sketch folds into a narrower one.
+    """
+    bits = min(max(SKETCH_BITS[0], 1 << max(0, len(shingles) - 1).bit_length()), SKETCH_BITS[1])
+    odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd).tobytes()
+
+
 def _describe(length: int, percent: int):
     """Per row: key, set size, class, indexed hashes, parity sketch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,7 +82,7 @@ def _describe(length: int, percent: int):
                 heads = [s[:prefix_size(len(s), percent)] for s in sets]
                 flat = np.concatenate([np.zeros(0, np.uint64), *heads]).view(np.int64)
                 cuts = np.cumsum([0, *map(len, heads)]).astype(np.int32)
-                sketches = [np.packbits(np.bincount((s & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1).tobytes() for s in sets]
+                sketches = [parity_sketch(s) for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("key").slice(a, b - a), pa.array([len(s) for s in sets], pa.int64()),
                      pa.array([_identity(s) if len(s) else None for s in sets], pa.int64()),
@@ -88,14 +99,26 @@ class _Lists:
         self.percent = percent
         self.ids = table.column("class").to_numpy()
         self.sizes = table.column("size").to_numpy()
-        joined = b"".join(table.column("sketch").to_pylist())
-        self.sketches = np.frombuffer(joined, np.uint64).reshape(len(self.ids), -1)
+        sketches = table.column("sketch").to_pylist()
+        self.words = np.array([len(s) // 8 for s in sketches], dtype=np.int64)
+        self.folded = {}
+        for width in np.unique(self.words).tolist():  # wider sketches can meet narrower ones
+            rows = np.flatnonzero(self.words >= width)
+            place = np.zeros(len(sketches), dtype=np.int64)
+            place[rows] = np.arange(len(rows))
+            self.folded[width] = place, np.array(
+                [np.bitwise_xor.reduce(np.frombuffer(sketches[k], np.uint64).reshape(-1, width), axis=0) for k in rows.tolist()])
         lists = table.column("list").to_numpy()
         self.cuts = np.append(np.flatnonzero(np.append(True, lists[1:] != lists[:-1])), len(lists)) if len(lists) else np.zeros(1, int)
 
     def distance(self, one, others) -> np.ndarray:
         """Least number of differing shingles, or a large number where no link is possible."""
-        bits = np.bitwise_count(self.sketches[one] ^ self.sketches[others]).sum(axis=-1, dtype=np.int64)
+        one = np.broadcast_to(one, others.shape)
+        narrow, bits = np.minimum(self.words[one], self.words[others]), np.zeros(len(others), dtype=np.int64)
+        for width in np.unique(narrow).tolist():
+            rows = narrow == width
+            place, sketches = self.folded[width]
+            bits[rows] = np.bitwise_count(sketches[place[one[rows]]] ^ sketches[place[others[rows]]]).sum(axis=1, dtype=np.int64)
         a, b = self.sizes[one], self.sizes[others]
         possible = (100 * np.minimum(a, b) >= self.percent * np.maximum(a, b)) & (bits * (100 + self.percent) <= (a + b) * (100 - self.percent))
         return np.where(possible, bits, 1 << 40)
@@ -232,11 +255,8 @@ def join_groups(docs: DataFrame, text: str = "text", key: str = "doc_id", length
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     described, _ = stage(rows.mapInArrow(_describe(length, percent),
                                          f"key {key_type}, size long, class long, head array<long>, sketch binary"), "shingle-heads")
-    members = described.where(F.col("class").isNotNull()).groupBy("class").agg(F.min("key").alias("first"))
-    classes = (described.select("key", "class", "size", "head", "sketch")
-               .join(members, [described["class"] == members["class"], F.col("key") == F.col("first")], "left_semi")
-               .dropDuplicates(["class"]))
-    classes, _ = stage(classes, "shingle-classes")
+    members, _ = stage(described.where(F.col("class").isNotNull()).groupBy("class").agg(F.min("key").alias("first")), "shingle-classes")
+    classes = described.join(_sized(members), [described["class"] == members["class"], F.col("key") == F.col("first")], "left_semi")
     lists, _ = stage(_index_lists(classes), "shingle-lists")
     shards = max(1, -(-lists.count() // LISTED_ROWS))
     shard = F.pmod("list", F.lit(shards))
