@@ -3,7 +3,8 @@
 The graph joins every vector with its nearest known neighbours. It starts from
 neighbours within random buckets, and improves by joins: whoever meets at a
 common neighbour may be closer than what both know. Queries then walk the
-graph from their nearest entry points towards larger inner products.
+graph towards larger inner products, from their own node and from the longest
+vectors.
 
 Vectors get one more component that makes them all equally long, so that the
 nearest by angle in the graph have the largest inner products. Equal vectors
@@ -21,6 +22,7 @@ from fleetlens.llm.graph import stage
 from fleetlens.llm.vectors import matrix
 
 BUCKET = 512
+LONGEST = 48
 EDGES = "src long, dst long, score double"
 
 
@@ -137,7 +139,9 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, degree: int = 30
     graph = build_graph(nodes, degree, common["size"] + 1, rounds, trees)
     asked = queries.where(F.size("vector") == common["size"]).select(F.col("id").alias("query_id"), F.col("vector").alias("asked")).distinct()
     dot = F.aggregate(F.zip_with("asked", "vector", lambda a, b: a * b), F.lit(0.0), lambda total, x: total + x)
-    at = asked.join(members, F.col("asked") == F.col("vector")).select("query_id", F.col("id").alias("dst"))
+    own = asked.join(members, F.col("asked") == F.col("vector")).select("query_id", F.col("id").alias("dst"))
+    long = [r["id"] for r in members.select("id", squares.alias("square")).orderBy(F.desc("square"), "id").limit(LONGEST).collect()]
+    at = own.union(asked.select("query_id", F.explode(F.array(*[F.lit(k).cast("long") for k in long]))))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "dst")
     found = None
     for _ in range(hops):  # the best so far send out to their neighbours
