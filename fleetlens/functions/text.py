@@ -1,4 +1,4 @@
-"""Text helpers: blank-line test and human-readable byte sizes."""
+"""Text helpers: blank-line test, strict JSON lines and human-readable byte sizes."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 SIZE_UNITS = ["bytes", "kB", "MB", "GB", "TB", "PB"]
 # A size moves to the next unit once its value would reach this number.
 SIZE_STEP_LIMIT = 10 * 1024
+_LINE_END = "~end of line"
 
 
 def _col(c) -> Column:
@@ -20,6 +21,18 @@ def is_blank(c) -> Column:
     return _col(c).rlike(r"^[\s\p{Z}\x{FEFF}]*$")
 
 
+def parse_json_line(line: Column) -> Column:
+    """The one JSON value of a line as a VARIANT; NULL for anything else.
+
+    Spark's parser stops after the first value. Read as a list that a marker
+    closes, a line with more text, a second value or a trailing comma does
+    not have the marker in second place.
+    """
+    items = F.try_parse_json(F.concat(F.lit("["), line, F.lit(f',"{_LINE_END}"]')))
+    whole = (F.try_variant_get(items, "$[1]", "string") == _LINE_END) & F.try_variant_get(items, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(items, "$[0]", "variant"))
+
+
 def human_size(c) -> Column:
     """Byte count as text in bytes, kB, MB, GB, TB or PB (base 1024).
 

@@ -668,16 +668,10 @@ WHERE coalesce(c.readings, 0) < 100 ORDER BY day DESC LIMIT 30"""
 def duplicate_readings(r: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Groups of rows equal in every column that occur at least twice.
 
-    A 64-bit hash of each row is counted first, so the full-width shuffle
-    only carries rows whose hash repeats; the exact grouping then runs on
-    those candidates, which also separates any hash collisions. NULLs match
-    NULLs, as in GROUP BY.
+    One scan and one shuffle, after equal rows are counted within each task.
+    NULLs match NULLs.
     """
-    cols = list(columns or r.columns)
-    hashed = r.select(*cols).withColumn("_h", F.xxhash64(*cols))
-    repeated = hashed.groupBy("_h").agg(_count().alias("_n")).where(F.col("_n") > 1).select("_h")
-    cand = hashed.join(repeated, "_h", "left_semi")
-    groups = cand.groupBy(*cols).agg(_count().alias("copies")).where(F.col("copies") > 1)
+    groups = r.groupBy(*(columns or r.columns)).agg(_count().alias("copies")).where(F.col("copies") > 1)
     return (groups.select("time", "device_name", "frame_counter", "copies")
             .orderBy(F.desc("copies"), F.asc("time"), asc_last("device_name"), asc_last("frame_counter")))
 

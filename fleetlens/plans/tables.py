@@ -76,16 +76,14 @@ def _latest_log(spark: SparkSession, table: str) -> dict[dt.date, int]:
 
 
 def compact_partitions(spark: SparkSession, table: str, as_of=None, older_than="7 days",
-                       schema: T.StructType = STORED_READINGS_SCHEMA,
                        staging_root: str | None = None) -> list[dt.date]:
     """Rewrite whole days before ``as_of - older_than`` into fewer zstd files
-    sorted by device, then time descending. Rows are unchanged.
+    sorted by device, then time descending. Rows and columns are unchanged.
 
     Days already compacted, and unchanged since, are skipped, so a second
-    run changes nothing. The rewrite range-partitions the selected days on
-    (day, device, time), so every task writes one contiguous, sorted slice
-    and a busy device's day is split over several files instead of one
-    task. Returns the days rewritten.
+    run changes nothing. A day that fits one file becomes one; larger days
+    are range-partitioned on (day, device, time), so a busy device's day is
+    split over several files and tasks. Returns the days rewritten.
     """
     from fleetlens.session import new_run_dir
     cutoff = _as_of(as_of) - dt.timedelta(microseconds=parse_interval_us(older_than))
@@ -96,15 +94,19 @@ def compact_partitions(spark: SparkSession, table: str, as_of=None, older_than="
         days = sorted(d for d, b in sizes.items() if done.get(d) != b)
         if not days:
             return []
-        total = sum(sizes[d] for d in days)
-        n_files = max(len(days), math.ceil(total / COMPACT_FILE_BYTES))
         staging = (staging_root or new_run_dir(spark, "compact-staging")).rstrip("/")
-        rows = spark.read.schema(schema).parquet(table).where(F.col(PARTITION_COLUMN).isin(days))
+        rows = spark.read.option("mergeSchema", "true").parquet(table)
         order = [F.col(PARTITION_COLUMN).asc(), F.col("device_name").asc_nulls_first(),
                  F.col("time").desc()]
-        (rows.repartitionByRange(n_files, *order).sortWithinPartitions(*order)
-         .write.mode("overwrite").option("compression", PARQUET_CODEC)
-         .partitionBy(PARTITION_COLUMN).parquet(staging))
+        small = [d for d in days if sizes[d] <= COMPACT_FILE_BYTES]
+        large = [d for d in days if sizes[d] > COMPACT_FILE_BYTES]
+        n_files = math.ceil(sum(sizes[d] for d in large) / COMPACT_FILE_BYTES)
+        for some, deal in ((small, lambda part: part.repartition(len(small), PARTITION_COLUMN)),
+                           (large, lambda part: part.repartitionByRange(n_files, *order))):
+            if some:
+                (deal(rows.where(F.col(PARTITION_COLUMN).isin(some))).sortWithinPartitions(*order)
+                 .write.mode("append").option("compression", PARQUET_CODEC)
+                 .partitionBy(PARTITION_COLUMN).parquet(staging))
         staged = set(fsutil.partition_dates(spark, staging))
         fsutil.swap_partitions(spark, table, staging, days, staged)
         now = dt.datetime.now(dt.timezone.utc)
@@ -173,8 +175,11 @@ def partition_report(spark: SparkSession, table: str, n: int = 20) -> DataFrame:
 
 
 def compression_report(spark: SparkSession, table: str, n: int = 10) -> DataFrame:
-    """Space saved by the latest compaction of each compacted day."""
-    log = read_compaction_log(spark, table)
+    """Space saved by the latest compaction of each compacted day; no rows without one."""
+    if fsutil.exists(spark, f"{table.rstrip('/')}/{COMPACTION_LOG}"):
+        log = read_compaction_log(spark, table)
+    else:
+        log = spark.createDataFrame([], COMPACTION_LOG_SCHEMA)
     latest = log.groupBy("chunk_name").agg(
         F.max_by(F.struct("bytes_before", "bytes_after"), "compacted_at").alias("x"))
     before, after = F.col("x.bytes_before"), F.col("x.bytes_after")

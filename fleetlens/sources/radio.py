@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.functions.text import parse_json_line
 from fleetlens.schema import RADIO_FIELDS
 
 _INTEGER_TYPES = {"IntegerType": "int", "LongType": "bigint"}
@@ -43,7 +44,7 @@ def _read(v: Column, key: str, dtype) -> Column:
 def classify_radio(lines: DataFrame) -> DataFrame:
     """Every line with ``_ok`` (a JSON object) and the 13 typed columns."""
     parsed = lines.select("line_id", "source_file", "line",
-                          F.try_parse_json("line").alias("_v"))
+                          parse_json_line(F.col("line")).alias("_v"))
     ok = F.col("_v").isNotNull() & F.col("line").rlike(r"^\s*\{")
     return parsed.select("line_id", "source_file", "line", ok.alias("_ok"),
                          *[_read(F.col("_v"), n, t).alias(n) for n, t in RADIO_FIELDS])

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from fleetlens.functions import utc_date
 from fleetlens.functions.time import to_datetime
 from fleetlens.schema import PARTITION_COLUMN, STORED_READINGS_SCHEMA
+from fleetlens.sources.fsutil import table_lock
 
 # Marker file a store carries; maintenance jobs only remove day folders
 # inside folders that hold it, that is, tables this library created.
@@ -63,14 +64,16 @@ def write_day_partitions(df: DataFrame, path: str, mode: str = "append") -> None
 
     ``append`` adds rows and never rewrites a day; ``overwrite`` with the
     session's dynamic partition mode replaces only the days present in
-    ``df``. Nothing is de-duplicated.
+    ``df``. Nothing is de-duplicated. It fails while another job writes
+    to the table, so a compaction never loses rows that arrive meanwhile.
     """
     spark = df.sparkSession
     create_table(spark, path)
     out = df if PARTITION_COLUMN in df.columns else with_event_date(df)
-    (out.hint("rebalance", PARTITION_COLUMN)
-     .write.mode(mode).option("compression", PARQUET_CODEC)
-     .partitionBy(PARTITION_COLUMN).parquet(path))
+    with table_lock(spark, path):
+        (out.hint("rebalance", PARTITION_COLUMN)
+         .write.mode(mode).option("compression", PARQUET_CODEC)
+         .partitionBy(PARTITION_COLUMN).parquet(path))
 
 
 def read_store(spark: SparkSession, path: str,

@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions import is_blank, utc_date
+from fleetlens.functions.text import parse_json_line
 from fleetlens.schema import PARTITION_COLUMN, READING_COLUMNS
 
 # Where each reading column comes from in a frame: (column, variant path,
@@ -148,6 +149,11 @@ _SECTION_OF_PATH = [("$.rxInfo[0].location.", "location"), ("$.rxInfo[0].", "rx0
                     ("$.object.", "object")]
 
 
+# A date and a time of day; a number as JSON writes it.
+FULL_TIME = r"^\s*\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}"
+NUMBER = r"^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*$"
+
+
 def _relative(path: str) -> tuple[str | None, str]:
     for prefix, section in _SECTION_OF_PATH:
         if path.startswith(prefix):
@@ -160,11 +166,8 @@ def _leaf_col(name: str) -> Column:
 
 
 def _date_usable(date: Column) -> Column:
-    """``_date`` decides the time: present, not null, and not empty text,
-    false, zero or an empty list or object."""
-    text = _text(date)
-    falsy = text.isin("", "[]", "{}") | (_number(date) == 0)
-    return _present(date) & ~F.coalesce(falsy, F.lit(False))
+    """``_date`` decides the time when present, not null and not empty text."""
+    return _present(date) & ~F.coalesce(_text(date) == "", F.lit(False))
 
 
 def _reject_reason(line: Column) -> Column:
@@ -222,7 +225,8 @@ def _event_time() -> tuple[Column, Column]:
     ``refused`` is true when the chosen source does not give a time.
     """
     date, ts = _leaf_col("_date"), _leaf_col("_timestamp")
-    from_date = F.try_to_timestamp(F.try_variant_get(date, "$", "string"))
+    written = F.try_variant_get(date, "$", "string")
+    from_date = F.when(written.rlike(FULL_TIME), F.try_to_timestamp(written))
     ms = F.try_variant_get(ts, "$", _NUMERIC_READ)
     from_ms = F.timestamp_micros(F.round(ms * F.lit(1000), 0).try_cast("bigint"))
     use_date = F.col("_date_usable")
@@ -255,7 +259,8 @@ def _typed(leaf: Column, type_: str) -> tuple[Column, Column]:
         return F.try_variant_get(leaf, "$", "boolean"), bad
     if type_ == "double":
         value = _number(leaf)
-        return value, could_be_boolean(value)
+        finite = _text(leaf).rlike(NUMBER) & (F.abs(value) < float("inf"))
+        return F.when(finite, value), could_be_boolean(value)
     dec = F.try_variant_get(leaf, "$", _NUMERIC_READ)
     return F.round(dec, 0).try_cast(type_), could_be_boolean(dec)
 
@@ -279,7 +284,7 @@ def classify_uplinks(lines: DataFrame) -> DataFrame:
     """
     keep = ["line_id", "source_file", "line", "_blank"]
     parsed = (lines.select("line_id", "source_file", "line", is_blank("line").alias("_blank"))
-              .withColumn("_v", F.when(~F.col("_blank"), F.try_parse_json(F.col("line")))))
+              .withColumn("_v", F.when(~F.col("_blank"), parse_json_line(F.col("line")))))
     sections = parsed.select(
         *keep, "_v",
         *[_leaf(F.col("_v"), path).alias(f"_l_{name}") for name, path in SECTIONS.items()],

@@ -44,6 +44,18 @@ EDGE_LINES = [
     ('{"_date":"2024-01-08T10:15:30.250Z","deviceName":"dev-01",'
      '"rxInfo":[{"gatewayID":"gw-a","rssi":-104,"loRaSNR":-2.5},{"gatewayID":"gw-b","rssi":-71}],'
      '"txInfo":{"frequency":2425000000,"dr":2},"object":{"temperature":7.5,"light":140}}', "accept"),
+    ('{"deviceName":"a"}garbage', "reject"),
+    ('{"deviceName":"a"}{"deviceName":"b"}', "reject"),
+    ('{"deviceName":"a"},{"deviceName":"b"}', "reject"),
+    ('{"deviceName":"a"},', "reject"),
+    ('{"deviceName":"a"}]', "reject"),
+    ('{"object":{"temperature":"NaN"}}', "quarantine"),
+    ('{"object":{"temperature":"Infinity"}}', "quarantine"),
+    ('{"object":{"temperature":"7d"}}', "quarantine"),
+    ('{"_date":"12:30"}', "quarantine"),
+    ('{"_date":"2025"}', "quarantine"),
+    ('{"_date":"0"}', "quarantine"),
+    ('{"_date":false}', "quarantine"),
 ]
 
 

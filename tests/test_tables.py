@@ -215,3 +215,20 @@ def test_restore_refuses_a_damaged_snapshot(spark, sf001, scratch):
     with pytest.raises(ValueError):
         tb.restore_snapshot(spark, folder, f"{scratch}/live")
     assert not os.path.exists(f"{scratch}/live/readings")
+
+
+def test_compaction_keeps_columns_and_never_adds_files(spark, tmp_path):
+    import glob
+
+    from fleetlens.sources.fsutil import table_lock
+    path = str(tmp_path / "wide")
+    rows = spark.sql("""SELECT timestamp'2025-03-01 00:00:00' + make_interval(0, 0, 0, CAST(id % 5 AS INT)) AS time,
+                        concat('d', id % 3) AS device_name, id AS line_id FROM range(0, 60)""")
+    st.write_day_partitions(rows.where("line_id % 2 = 0"), path)
+    st.write_day_partitions(rows.where("line_id % 2 = 1"), path)
+    before = len(glob.glob(f"{path}/event_date=*/*.parquet"))
+    with table_lock(spark, path), pytest.raises(RuntimeError):
+        st.write_day_partitions(rows, path)
+    assert len(tb.compact_partitions(spark, path)) == 5
+    assert sorted(r.line_id for r in spark.read.parquet(path).select("line_id").collect()) == list(range(60))
+    assert len(glob.glob(f"{path}/event_date=*/*.parquet")) == 5 < before

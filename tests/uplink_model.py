@@ -72,7 +72,7 @@ def reject_reason(data) -> str | None:
             return "rxInfo[0]"
         if "location" in rx[0] and not isinstance(rx[0]["location"], dict):
             return "location"
-    if not data.get("_date") and "_timestamp" in data and data["_timestamp"] is None:
+    if data.get("_date") in (None, "") and "_timestamp" in data and data["_timestamp"] is None:
         return "_timestamp"
     return None
 
@@ -80,6 +80,8 @@ def reject_reason(data) -> str | None:
 def _parse_iso(text) -> dt.datetime:
     if not isinstance(text, str):
         raise _Refused("time")
+    if len(text.strip()) < 16:
+        raise _Refused("time")
     try:
         t = dt.datetime.fromisoformat(text.strip().replace("Z", "+00:00"))
     except ValueError as exc:
@@ -90,7 +92,7 @@ def _parse_iso(text) -> dt.datetime:
 
 
 def event_time(data) -> dt.datetime:
-    if data.get("_date"):
+    if data.get("_date") not in (None, ""):
         return _parse_iso(data["_date"])
     ms = data.get("_timestamp", 0)
     if isinstance(ms, bool) or not isinstance(ms, (int, float)):
