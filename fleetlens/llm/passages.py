@@ -8,7 +8,7 @@ a document with a smaller key is removed. The work goes by recurring phrases:
 2. documents with recurring phrases are dealt into shards, the phrases of a
    shard are compiled into an Aho-Corasick automaton, and its documents are
    streamed through it to locate every occurrence;
-3. the windows around those occurrences are compared by their own hashes, and
+3. the windows that mark those occurrences are compared by their own hashes, and
    the smallest key that has a window keeps it.
 """
 
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.graph import stage
 from fleetlens.llm.wordhash import Words, find_words, runs, slabs, text_slices
+from fleetlens.sources.fsutil import remove_own_folder
 
 PHRASE = 8
 BROADCAST_ROWS = 200_000
@@ -41,16 +42,15 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - rest], values[rest:]) if rest else values
 
 
-def marked_phrases(words: Words, hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """First word and hash of the phrases that the windows of all rows mark."""
+def marked_phrases(words: Words, hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word of every window, first word of the phrase it marks, and all phrase hashes."""
     if len(hashes) < window:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
     phrases = runs(hashes, PHRASE)
     ranked = (phrases & ~_POSITION) | np.arange(len(phrases), dtype=np.uint64)
     least = _sliding_min(ranked, window - PHRASE + 1)
-    least = least[words.row[:len(least)] == words.row[window - 1:]]
-    at = np.unique((least & _POSITION).astype(np.int64))
-    return at, phrases[at]
+    whole = np.flatnonzero(words.row[:len(least)] == words.row[window - 1:])
+    return whole, (least[whole] & _POSITION).astype(np.int64), phrases
 
 
 def _mark(window: int):
@@ -59,11 +59,12 @@ def _mark(window: int):
             data, offsets = text_slices(batch.column("text"))
             for a, b in slabs(offsets):
                 words = find_words(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
-                at, phrases = marked_phrases(words, words.hashes(), window)
+                _, marks, phrases = marked_phrases(words, words.hashes(), window)
+                at = np.unique(marks)
                 rows = pa.array(words.row[at])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("row").slice(a, b - a).take(rows), batch.column("key").slice(a, b - a).take(rows),
-                     pa.array(phrases.view(np.int64))], names=["row", "key", "phrase"])
+                     pa.array(phrases[at].view(np.int64))], names=["row", "key", "phrase"])
     return run
 
 
@@ -97,7 +98,7 @@ def locate_phrases(words: Words, known: np.ndarray) -> np.ndarray:
 
 
 def _windows(window: int):
-    """Hashes of the windows that hold a recurring phrase, by shard of documents."""
+    """Hashes of the windows that mark a recurring phrase, by shard of documents."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_slices(batch.column("text"))
@@ -106,13 +107,12 @@ def _windows(window: int):
             for a, b in slabs(offsets):
                 words = find_words(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
                 hashes = words.hashes()
-                at, phrases = marked_phrases(words, hashes, window)
-                at = locate_phrases(words, at[np.isin(phrases, recurring[cuts[a]:cuts[b]])])
-                near = np.zeros(len(hashes) + 1, dtype=np.int64)
-                np.add.at(near, np.maximum(at - (window - PHRASE), 0), 1)
-                np.add.at(near, at + 1, -1)
+                starts, marks, phrases = marked_phrases(words, hashes, window)
+                at = np.unique(marks)
+                located = np.zeros(len(hashes) + 1, dtype=bool)
+                located[locate_phrases(words, at[np.isin(phrases[at], recurring[cuts[a]:cuts[b]])])] = True
+                held = starts[located[marks]]
                 every = runs(hashes, window)
-                held = np.flatnonzero((np.cumsum(near)[:len(every)] > 0) & (words.row[:len(every)] == words.row[window - 1:]))
                 rows = words.row[held]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(every[held].view(np.int64)), batch.column("row").slice(a, b - a).take(pa.array(rows)),
@@ -154,10 +154,13 @@ def repeated_windows(docs: DataFrame, text: str, key: str, window: int) -> DataF
     """Per row (by hash of key and text) the windows an earlier document has, as bits."""
     rows = docs.select(F.xxhash64(key, text).alias("row"), F.col(key).alias("key"), F.col(text).alias("text"))
     key_type = rows.schema["key"].dataType.simpleString()
-    marked, _ = stage(rows.mapInArrow(_mark(window), f"row long, key {key_type}, phrase long"), "phrases")
+    marked, marked_path = stage(rows.mapInArrow(_mark(window), f"row long, key {key_type}, phrase long"), "phrases")
     recurring = (marked.groupBy("phrase").agg(F.min("key").alias("least"), F.max("key").alias("most"))
                  .where("least < most").select("phrase"))
-    shards = marked.join(recurring, "phrase").groupBy("row").agg(F.collect_set("phrase").alias("phrases"))
+    shards, _ = stage(marked.join(recurring, "phrase").groupBy("row").agg(F.collect_set("phrase").alias("phrases")), "shards")
+    remove_own_folder(docs.sparkSession, marked_path)
+    if shards.count() <= BROADCAST_ROWS:  # else the join below leaves the other texts out by itself
+        rows = rows.join(F.broadcast(shards.select("row")), "row", "left_semi")
     windows, _ = stage(rows.join(shards, "row").select("row", "key", "text", "phrases")
                        .mapInArrow(_windows(window), f"window long, row long, key {key_type}, at int"), "windows")
     kept_by = windows.groupBy("window").agg(F.min("key").alias("least"), F.max("key").alias("most")).where("least < most")
