@@ -8,9 +8,9 @@ keep the work small:
 * equal sets are one class and are compared once;
 * in an index list, positions are skipped by set size and by a parity sketch,
   whose differing bits never outnumber the differing shingles;
-* a list first proposes only its most similar chain of sets. Once those are
-  verified, a set takes over the answers of the group it joined, and only
-  pairs across groups are left to verify.
+* a list first proposes only pairs of a few central sets with those close to
+  them. Once these are verified, a set takes over the answers of the group it
+  joined, and only pairs across groups are left to verify.
 
 No list longer than ``BLOCK`` meets in one task: it is dealt out as pairs of
 blocks.
@@ -29,7 +29,7 @@ from fleetlens.llm.graph import connected_components, stage
 from fleetlens.llm.wordhash import find_words, mix, runs, slabs, text_slices
 
 BLOCK = 4096
-LISTED_ROWS = 100_000
+LISTED_ROWS = 25_000
 BROADCAST_KEYS = 500_000
 SKETCH_BITS = (512, 4096)
 
@@ -99,6 +99,7 @@ class _Lists:
         self.percent = percent
         self.ids = table.column("class").to_numpy()
         self.sizes = table.column("size").to_numpy()
+        self.roots = table.column("root").to_numpy() if "root" in table.column_names else None
         sketches = table.column("sketch").to_pylist()
         self.words = np.array([len(s) // 8 for s in sketches], dtype=np.int64)
         self.folded = {}
@@ -129,21 +130,34 @@ class _Lists:
         close = self.distance(first, first + 1) < 1 << 40
         return first[close], first[close] + 1
 
-    def chain(self, a: int, b: int) -> Iterator[tuple[int, int]]:
-        """Spanning forest of the most similar possible pairs within one list."""
-        rest = np.arange(a, b)
-        near, far = np.full(b - a, a), np.full(b - a, 1 << 41)
-        at = 0
-        while len(rest) > 1:
-            one = rest[at]
-            keep = np.arange(len(rest)) != at
-            rest, near, far = rest[keep], near[keep], far[keep]
-            now = self.distance(one, rest)
-            closer = now < far
-            near, far = np.where(closer, one, near), np.where(closer, now, far)
-            at = int(far.argmin())
-            if far[at] < 1 << 40:
-                yield int(near[at]), int(rest[at])
+    def reach(self, one: int, a: int, b: int) -> slice:
+        """Positions of one list, cut by set size, outside which nothing links with ``one``."""
+        size = int(self.sizes[one])
+        return slice(a + int(np.searchsorted(self.sizes[a:b], -(-size * self.percent // 100))),
+                     a + int(np.searchsorted(self.sizes[a:b], size * 100 // self.percent, side="right")))
+
+    def stars(self, a: int, b: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Possible pairs of one list: a few centres with those near them.
+
+        The least class not yet in a star is the next centre, so lists with
+        about the same members propose about the same pairs. A centre also
+        meets the most similar member of earlier stars.
+        """
+        free = np.ones(len(self.ids), dtype=bool)
+        for one in (a + np.argsort(self.ids[a:b])).tolist():
+            if free[one]:
+                near = self.reach(one, a, b)
+                others = np.arange(near.start, near.stop)
+                others = others[others != one]
+                apart = self.distance(one, others)
+                new = free[others]
+                known = np.where(new, 1 << 40, apart)
+                close = others[new & (apart < 1 << 40)]
+                if len(known) and known.min() < 1 << 40:
+                    close = np.append(close, others[known.argmin()])
+                free[one], free[close] = False, False
+                if len(close):
+                    yield np.full(len(close), one), close
 
 
 def _edges(ids: np.ndarray, found: list[tuple[np.ndarray, np.ndarray]]) -> pa.Table:
@@ -155,14 +169,13 @@ def _edges(ids: np.ndarray, found: list[tuple[np.ndarray, np.ndarray]]) -> pa.Ta
 
 
 def _propose(percent: int):
-    """Most similar chains of every list."""
+    """Stars of possible pairs of every list."""
     def run(table: pa.Table) -> pa.Table:
         lists = _Lists(table, percent)
         found = [lists.pairs()]
         for a, b in zip(lists.cuts[:-1].tolist(), lists.cuts[1:].tolist()):
-            if b - a > 2 and (links := list(lists.chain(a, b))):
-                one, other = np.array(links).T
-                found.append((one, other))
+            if b - a > 2:
+                found.extend(lists.stars(a, b))
         return _edges(lists.ids, found)
     return run
 
@@ -171,15 +184,16 @@ def _across(percent: int):
     """Possible pairs of every list whose members are in different groups."""
     def run(table: pa.Table) -> pa.Table:
         lists = _Lists(table, percent)
-        table = table.sort_by([("list", "ascending"), ("size", "ascending"), ("class", "ascending")])
-        root = table.column("root").to_numpy()
-        found = []
+        root, found = lists.roots, []
         for a, b in zip(lists.cuts[:-1].tolist(), lists.cuts[1:].tolist()):
             groups, at, size = np.unique(root[a:b], return_inverse=True, return_counts=True)
             if len(groups) == 1:
                 continue
-            for one in np.flatnonzero(at != size.argmax()) + a:  # the largest group's members are met from outside
-                others = np.arange(a, b)[root[a:b] != root[one]]
+            met = np.zeros(b - a, dtype=bool)
+            for one in (np.flatnonzero(at != size.argmax()) + a).tolist():  # the largest group's members are met from outside
+                met[one - a] = True
+                near = lists.reach(one, a, b)
+                others = near.start + np.flatnonzero((root[near] != root[one]) & ~met[near.start - a:near.stop - a])
                 close = others[lists.distance(one, others) < 1 << 40]
                 if len(close):
                     found.append((np.full(len(close), one), close))
@@ -260,8 +274,8 @@ def join_groups(docs: DataFrame, text: str = "text", key: str = "doc_id", length
     lists, _ = stage(_index_lists(classes), "shingle-lists")
     shards = max(1, -(-lists.count() // LISTED_ROWS))
     shard = F.pmod("list", F.lit(shards))
-    chains, _ = stage(lists.groupBy(shard.alias("shard")).applyInArrow(_propose(percent), "u long, v long").distinct(), "shingle-pairs")
-    links, _ = stage(_verify(chains, rows, classes, length, percent), "shingle-links")
+    stars, _ = stage(lists.groupBy(shard.alias("shard")).applyInArrow(_propose(percent), "u long, v long").distinct(), "shingle-pairs")
+    links, _ = stage(_verify(stars, rows, classes, length, percent), "shingle-links")
     roots = connected_components(links)
     grouped = (lists.join(roots, lists["class"] == roots["node"], "left").select(lists["*"], F.coalesce("root", "class").alias("root")))
     left, _ = stage(grouped.groupBy(shard.alias("shard")).applyInArrow(_across(percent), "u long, v long").distinct(), "shingle-pairs")
