@@ -33,21 +33,12 @@ def bucketed_aggregate(df: DataFrame, bucket: Column, bucket_name: str,
 def latest_per_key(df: DataFrame, key: str, time_col: str, columns: Sequence[str]) -> DataFrame:
     """The whole newest row of every key (a NULL key is one group).
 
-    Two cheap passes instead of a per-key sort: the newest time per key is a
-    hash aggregate over two columns; the rows holding that time are found by
-    a join (broadcast when the key table is small, else a skew-aware
-    sort-merge join chosen at run time); ties on the newest time are settled
-    by a deterministic maximum over the few tied rows.
+    One scan: each task sends its newest row of every key, and ties on the
+    time go to the larger values of the other columns, in their order. Rows
+    without a time are left out.
     """
-    newest = df.groupBy(key).agg(F.max(time_col).alias("_newest"))
-    cand = (df.alias("r")
-            .join(newest.alias("n"),
-                  F.col(f"r.{key}").eqNullSafe(F.col(f"n.{key}"))
-                  & (F.col(f"r.{time_col}") == F.col("n._newest")),
-                  "inner")
-            .select(*[F.col(f"r.{c}") for c in dict.fromkeys([key, time_col, *columns])]))
     others = [c for c in dict.fromkeys([time_col, *columns]) if c != key]
-    picked = cand.groupBy(key).agg(F.max(F.struct(*others)).alias("_row"))
+    picked = df.where(F.col(time_col).isNotNull()).groupBy(key).agg(F.max(F.struct(*others)).alias("_row"))
     return picked.select(key, *[F.col(f"_row.{c}").alias(c) for c in others])
 
 

@@ -13,8 +13,9 @@ it left off.
   rejects and quarantine are the sink's three ``outcome`` partitions.
 * ``stream_hourly_rollup`` aggregates accepted frames into one-hour
   tumbling windows under a two-hour event-time watermark and appends each
-  window once it closes. State holds one aggregate per open window, device
-  and place.
+  window once it closes. Lateness is judged line by line, so the result does
+  not depend on how the log is cut into batches. State holds one aggregate
+  per open window, device and place.
 * ``stream_latest_per_device`` keeps the newest frame of each device in
   state and rewrites the (one row per device) result after every batch.
 * ``stream_poor_signal_alerts`` appends one alert per weak frame.
@@ -22,12 +23,15 @@ it left off.
 
 from __future__ import annotations
 
+import math
+import time
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions import utc_date
+from fleetlens.plans import lateness as lt
 from fleetlens.plans.reports import poor_signal_condition
 from fleetlens.plans.rollup import rollup_measures
 from fleetlens.schema import (INGESTED_READINGS_SCHEMA, LOG_LINES_SCHEMA, PARTITION_COLUMN,
@@ -72,19 +76,27 @@ def accepted_frames(lines: DataFrame) -> DataFrame:
 
 
 def _run(query, timeout_s: float | None) -> list[dict]:
-    finished = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination()
-    if finished is False:
-        query.stop()
+    """Wait for a query; the counters of each of its batches.
+
+    Spark remembers only the latest progress reports, so they are gathered
+    while the query runs.
+    """
+    end = time.monotonic() + timeout_s if timeout_s else math.inf
+    reports = {}
+    running = True
+    while running:
+        running = not query.awaitTermination(1)
+        if running and time.monotonic() > end:
+            query.stop()
+            running = False
+        for p in query.recentProgress:
+            metrics = p.observedMetrics.get("ingest") if p.observedMetrics else None
+            if p.batchId not in reports or p.numInputRows:
+                reports[p.batchId] = {"batch_id": p.batchId, "input_rows": p.numInputRows,
+                                      **(metrics.asDict() if metrics is not None else {})}
     if query.exception() is not None:
         raise query.exception()
-    out = []
-    for p in query.recentProgress:
-        metrics = p.observedMetrics.get("ingest") if p.observedMetrics else None
-        row = {"batch_id": p.batchId, "input_rows": p.numInputRows}
-        if metrics is not None:
-            row.update(metrics.asDict())
-        out.append(row)
-    return out
+    return [reports[k] for k in sorted(reports)]
 
 
 def stream_ingest(spark: SparkSession, lines: DataFrame, sink: str, checkpoint: str,
@@ -137,19 +149,40 @@ def stream_hourly_rollup(spark: SparkSession, lines: DataFrame, sink: str, check
     """Append each closed (hour, device, place) window of the accepted frames.
 
     Frames whose window ended at or before the watermark (the largest event
-    time of earlier batches minus ``lateness``) are dropped here and reach
+    time of all earlier lines minus ``lateness``) are left out here and reach
     only the base table; a batch refresh of the rollup repairs them.
+
+    Spark moves its own watermark once per batch, so what it drops depends on
+    how the log is cut into batches. A first stream therefore judges every
+    line by the lines before it and keeps the frames that are on time; a
+    second one groups those. Spark's watermark is never ahead of the one by
+    lines, so it drops none of them. Both keep their state below ``checkpoint``.
     """
-    frames = accepted_frames(lines)
+    state = checkpoint.rstrip("/")
+    kept, newest = f"{state}/on_time", f"{state}/newest"
+
+    def keep_on_time(batch: DataFrame, batch_id: int) -> None:
+        frames = accepted_frames(batch).persist()
+        seen = spark.read.parquet(f"{newest}/{batch_id - 1}").first()["seen_us"] if batch_id else None
+        lt.on_time_frames(frames, lateness, seen).write.mode("overwrite").parquet(f"{kept}/{batch_id}")
+        (frames.agg(F.greatest(F.max(F.unix_micros("time")), F.lit(seen).cast("long")).alias("seen_us"))
+         .write.mode("overwrite").parquet(f"{newest}/{batch_id}"))
+        frames.unpersist()
+
+    marking = (lines.writeStream.foreachBatch(keep_on_time).option("checkpointLocation", f"{state}/lines")
+               .trigger(availableNow=True).start())
+    batches = _run(marking, timeout_s)
+    frames = spark.readStream.schema(accepted_frames(lines).schema).parquet(f"{kept}/*")
     agg = (frames.withWatermark("time", lateness)
            .groupBy(F.window("time", "1 hour").alias("w"), "device_name", "dev_place")
            .agg(*rollup_measures()))
     out = (agg.withColumn("hour", F.col("w.start")).select(*ROLLUP_COLUMNS)
            .withColumn(PARTITION_COLUMN, utc_date("hour")))
     query = (out.writeStream.format("parquet").outputMode("append")
-             .option("compression", PARQUET_CODEC).option("checkpointLocation", checkpoint)
+             .option("compression", PARQUET_CODEC).option("checkpointLocation", f"{state}/windows")
              .partitionBy(PARTITION_COLUMN).trigger(availableNow=True).start(sink))
-    return StreamRun(sink, checkpoint, _run(query, timeout_s))
+    _run(query, timeout_s)
+    return StreamRun(sink, checkpoint, batches)
 
 
 def read_stream_rollup(spark: SparkSession, sink: str) -> DataFrame:

@@ -25,6 +25,12 @@ def test_null_profile_scans_once(spark, sf001):
     assert _plan(jobs.null_profile(spark, sf001)).count("FileScan parquet") == 1
 
 
+@pytest.mark.parametrize("job", [jobs.latest_per_device, jobs.duplicate_readings])
+def test_one_scan_and_no_join(spark, sf001, job):
+    plan = _plan(job(spark, sf001))
+    assert plan.count("FileScan parquet") == 1 and "Join" not in plan
+
+
 def test_hourly_temperature_pushes_time_filter(spark, sf001):
     plan = _plan(jobs.hourly_temperature(spark, sf001))
     pushed = plan.split("PushedFilters: [", 1)[1].split("]", 1)[0]

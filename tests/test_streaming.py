@@ -80,35 +80,27 @@ def test_stream_alerts_and_latest(spark, log, tmp_path):
     assert latest.select(*cols).exceptAll(frames.select(*cols)).count() == 0
 
 
-def test_stream_rollup_matches_batch_watermarks(spark, log, tmp_path):
+def _closed_on_time_windows(lines):
+    """The batch rollup of the frames that are on time line by line, closed windows only."""
+    frames = up.accepted(up.classified(lines))
+    late = lt.late_frames(frames)
+    newest = frames.agg(F.max("time")).first()[0]
+    on_time = ru.hourly_rollup(frames.join(late.select("line_id"), "line_id", "left_anti"))
+    return on_time.where(F.col("hour") + F.expr("INTERVAL 3 HOURS") <= F.lit(newest))
+
+
+def _same_rollup(got, want) -> bool:
+    exact = [c for c in want.columns if not c.startswith("avg")]
+    return _multiset_equal(got.select(*exact), want.select(*exact))
+
+
+@pytest.mark.parametrize("files_per_batch", [1, None])
+def test_stream_rollup_leaves_out_exactly_the_late_frames(spark, log, tmp_path, files_per_batch):
     lines, files = log
-    src = f"{tmp_path}/src"
-    _land(lines, src, files)
-    S.stream_hourly_rollup(spark, S.read_log_stream(spark, f"{src}/*", max_files_per_trigger=1),
+    _land(lines, f"{tmp_path}/src", files)
+    S.stream_hourly_rollup(spark, S.read_log_stream(spark, f"{tmp_path}/src/*", files_per_batch),
                            f"{tmp_path}/rollup", f"{tmp_path}/ck")
-    got = S.read_stream_rollup(spark, f"{tmp_path}/rollup")
-    # The same policy stated per micro-batch. Spark filters late rows with
-    # the watermark the previous batch started with (the maximum event time
-    # of the batches before it, less the lateness); windows are emitted
-    # once the final watermark passes their end.
-    frames = up.accepted(up.classified(lines))
-    per_file = frames.join(lines.select("line_id", "source_file"), "line_id")
-    maxes = {r["source_file"]: r["m"] for r in per_file.groupBy("source_file").agg(F.max("time").alias("m")).collect()}
-    wm, seen, prev = {}, None, None
-    for name in files:
-        wm[name] = None if prev is None else prev - dt.timedelta(hours=2)
-        prev = seen
-        seen = maxes.get(name, seen) if seen is None else max(seen, maxes.get(name, seen))
-    final = seen - dt.timedelta(hours=2)
-    wm_df = spark.createDataFrame([(k, v) for k, v in wm.items()], "source_file string, wm timestamp")
-    end = F.col("time_hour") + F.expr("INTERVAL 1 HOUR")
-    kept = (per_file.join(wm_df, "source_file")
-            .withColumn("time_hour", F.date_trunc("hour", "time"))
-            .where(F.col("wm").isNull() | (end > F.col("wm"))))
-    want = ru.hourly_rollup(kept).where(F.col("hour") + F.expr("INTERVAL 1 HOUR") <= F.lit(final))
-    assert got.count() == want.count()
-    assert _multiset_equal(got.select(*[c for c in got.columns if not c.startswith("avg")]),
-                           want.select(*[c for c in want.columns if not c.startswith("avg")]))
+    assert _same_rollup(S.read_stream_rollup(spark, f"{tmp_path}/rollup"), _closed_on_time_windows(lines))
 
 
 def test_late_frames_against_python(spark, sf001):
@@ -151,24 +143,6 @@ def test_stateful_streams_resume_from_checkpoint(spark, log, tmp_path):
     a = spark.read.parquet(f"{tmp_path}/latest1").select("device_name", "time")
     b = spark.read.parquet(f"{tmp_path}/latest2").select("device_name", "time")
     assert _multiset_equal(a, b)
-    # Spark guarantees that frames within the lateness are counted; frames
-    # later than that may or may not be dropped, depending on where batches
-    # (and a restart) fall. So each window's count lies between the count of
-    # frames that are on time line by line and the count of all its frames,
-    # every window with an on-time frame is present, and none twice.
-    frames = up.accepted(up.classified(lines))
-    late = lt.late_frames(frames.drop("event_date"))
-    on_time = ru.hourly_rollup(frames.join(late.select("line_id"), "line_id", "left_anti"))
-    everything = ru.hourly_rollup(frames)
-    keys = ["hour", "device_name", "dev_place"]
+    want = _closed_on_time_windows(lines)
     for path in (f"{tmp_path}/roll1", f"{tmp_path}/roll2"):
-        got = S.read_stream_rollup(spark, path)
-        assert got.count() == got.select(*keys).distinct().count()
-        cond = [got[k].eqNullSafe(on_time[k]) for k in keys]
-        low = got.join(on_time, cond, "right").where(got["reading_count"].isNull()
-                                                      | (got["reading_count"] < on_time["reading_count"]))
-        closed = on_time["hour"] + F.expr("INTERVAL 3 HOURS") <= F.lit(
-            frames.agg(F.max("time")).first()[0])
-        assert low.where(closed).count() == 0
-        cond = [got[k].eqNullSafe(everything[k]) for k in keys]
-        assert got.join(everything, cond).where(got["reading_count"] > everything["reading_count"]).count() == 0
+        assert _same_rollup(S.read_stream_rollup(spark, path), want)
