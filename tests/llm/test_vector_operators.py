@@ -41,3 +41,11 @@ def test_graph_search_recall(spark):
     found = neighbours.search(rows, rows.where("id % 100 = 0"), k=10, rounds=2).toPandas().groupby("query_id").vec_id.apply(set)
     hits = sum(len(found[q] & set(best(x, q, 10))) for q in range(0, 900, 100))
     assert hits >= 0.9 * 90
+
+
+def test_graph_search_walks_as_far_as_needed(spark):
+    """On a ring whose nodes know two neighbours each, the sixth nearest is six steps away."""
+    angle = np.arange(1500) * 2 * np.pi / 1500
+    rows = spark.createDataFrame([(k, [float(np.cos(a)), float(np.sin(a))]) for k, a in enumerate(angle)], "id long, vector array<double>")
+    found = neighbours.search(rows, rows.where("id % 100 = 50"), k=12, degree=2).toPandas().groupby("query_id").vec_id.apply(set)
+    assert found.to_dict() == {q: {(q + step) % 1500 for step in range(-6, 7) if step} for q in range(50, 1500, 100)}
