@@ -7,6 +7,8 @@ in the shared checkpoint folder and reads it back for the next stage.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,15 @@ from fleetlens.llm.graph import stage
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose toxicity score stays below the threshold."""
-    scorer = jobs.toxicity_scorer(spark, folder, docs)
+    """Documents whose toxicity score stays below the threshold.
+
+    The scorer learns from all labelled documents of the folder, whichever are
+    judged here. If they teach it no word, it can't tell texts apart, and all stay.
+    """
+    scorer = jobs.toxicity_scorer(spark, folder)
+    if not len(scorer.keys):
+        warnings.warn(f"too few labelled documents in {folder} to learn toxicity from: all documents are kept", stacklevel=2)
+        return docs
     return docs.where(weaklabels.text_score(docs, scorer) < jobs.TOXIC_FROM)
 
 

@@ -47,10 +47,10 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
                          "sequence_id", "offset", "loss_tokens")
 
 
-def toxicity_scorer(spark: SparkSession, folder: str, docs: DataFrame):
-    """Scorer fitted on the labelled documents, a quarter of which is held out."""
+def toxicity_scorer(spark: SparkSession, folder: str) -> weaklabels.LinearScorer:
+    """Scorer fitted on the folder's labelled documents, a quarter of which is held out."""
     labels = table(spark, folder, "labels").select("doc_id", "toxic").where(F.col("toxic").isNotNull()).dropDuplicates(["doc_id"])
-    learned = docs.where(fold("doc_id", 4) != 2).select("doc_id", "text")
+    learned = table(spark, folder, "documents").where(fold("doc_id", 4) != 2).select("doc_id", "text")
     return toxicity.train(learned.join(labels.where(fold("doc_id", 4) != 2), "doc_id"))
 
 
@@ -58,7 +58,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of each document, and whether it reaches the threshold of 0.3."""
     docs = table(spark, folder, "documents")
     held_out = F.coalesce(fold("doc_id", 4) == 2, F.lit(False))
-    score = weaklabels.text_score(docs, toxicity_scorer(spark, folder, docs))
+    score = weaklabels.text_score(docs, toxicity_scorer(spark, folder))
     return docs.select("doc_id", score).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
 
