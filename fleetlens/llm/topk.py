@@ -70,7 +70,9 @@ def best_scores(candidates: DataFrame, queries: DataFrame, k: int = 5) -> DataFr
     Both tables have ``id`` (long) and ``vector`` (whole numbers as doubles,
     exact while a score stays under 2^53). A query is not its own candidate;
     ties go to the smaller id; vectors of another length are not compared.
+    Repeated rows count once.
     """
+    candidates, queries = (rows.select("id", "vector").distinct() for rows in (candidates, queries))
     blocks = max(1, -(-candidates.count() // CANDIDATES))
     parts = max(1, -(-queries.count() // QUERIES))
     size = F.size("vector").alias("size")

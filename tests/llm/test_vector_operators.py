@@ -30,6 +30,13 @@ def test_exact_scores(spark):
     assert got.to_dict() == {q: best(x, q, 5) for q in range(0, 900, 50)}
 
 
+def test_repeated_rows_take_one_place(spark):
+    x, rows = made_up_vectors(spark, whole=True)
+    twice = rows.union(rows)
+    got = topk.best_scores(twice, twice.where("id % 50 = 0"), k=5).toPandas().sort_values("rank").groupby("query_id").vec_id.apply(list)
+    assert got.to_dict() == {q: best(x, q, 5) for q in range(0, 900, 50)}
+
+
 def test_bounds_never_lose_an_answer():
     x = np.floor(np.random.default_rng(6).normal(size=(3000, 4)) * 9)
     for q, left in enumerate(topk.read_lists(x, x[:40], 6)):
