@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import credentials, language, neighbours, packing, passages, pieces, quality, setjoin, topk, toxicity, weaklabels
+from fleetlens.llm import credentials, language, neighbours, packing, passages, pieces, quality, setjoin, sharding, topk, toxicity, weaklabels
 from fleetlens.llm.vectors import usable
 
 TOXIC_FROM = 0.3
@@ -106,3 +106,12 @@ def highest_scores(spark: SparkSession, folder: str) -> DataFrame:
 def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """A sampled segmentation of each document into SentencePiece ids."""
     return pieces.encode(table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def balanced_shards(spark: SparkSession, folder: str, shards: int = 16) -> DataFrame:
+    """Shard and slot of each document; all shards hold the sources in the same shares."""
+    text = F.coalesce("text", F.lit(""))
+    docs = table(spark, folder, "documents").select(
+        "doc_id", "source", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    return sharding.interleave(docs, shards).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
