@@ -6,12 +6,14 @@ the whole table.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import credentials, language, neighbours, packing, passages, pieces, quality, setjoin, sharding, topk, toxicity, weaklabels
+from fleetlens.llm import codes, credentials, language, neighbours, packing, passages, pieces, quality, setjoin, sharding, topk, toxicity, weaklabels
+from fleetlens.llm.graph import stage
 from fleetlens.llm.vectors import usable
 
 TOXIC_FROM = 0.3
@@ -115,3 +117,16 @@ def balanced_shards(spark: SparkSession, folder: str, shards: int = 16) -> DataF
         "doc_id", "source", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
     return sharding.interleave(docs, shards).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding in 16 code bytes, with its error, that of its label, and a checksum of the codebooks."""
+    rows = table(spark, folder, "embeddings")
+    whole = usable(rows, others=["label"]).withColumn("vector", F.transform("vector", lambda x: F.floor(256 * x)))
+    coded, codebooks = codes.compress(whole)
+    coded, _ = stage(coded, "codes")
+    per_label = coded.groupBy(F.col("label").alias("its_label")).agg(F.sum("error").alias("label_error"))
+    checksum = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return (coded.join(per_label, F.col("label").eqNullSafe(F.col("its_label")))
+            .select(F.col("id").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error", "label_error",
+                    F.lit(checksum).alias("codebooks_sha256")))

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def usable(rows: DataFrame, vector: str = "embedding", key: str = "vec_id") -> DataFrame:
-    """``id`` and ``vector`` (doubles) of rows whose key and components are all set and finite."""
+def usable(rows: DataFrame, vector: str = "embedding", key: str = "vec_id", others: Sequence[str] = ()) -> DataFrame:
+    """``id``, ``vector`` (doubles) and ``others`` of rows whose key and components are all set and finite."""
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return (rows.select(F.col(key).alias("id"), F.col(vector).cast("array<double>").alias("vector"))
+    return (rows.select(F.col(key).alias("id"), F.col(vector).cast("array<double>").alias("vector"), *others)
             .where(F.col("id").isNotNull() & (F.size("vector") > 0) & F.coalesce(finite, F.lit(False))))
 
 
