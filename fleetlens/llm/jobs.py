@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import codes, credentials, language, neighbours, packing, passages, pieces, quality, setjoin, sharding, topk, toxicity, weaklabels
+from fleetlens.llm import codes, credentials, language, lexical, neighbours, packing, passages, pieces, quality, setjoin, sharding, topk, toxicity, weaklabels
 from fleetlens.llm.graph import stage
 from fleetlens.llm.vectors import usable
 
@@ -130,3 +130,8 @@ def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
     return (coded.join(per_label, F.col("label").eqNullSafe(F.col("its_label")))
             .select(F.col("id").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error", "label_error",
                     F.lit(checksum).alias("codebooks_sha256")))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return lexical.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))

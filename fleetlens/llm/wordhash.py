@@ -90,11 +90,14 @@ class Words:
         return value if length is None else np.where(self.end - self.start >= length, value, np.uint64(0))
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Words:
-    """Words of the rows cut out of ``data`` by ``offsets`` (from 0)."""
+def find_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False, between: np.ndarray = _SPACE) -> Words:
+    """Words of the rows cut out of ``data`` by ``offsets`` (from 0).
+
+    ``between`` tells for each byte value whether it separates words.
+    """
     if lower:
         data = _LOWER[data]
-    inside = ~_SPACE[data]
+    inside = ~between[data]
     starts, ends = inside.copy(), inside.copy()
     starts[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]
