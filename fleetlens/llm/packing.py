@@ -26,6 +26,9 @@ from pyspark.sql import functions as F
 from fleetlens.llm.tokens import PieceEncoder
 from fleetlens.llm.wordhash import slabs, text_slices
 
+# Bytes of text encoded at once; a few arrays several times as large are made from them.
+SLAB = 512 << 10
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -153,7 +156,7 @@ def pack(docs: DataFrame, tokenizer: str, text: str = "text", key: str = "doc_id
             kinds = [batch.schema.field("key").type, pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
             data, offsets = text_slices(batch.column("text"))
             before, prompt_offsets = text_slices(batch.column("prompt"))
-            for a, b in slabs(offsets, 2 << 20):
+            for a, b in slabs(offsets, SLAB):
                 flat, at = encoder.encode(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
                 pre, pre_at = encoder.encode(before[prompt_offsets[a]:prompt_offsets[b]], prompt_offsets[a:b + 1] - prompt_offsets[a])
                 fresh = np.arange(seen, seen + b - a)

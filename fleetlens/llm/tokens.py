@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 
 from fleetlens.llm.wordhash import mix, powers
@@ -37,18 +39,33 @@ class PieceEncoder:
     Such a tokenizer never joins a character to white space that follows it,
     so a text's ids are those of its pieces (white space and the word after
     it) in a row. New pieces are encoded many at a time as one text and taken
-    apart by the tokens' byte lengths. The cache starts anew once it holds
-    ``max_cached`` pieces.
+    apart by the tokens' byte lengths. The cache is a few arrays, sorted by piece
+    hash; it starts anew once they hold ``max_cached`` bytes.
     """
 
-    def __init__(self, path: str, max_cached: int = 500_000):
+    def __init__(self, path: str, max_cached: int = 32 << 20):
+        # One Spark task is one thread; more of them would only take memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.sizes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
         self.sizes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self.max_cached = max_cached
-        self.cache: dict[int, bytes] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self.keys, self.begin, self.ids = np.zeros(0, np.uint64), np.zeros(1, np.int64), np.zeros(0, "<u4")
+        self.place = np.zeros(0, np.int64)
+
+    def _learn(self, keys: np.ndarray, coded: list[bytes]) -> None:
+        """Keep the ids of new pieces, whose hashes are sorted."""
+        sizes = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
+        into = np.searchsorted(self.keys, keys)
+        self.keys = np.insert(self.keys, into, keys)
+        self.place = np.insert(self.place, into, np.arange(len(keys)) + len(self.begin) - 1)
+        self.begin = np.concatenate([self.begin, self.begin[-1] + np.cumsum(sizes)])
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(coded), dtype="<u4")])
 
     def _encode_new(self, pieces: list[bytes]) -> list[bytes]:
         """Ids of each piece, as little-endian 32-bit integers."""
@@ -79,20 +96,17 @@ class PieceEncoder:
         inverse = powers(pow(_BASE, -1, 1 << 64), len(data))
         keys = mix((prefix[ends] - prefix[starts]) * inverse[starts])
         distinct, example, which = np.unique(keys, return_index=True, return_inverse=True)
-        if len(self.cache) > self.max_cached:
-            self.cache.clear()
-        coded = list(map(self.cache.get, distinct.tolist()))
-        new = [k for k, ids in enumerate(coded) if ids is None]
-        body = data.tobytes()
-        pieces = [body[a:b] for a, b in zip(starts[example[new]].tolist(), ends[example[new]].tolist(), strict=True)]
-        for k, key, piece, ids in zip(new, distinct[new].tolist(), pieces, self._encode_new(pieces), strict=True):
-            coded[k] = ids
-            if len(piece) <= 64:
-                self.cache[key] = ids
-        table = np.frombuffer(b"".join(coded), dtype="<u4")
-        sizes = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
-        begin = (np.cumsum(sizes) - sizes)[which]
-        sizes = sizes[which]
+        if self.keys.nbytes + self.place.nbytes + self.begin.nbytes + self.ids.nbytes > self.max_cached:
+            self._forget()
+        new = np.ones(len(distinct), dtype=bool)
+        if len(self.keys):
+            new = self.keys[np.minimum(np.searchsorted(self.keys, distinct), len(self.keys) - 1)] != distinct
+        if new.any():
+            body = data.tobytes()
+            pieces = [body[a:b] for a, b in zip(starts[example[new]].tolist(), ends[example[new]].tolist(), strict=True)]
+            self._learn(distinct[new], self._encode_new(pieces))
+        place = self.place[np.searchsorted(self.keys, distinct)][which]
+        begin, sizes = self.begin[place], self.begin[place + 1] - self.begin[place]
         total = np.concatenate([[0], np.cumsum(sizes)])
         at = np.repeat(begin - total[:-1], sizes) + np.arange(total[-1])
-        return table[at], total[np.concatenate([[0], np.cumsum(per_row)])]
+        return self.ids[at], total[np.concatenate([[0], np.cumsum(per_row)])]
