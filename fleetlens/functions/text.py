@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Units of a human-readable size, each 1024 times the one before.
@@ -21,16 +21,19 @@ def is_blank(c) -> Column:
     return _col(c).rlike(r"^[\s\p{Z}\x{FEFF}]*$")
 
 
-def parse_json_line(line: Column) -> Column:
-    """The one JSON value of a line as a VARIANT; NULL for anything else.
+def parse_json_line(rows: DataFrame, line: str, name: str, where: Column | None = None) -> DataFrame:
+    """``rows`` with the one JSON value of each line as a VARIANT; NULL for anything else.
 
     Spark's parser stops after the first value. Read as a list that a marker
     closes, a line with more text, a second value or a trailing comma does
-    not have the marker in second place.
+    not have the marker in second place. The list has a projection of its own,
+    so each line is parsed once. Lines for which ``where`` is false are not parsed.
     """
-    items = F.try_parse_json(F.concat(F.lit("["), line, F.lit(f',"{_LINE_END}"]')))
-    whole = (F.try_variant_get(items, "$[1]", "string") == _LINE_END) & F.try_variant_get(items, "$[2]", "variant").isNull()
-    return F.when(whole, F.try_variant_get(items, "$[0]", "variant"))
+    text = F.concat(F.lit("["), F.col(line), F.lit(f',"{_LINE_END}"]'))
+    items = rows.withColumn("_items", F.try_parse_json(text if where is None else F.when(where, text)))
+    whole = ((F.try_variant_get("_items", "$[1]", "string") == _LINE_END)
+             & F.try_variant_get("_items", "$[2]", "variant").isNull())
+    return items.withColumn(name, F.when(whole, F.try_variant_get("_items", "$[0]", "variant"))).drop("_items")
 
 
 def human_size(c) -> Column:

@@ -10,7 +10,8 @@ their outcome filters pushed into the scan:
 * structurally invalid lines go to the rejects table with a reason,
 * frames holding a value their column refuses go to quarantine, alone.
 
-Nothing is de-duplicated: a line written twice gives two rows.
+Nothing is de-duplicated: a line written twice gives two rows. An ingest that
+is given a name can be retried after a failure: what it wrote before is skipped.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.schema import INGESTED_READINGS_SCHEMA, QUARANTINE_SCHEMA, REJECTS_SCHEMA
 from fleetlens.sources import uplinks as U
-from fleetlens.sources.store import PARQUET_CODEC, read_store, write_day_partitions
+from fleetlens.sources.store import read_store, write_day_partitions
+from fleetlens.sources.writes import append_once
 
 
 @dataclass
@@ -38,28 +40,30 @@ class RefusedValues(ValueError):
 
 def ingest_uplink_log(spark: SparkSession, lines: DataFrame, store_path: str,
                       rejects_path: str, quarantine_path: str,
-                      stop_on_error: bool = False) -> IngestResult:
+                      stop_on_error: bool = False, require_time: bool = False,
+                      name: str | None = None) -> IngestResult:
     """Parse, validate and load log lines; returns the paths and a one-row report.
 
     ``lines`` has columns (line_id, source_file, line), as
     ``read_uplink_log`` gives them. With ``stop_on_error`` a frame holding a
     refused value stops the ingest before anything is written; lines that
-    fail validation never stop it and go to the rejects table.
+    fail validation never stop it and go to the rejects table. With
+    ``require_time`` so do frames that carry no time, which are otherwise stored
+    as 1970. ``name`` identifies this ingest: run again under the same name, it
+    adds only what the earlier run did not get to write.
     """
     from fleetlens.session import new_run_dir
     from fleetlens.sources import fsutil
     staging = new_run_dir(spark, "ingest-classified")
-    classified = U.classified(lines, staging)
+    classified = U.classified(lines, staging, require_time)
     if stop_on_error:
         first = U.quarantine(classified).select("line_id", "column").limit(1).collect()
         if first:
             raise RefusedValues(f"line {first[0]['line_id']} holds a value column "
                                 f"{first[0]['column']!r} refuses")
-    write_day_partitions(U.accepted(classified), store_path, mode="append")
-    (U.rejects(classified).write.mode("append").option("compression", PARQUET_CODEC)
-     .parquet(rejects_path))
-    (U.quarantine(classified).write.mode("append").option("compression", PARQUET_CODEC)
-     .parquet(quarantine_path))
+    write_day_partitions(U.accepted(classified), store_path, once=name)
+    append_once(U.rejects(classified), rejects_path, name)
+    append_once(U.quarantine(classified), quarantine_path, name)
     report = spark.createDataFrame([U.ingest_counts(classified).first()])
     fsutil.remove_own_folder(spark, staging)
     return IngestResult(store_path, rejects_path, quarantine_path, report)

@@ -13,8 +13,7 @@ date of ``hour``. A refresh touches only the days its hour window covers:
    swapped for its staged version, or removed when the refresh emptied it.
 
 A second refresh with the same ``as_of`` rewrites the same days with the
-same rows. Only one refresh should run against a table at a time; the job
-takes a lock file in the table folder for its duration.
+same rows. Every writer takes the table's lock, so only one runs at a time.
 """
 
 from __future__ import annotations
@@ -30,7 +29,8 @@ from fleetlens.functions.time import HOUR_US, parse_interval_us, to_datetime
 from fleetlens.plans import sqlparts as q
 from fleetlens.schema import PARTITION_COLUMN, ROLLUP_COLUMNS, ROLLUP_SCHEMA
 from fleetlens.sources import fsutil
-from fleetlens.sources.store import PARQUET_CODEC, create_table
+from fleetlens.sources.store import create_table
+from fleetlens.sources.writes import move_in, stage_days, table_lock
 
 DEFAULT_AS_OF = dt.datetime(2025, 9, 1, tzinfo=dt.timezone.utc)
 KEYS = ["hour", "device_name", "dev_place"]
@@ -69,13 +69,17 @@ FROM readings GROUP BY 1, 2, 3"""
 # The stored table
 # --------------------------------------------------------------------------
 
-def write_rollup_table(rollup: DataFrame, path: str, mode: str = "append") -> None:
-    """Store rollup rows in one folder per UTC date of ``hour``."""
-    create_table(rollup.sparkSession, path)
-    (rollup.select(*ROLLUP_COLUMNS).withColumn(PARTITION_COLUMN, utc_date("hour"))
-     .hint("rebalance", PARTITION_COLUMN)
-     .write.mode(mode).option("compression", PARQUET_CODEC)
-     .partitionBy(PARTITION_COLUMN).parquet(path))
+def by_day(rollup: DataFrame) -> DataFrame:
+    """Rollup rows with their partition date, dealt out by day for writing."""
+    return rollup.withColumn(PARTITION_COLUMN, utc_date("hour")).hint("rebalance", PARTITION_COLUMN)
+
+
+def write_rollup_table(rollup: DataFrame, path: str) -> None:
+    """Add rollup rows to a table with one folder per UTC date of ``hour``, all or none."""
+    spark = rollup.sparkSession
+    create_table(spark, path)
+    with table_lock(spark, path):
+        move_in(spark, path, stage_days(by_day(rollup.select(*ROLLUP_COLUMNS)), path))
 
 
 def read_rollup_table(spark: SparkSession, path: str) -> DataFrame:
@@ -110,8 +114,7 @@ def _days(lo: dt.datetime, hi: dt.datetime) -> list[dt.date]:
 
 
 def refresh_hourly_rollup(spark: SparkSession, readings: DataFrame, table: str, as_of=None,
-                          start_offset="3 hours", end_offset="1 hour",
-                          staging_root: str | None = None) -> list[dt.date]:
+                          start_offset="3 hours", end_offset="1 hour") -> list[dt.date]:
     """Recompute the stored rollup for the complete hours of the refresh window.
 
     Hours outside the window keep their stored rows; window hours get
@@ -119,12 +122,11 @@ def refresh_hourly_rollup(spark: SparkSession, readings: DataFrame, table: str,
     readings disappear. ``start_offset=None`` backfills every hour up to the
     window's end. Returns the days that were rewritten.
     """
-    from fleetlens.session import new_run_dir
     lo, hi = refresh_window(as_of, start_offset, end_offset)
     if lo is not None and lo >= hi:
         return []
     create_table(spark, table)
-    with fsutil.table_lock(spark, table):
+    with table_lock(spark, table):
         in_window = F.col("time") < F.lit(hi)
         hour_in_window = F.col("hour") < F.lit(hi)
         if lo is not None:
@@ -143,18 +145,14 @@ def refresh_hourly_rollup(spark: SparkSession, readings: DataFrame, table: str,
         else:
             touched = stored.where(F.col(PARTITION_COLUMN).isin(_days(lo, hi)))
         kept = touched.where(~hour_in_window).select(*ROLLUP_COLUMNS)
-        staging = (staging_root or new_run_dir(spark, "rollup-staging")).rstrip("/")
-        (kept.unionByName(fresh).withColumn(PARTITION_COLUMN, utc_date("hour"))
-         .hint("rebalance", PARTITION_COLUMN)
-         .write.mode("overwrite").option("compression", PARQUET_CODEC)
-         .partitionBy(PARTITION_COLUMN).parquet(staging))
+        staging = stage_days(by_day(kept.unionByName(fresh)), table)
         staged = set(fsutil.partition_dates(spark, staging))
         if lo is None:
             existing = [d for d in fsutil.partition_dates(spark, table) if d <= last_day]
             days = sorted(set(existing) | staged)
         else:
             days = _days(lo, hi)
-        fsutil.swap_partitions(spark, table, staging, days, staged)
+        move_in(spark, table, staging, days)
         return days
 
 

@@ -10,9 +10,9 @@ writer lock for their duration.
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 import math
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +20,11 @@ from pyspark.sql import types as T
 
 from fleetlens.functions import human_size, round_half_up, safe_ratio
 from fleetlens.functions.time import parse_interval_us, to_datetime
-from fleetlens.plans.rollup import STORED_ROLLUP_SCHEMA
-from fleetlens.schema import PARTITION_COLUMN, STORED_READINGS_SCHEMA
+from fleetlens.plans.rollup import STORED_ROLLUP_SCHEMA, by_day, write_rollup_table
+from fleetlens.schema import PARTITION_COLUMN, ROLLUP_COLUMNS, STORED_READINGS_SCHEMA
 from fleetlens.sources import fsutil
-from fleetlens.sources.store import PARQUET_CODEC, create_table, is_fleetlens_table
+from fleetlens.sources.store import create_table, is_fleetlens_table, write_day_partitions
+from fleetlens.sources.writes import move_in, stage_days, table_lock
 
 DEFAULT_AS_OF = dt.datetime(2025, 9, 1, tzinfo=dt.timezone.utc)
 COMPACTION_LOG = "_compaction_log"
@@ -75,8 +76,7 @@ def _latest_log(spark: SparkSession, table: str) -> dict[dt.date, int]:
     return {r[PARTITION_COLUMN]: r["bytes_after"] for r in latest.collect()}
 
 
-def compact_partitions(spark: SparkSession, table: str, as_of=None, older_than="7 days",
-                       staging_root: str | None = None) -> list[dt.date]:
+def compact_partitions(spark: SparkSession, table: str, as_of=None, older_than="7 days") -> list[dt.date]:
     """Rewrite whole days before ``as_of - older_than`` into fewer zstd files
     sorted by device, then time descending. Rows and columns are unchanged.
 
@@ -85,30 +85,27 @@ def compact_partitions(spark: SparkSession, table: str, as_of=None, older_than="
     are range-partitioned on (day, device, time), so a busy device's day is
     split over several files and tasks. Returns the days rewritten.
     """
-    from fleetlens.session import new_run_dir
     cutoff = _as_of(as_of) - dt.timedelta(microseconds=parse_interval_us(older_than))
-    with fsutil.table_lock(spark, table):
+    with table_lock(spark, table):
         done = _latest_log(spark, table)
         sizes = {d: fsutil.bytes_under(spark, fsutil.day_folder(table, d))
                  for d in fsutil.partition_dates(spark, table) if d < cutoff.date()}
         days = sorted(d for d, b in sizes.items() if done.get(d) != b)
         if not days:
             return []
-        staging = (staging_root or new_run_dir(spark, "compact-staging")).rstrip("/")
-        rows = spark.read.option("mergeSchema", "true").parquet(table)
+        rows = spark.read.option("mergeSchema", "true").option("basePath", table).parquet(
+            *[fsutil.day_folder(table, d) for d in days])
         order = [F.col(PARTITION_COLUMN).asc(), F.col("device_name").asc_nulls_first(),
                  F.col("time").desc()]
         small = [d for d in days if sizes[d] <= COMPACT_FILE_BYTES]
         large = [d for d in days if sizes[d] > COMPACT_FILE_BYTES]
+        staging = None
         n_files = math.ceil(sum(sizes[d] for d in large) / COMPACT_FILE_BYTES)
         for some, deal in ((small, lambda part: part.repartition(len(small), PARTITION_COLUMN)),
                            (large, lambda part: part.repartitionByRange(n_files, *order))):
             if some:
-                (deal(rows.where(F.col(PARTITION_COLUMN).isin(some))).sortWithinPartitions(*order)
-                 .write.mode("append").option("compression", PARQUET_CODEC)
-                 .partitionBy(PARTITION_COLUMN).parquet(staging))
-        staged = set(fsutil.partition_dates(spark, staging))
-        fsutil.swap_partitions(spark, table, staging, days, staged)
+                staging = stage_days(deal(rows.where(F.col(PARTITION_COLUMN).isin(some))).sortWithinPartitions(*order), table, staging)
+        move_in(spark, table, staging, days)
         now = dt.datetime.now(dt.timezone.utc)
         log_rows = [(chunk_name(d), d, sizes[d], fsutil.bytes_under(spark, fsutil.day_folder(table, d)),
                      now) for d in days]
@@ -130,7 +127,7 @@ def apply_retention(spark: SparkSession, table: str, as_of=None, keep="365 days"
     if not is_fleetlens_table(spark, table):
         raise PermissionError(f"{table} was not created by this library")
     cut = (_as_of(as_of) - dt.timedelta(microseconds=parse_interval_us(keep))).date()
-    with fsutil.table_lock(spark, table):
+    with table_lock(spark, table):
         gone = [d for d in fsutil.partition_dates(spark, table) if d < cut]
         for d in gone:
             fsutil.remove_day(spark, table, d)
@@ -227,7 +224,7 @@ def snapshot_folder(dest: str, as_of) -> str:
 
 def snapshot_tables(spark: SparkSession, readings: DataFrame, rollup: DataFrame, dest: str,
                     as_of=None) -> DataFrame:
-    """A compressed copy of readings (by day) and the rollup, then its manifest.
+    """A compressed copy of readings and the rollup, both by day, then its manifest.
 
     The manifest is written last, so a folder without one is an incomplete
     snapshot. Counts are read from the written copies' Parquet footers.
@@ -235,16 +232,11 @@ def snapshot_tables(spark: SparkSession, readings: DataFrame, rollup: DataFrame,
     folder = snapshot_folder(dest, as_of)
     if fsutil.exists(spark, f"{folder}/manifest"):
         raise FileExistsError(f"snapshot {folder} already exists")
-    r = readings if PARTITION_COLUMN in readings.columns else \
-        readings.withColumn(PARTITION_COLUMN, F.to_date("time"))
-    (r.hint("rebalance", PARTITION_COLUMN).write.mode("overwrite")
-     .option("compression", PARQUET_CODEC).partitionBy(PARTITION_COLUMN)
-     .parquet(f"{folder}/readings"))
-    rollup.write.mode("overwrite").option("compression", PARQUET_CODEC).parquet(f"{folder}/hourly_rollup")
+    write_day_partitions(readings, f"{folder}/readings", mode="overwrite")
+    write_rollup_table(rollup, f"{folder}/hourly_rollup")
     rec = spark.read.parquet(f"{folder}/readings").count()
     rol = spark.read.parquet(f"{folder}/hourly_rollup").count()
-    size = fsutil.bytes_under(spark, f"{folder}/readings") + \
-        fsutil.bytes_under(spark, f"{folder}/hourly_rollup")
+    size = _table_bytes(spark, f"{folder}/readings") + _table_bytes(spark, f"{folder}/hourly_rollup")
     manifest = spark.createDataFrame(
         [(_as_of(as_of), rec, rol, 2, size, f"Apache Spark {spark.version}")], MANIFEST_SCHEMA)
     manifest.coalesce(1).write.mode("overwrite").parquet(f"{folder}/manifest")
@@ -253,10 +245,12 @@ def snapshot_tables(spark: SparkSession, readings: DataFrame, rollup: DataFrame,
 
 def restore_snapshot(spark: SparkSession, snapshot: str, dest: str,
                      overwrite: bool = False) -> DataFrame:
-    """Copy a snapshot into ``dest`` (readings and hourly_rollup folders),
+    """Copy a snapshot into ``dest`` (tables ``readings`` and ``hourly_rollup``),
     checked against its manifest in staging before anything is replaced.
 
-    Without ``overwrite`` an existing table at the destination is an error.
+    Without ``overwrite`` an existing table at the destination is an error, and
+    a folder that this library did not create is one in any case. A restore that
+    breaks off is completed, table by table, by the next job that writes there.
     Returns one row describing the restored readings.
     """
     from fleetlens.plans.reports import dataset_summary_line
@@ -266,33 +260,32 @@ def restore_snapshot(spark: SparkSession, snapshot: str, dest: str,
     if man is None:
         raise FileNotFoundError(f"{snap} has no manifest")
     live_r, live_h = f"{dest}/readings", f"{dest}/hourly_rollup"
-    if not overwrite and (fsutil.exists(spark, live_r) or fsutil.exists(spark, live_h)):
+    there = [t for t in (live_r, live_h) if fsutil.exists(spark, t)]
+    if there and not overwrite:
         raise FileExistsError(f"{dest} already holds tables; pass overwrite=True to replace them")
-    stage = f"{dest}/_staging-{uuid.uuid4().hex[:12]}"
-    src_r = spark.read.schema(STORED_READINGS_SCHEMA).parquet(f"{snap}/readings")
-    (src_r.hint("rebalance", PARTITION_COLUMN).write.mode("overwrite")
-     .option("compression", PARQUET_CODEC).partitionBy(PARTITION_COLUMN).parquet(f"{stage}/readings"))
-    (spark.read.parquet(f"{snap}/hourly_rollup").write.mode("overwrite")
-     .option("compression", PARQUET_CODEC).parquet(f"{stage}/hourly_rollup"))
-    got_r = spark.read.schema(STORED_READINGS_SCHEMA).parquet(f"{stage}/readings").count()
-    got_h = spark.read.parquet(f"{stage}/hourly_rollup").count()
-    fs, _ = fsutil.fs_path(spark, dest)
-    Path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    if got_r != man["record_count"] or got_h != man["rollup_count"]:
-        fs.delete(Path(stage), True)
-        raise ValueError(f"snapshot {snap} does not match its manifest: "
-                         f"{got_r}/{man['record_count']} readings, {got_h}/{man['rollup_count']} rollup rows")
-    create_table(spark, f"{stage}/readings")
-    aside = f"{dest}/_replaced-{uuid.uuid4().hex[:12]}"
-    for name in ("readings", "hourly_rollup"):
-        live = Path(f"{dest}/{name}")
-        if fs.exists(live):
-            fs.mkdirs(Path(aside))
-            if not fs.rename(live, Path(f"{aside}/{name}")):
-                raise OSError(f"could not move {live} aside")
-        if not fs.rename(Path(f"{stage}/{name}"), live):
-            raise OSError(f"could not move the staged {name} into place")
-    fs.delete(Path(stage), True)
+    for t in there:
+        fsutil.require_own_table(spark, t)
+    rows = {live_r: spark.read.schema(STORED_READINGS_SCHEMA).parquet(f"{snap}/readings").hint("rebalance", PARTITION_COLUMN),
+            live_h: by_day(spark.read.schema(STORED_ROLLUP_SCHEMA).parquet(f"{snap}/hourly_rollup").select(*ROLLUP_COLUMNS))}
+    want = {live_r: man["record_count"], live_h: man["rollup_count"]}
+    try:
+        with contextlib.ExitStack() as locks:
+            staged = {}
+            for t in rows:
+                create_table(spark, t)
+                locks.enter_context(table_lock(spark, t))
+                staged[t] = stage_days(rows[t], t)
+            got = {t: spark.read.schema(rows[t].schema).parquet(staged[t]).count() for t in rows}
+            if got != want:
+                for path in staged.values():
+                    fsutil.remove_own_folder(spark, path)
+                raise ValueError(f"snapshot {snap} does not match its manifest: rows {got}, expected {want}")
+            for t in rows:
+                move_in(spark, t, staged[t], fsutil.partition_dates(spark, t) or [], forget=True)
+    except ValueError:
+        for t in rows.keys() - there:
+            fsutil.remove_own_folder(spark, t)
+        raise
     restored = spark.read.schema(STORED_READINGS_SCHEMA).parquet(live_r)
     stats = restored.agg(F.count(F.lit(1)).alias("record_count"), F.min("time").alias("earliest"),
                          F.max("time").alias("latest"),

@@ -7,9 +7,7 @@ data row passes through the driver.
 
 from __future__ import annotations
 
-import contextlib
 import datetime as dt
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -54,7 +52,7 @@ def partition_dates(spark: SparkSession, table: str) -> list[dt.date]:
     return sorted(out)
 
 
-def _require_own_table(spark: SparkSession, table: str) -> None:
+def require_own_table(spark: SparkSession, table: str) -> None:
     from fleetlens.sources.store import is_fleetlens_table
     if not is_fleetlens_table(spark, table):
         raise PermissionError(f"{table} was not created by this library; refusing to remove files")
@@ -62,48 +60,11 @@ def _require_own_table(spark: SparkSession, table: str) -> None:
 
 def remove_day(spark: SparkSession, table: str, day: dt.date) -> bool:
     """Remove one day folder of a table created by this library."""
-    _require_own_table(spark, table)
+    require_own_table(spark, table)
     fs, p = fs_path(spark, day_folder(table, day))
     return bool(fs.exists(p) and fs.delete(p, True))
 
 
-def swap_partitions(spark: SparkSession, table: str, staging: str, days, staged) -> None:
-    """Make each day of ``days`` in ``table`` equal to its staged folder.
-
-    A staged day replaces the table's folder (renamed aside first, then
-    removed); a day with no staged folder is removed from the table.
-    """
-    _require_own_table(spark, table)
-    fs, _ = fs_path(spark, table)
-    Path = _jvm(spark).org.apache.hadoop.fs.Path
-    aside_root = f"{staging.rstrip('/')}/_replaced-{uuid.uuid4().hex[:8]}"
-    fs.mkdirs(Path(aside_root))
-    for day in days:
-        target = Path(day_folder(table, day))
-        if fs.exists(target):
-            if not fs.rename(target, Path(day_folder(aside_root, day))):
-                raise OSError(f"could not move {target} aside")
-        if day in staged:
-            if not fs.rename(Path(day_folder(staging, day)), target):
-                raise OSError(f"could not move staged {day} into {table}")
-    fs.delete(Path(aside_root), True)
-
-
-@contextlib.contextmanager
-def table_lock(spark: SparkSession, table: str):
-    """One writer per table: an exclusive lock file for the job's duration."""
-    fs, p = fs_path(spark, table)
-    Path = _jvm(spark).org.apache.hadoop.fs.Path
-    fs.mkdirs(p)
-    lock = Path(p, "_writer.lock")
-    if not fs.createNewFile(lock):
-        raise RuntimeError(f"{table} is being written by another job ({lock})")
-    try:
-        yield
-    finally:
-        fs.delete(lock, False)
-
-
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a scratch folder a job created earlier in the same run."""
     fs, p = fs_path(spark, path)

@@ -20,14 +20,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens.functions import utc_date
+from fleetlens.functions.text import parse_json_line
 from fleetlens.functions.time import to_datetime
 from fleetlens.schema import PARTITION_COLUMN, STORED_READINGS_SCHEMA
-from fleetlens.sources.fsutil import table_lock
+from fleetlens.sources.fsutil import partition_dates
+from fleetlens.sources.writes import move_in, stage_days, table_lock, was_done
 
 # Marker file a store carries; maintenance jobs only remove day folders
 # inside folders that hold it, that is, tables this library created.
 TABLE_MARKER = "_fleetlens_table"
-PARQUET_CODEC = "zstd"
 SERIES_KEYS = ("device_name", "dev_eui", "dev_place", "gateway_id")
 
 
@@ -59,21 +60,25 @@ def with_event_date(df: DataFrame) -> DataFrame:
     return df.withColumn(PARTITION_COLUMN, utc_date("time"))
 
 
-def write_day_partitions(df: DataFrame, path: str, mode: str = "append") -> None:
+def write_day_partitions(df: DataFrame, path: str, mode: str = "append", once: str | None = None) -> None:
     """Write rows into one folder per UTC day of ``time``.
 
-    ``append`` adds rows and never rewrites a day; ``overwrite`` with the
-    session's dynamic partition mode replaces only the days present in
-    ``df``. Nothing is de-duplicated. It fails while another job writes
-    to the table, so a compaction never loses rows that arrive meanwhile.
+    ``append`` adds rows and never rewrites a day; ``overwrite`` replaces the
+    days present in ``df`` and no others. Nothing is de-duplicated. The rows
+    appear together: a write that breaks off leaves the table as it was, or is
+    completed by the next job that writes to it. A write named ``once`` is
+    skipped if it took place before, so it can be retried. It fails while
+    another job writes to the table.
     """
+    if mode not in ("append", "overwrite"):
+        raise ValueError(f"mode must be append or overwrite, not {mode!r}")
     spark = df.sparkSession
     create_table(spark, path)
-    out = df if PARTITION_COLUMN in df.columns else with_event_date(df)
+    out = (df if PARTITION_COLUMN in df.columns else with_event_date(df)).hint("rebalance", PARTITION_COLUMN)
     with table_lock(spark, path):
-        (out.hint("rebalance", PARTITION_COLUMN)
-         .write.mode(mode).option("compression", PARQUET_CODEC)
-         .partitionBy(PARTITION_COLUMN).parquet(path))
+        if not was_done(spark, path, once):
+            staging = stage_days(out, path)
+            move_in(spark, path, staging, partition_dates(spark, staging) if mode == "overwrite" else None, once)
 
 
 def read_store(spark: SparkSession, path: str,
@@ -131,15 +136,15 @@ def series_history(spark: SparkSession, path: str, key: str, value: str,
     return df.drop(PARTITION_COLUMN).orderBy(F.desc("time"))
 
 
-def payload_condition(path: str, value=None) -> Column:
-    """True when ``raw_object`` has top-level key ``path`` (JSON null counts),
+def payload_condition(payload: Column, path: str, value=None) -> Column:
+    """True when a payload (a VARIANT) has top-level key ``path`` (JSON null counts),
     and, when ``value`` is given, the value there equals it as JSON.
 
     Numbers compare by value (140 equals 140.0), text and booleans exactly.
-    An unparseable ``raw_object`` never matches.
+    NULL, for text that could not be parsed, never matches.
     """
     key = path.replace("\\", "\\\\").replace("'", "\\'")
-    leaf = F.try_variant_get(F.try_parse_json(F.col("raw_object")), f"$['{key}']", "variant")
+    leaf = F.try_variant_get(payload, f"$['{key}']", "variant")
     cond = leaf.isNotNull()
     if value is None:
         return cond
@@ -157,7 +162,8 @@ def payload_condition(path: str, value=None) -> Column:
 
 def payload_filter(r: DataFrame, path: str, value=None) -> DataFrame:
     """Rows whose decoded payload has a key, or that key with a value."""
-    return r.where(payload_condition(path, value))
+    parsed = parse_json_line(r, "raw_object", "_payload")
+    return parsed.where(payload_condition(F.col("_payload"), path, value)).drop("_payload")
 
 
 # DuckDB statements of what the store jobs return, over a view ``readings``.

@@ -71,6 +71,9 @@ FRAME_PATHS: list[tuple[str, str, str]] = [
     ("raw_data", "$.data", "string"),
 ]
 
+STORED, REJECTED, QUARANTINED, BLANK = "stored", "rejected", "quarantined", "blank"
+NO_TIME = "no time"
+
 # Sections that may be absent but, when present, must be JSON objects.
 OBJECT_SECTIONS = ["_devLocation", "txInfo", "object"]
 
@@ -265,9 +268,29 @@ def _typed(leaf: Column, type_: str) -> tuple[Column, Column]:
     return F.round(dec, 0).try_cast(type_), could_be_boolean(dec)
 
 
-def classify_uplinks(lines: DataFrame) -> DataFrame:
+def _receivers() -> Column:
+    """All receivers of a frame that name their gateway, in order: its id, and
+    signal strength and position where they are numbers."""
+    def number(x, path):
+        leaf = F.try_variant_get(x, path, "variant")
+        return F.when(F.schema_of_variant(leaf).rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)"), _number(leaf))
+
+    def receiver(x):
+        name = F.try_variant_get(x, "$.gatewayID", "variant")
+        return F.struct(F.when(F.schema_of_variant(name) == "STRING", _text(name)).alias("gateway_id"),
+                        number(x, "$.rssi").alias("rssi"), number(x, "$.location.latitude").alias("latitude"),
+                        number(x, "$.location.longitude").alias("longitude"))
+    found = F.transform(F.try_variant_get(_leaf_col("rxInfo"), "$", "array<variant>"), receiver)
+    return F.filter(found, lambda r: r["gateway_id"].isNotNull())
+
+
+def classify_uplinks(lines: DataFrame, require_time: bool = False, receivers: bool = False) -> DataFrame:
     """Every line with its outcome and, when accepted, its row.
 
+    With ``require_time`` a frame that carries no time is rejected instead of
+    loaded as 1970, if nothing else is wrong with it. With ``receivers`` the
+    column ``receivers`` lists all gateways that heard the frame.
+
     Split it with ``accepted``, ``rejects`` and ``quarantine`` (or
     ``keep_rows``) rather than a plain filter on an outcome column, which the
     optimizer would push below the projections and inline. To write more
@@ -283,8 +306,8 @@ def classify_uplinks(lines: DataFrame) -> DataFrame:
     values, checks and outcomes.
     """
     keep = ["line_id", "source_file", "line", "_blank"]
-    parsed = (lines.select("line_id", "source_file", "line", is_blank("line").alias("_blank"))
-              .withColumn("_v", F.when(~F.col("_blank"), parse_json_line(F.col("line")))))
+    parsed = parse_json_line(lines.select("line_id", "source_file", "line", is_blank("line").alias("_blank")),
+                             "line", "_v", ~F.col("_blank"))
     sections = parsed.select(
         *keep, "_v",
         *[_leaf(F.col("_v"), path).alias(f"_l_{name}") for name, path in SECTIONS.items()],
@@ -315,8 +338,10 @@ def classify_uplinks(lines: DataFrame) -> DataFrame:
         refused = present & (value.isNull() | bad)
         typed_cols += [F.when(present & ~refused, value).otherwise(F.lit(None).cast(type_))
                        .alias(f"_t_{name}"), refused.alias(f"_r_{name}")]
+    untimed = ~F.col("_date_usable") & _leaf_col("_timestamp").isNull()
+    heard = [_receivers().alias("receivers")] if receivers else []
     typed = kinds.select(*keep, "_j_object", _reject_reason(F.col("line")).alias("_reason"),
-                         *typed_cols)
+                         untimed.alias("_untimed"), *heard, *typed_cols)
     values: dict[str, Column] = {"time": F.col("_t_time")}
     refusals: list[tuple[Column, str]] = [(F.col("_r_time"), "time")]
     for name, _, _ in FRAME_PATHS:
@@ -331,26 +356,41 @@ def classify_uplinks(lines: DataFrame) -> DataFrame:
     # passed the structural checks.
     blank = F.col("_blank")
     reason = F.when(~blank, F.col("_reason"))
+    extra = ["receivers"] if receivers else []
     out = typed.select(
-        *[values[c].alias(c) for c in READING_COLUMNS], *keep,
+        *[values[c].alias(c) for c in READING_COLUMNS], *keep, *extra, "_untimed",
         reason.alias("reject_reason"),
         F.when(~blank & reason.isNull(), refused_col).alias("refused_column"))
-    return out.withColumn(PARTITION_COLUMN, utc_date("time"))
+    if require_time:
+        fine = ~blank & F.col("reject_reason").isNull() & F.col("refused_column").isNull()
+        out = out.withColumn("reject_reason", F.when(fine & F.col("_untimed"), F.lit(NO_TIME)).otherwise(F.col("reject_reason")))
+    return out.drop("_untimed").withColumn(PARTITION_COLUMN, utc_date("time"))
+
+
+def outcome() -> Column:
+    """What became of a classified line: blank, rejected, quarantined or stored."""
+    return (F.when(F.col("_blank"), F.lit(BLANK))
+            .when(F.col("reject_reason").isNotNull(), F.lit(REJECTED))
+            .when(F.col("refused_column").isNotNull(), F.lit(QUARANTINED))
+            .otherwise(F.lit(STORED)))
 
 
-def classified(lines: DataFrame, folder: str | None = None) -> DataFrame:
-    """``classify_uplinks`` written once as a Parquet table and read back.
+def classified(lines: DataFrame, folder: str | None = None, require_time: bool = False,
+               receivers: bool = False) -> DataFrame:
+    """``classify_uplinks`` written once as a Parquet table, by ``outcome``, and read back.
 
     The table goes to ``folder``, or to a fresh folder under the session's
     shared checkpoint folder. Reading it back parses nothing again, cuts the
-    lineage (a lost executor rereads the table), and lets outcome filters
-    reach the Parquet reader.
+    lineage (a lost executor rereads the table), and each outcome is read from
+    its own folder. The text of stored lines is not kept.
     """
     from fleetlens.session import new_run_dir
     spark = lines.sparkSession
     path = folder or new_run_dir(spark, "classified")
-    classify_uplinks(lines).write.mode("overwrite").option("compression", "zstd").parquet(path)
-    return spark.read.parquet(path)
+    every = classify_uplinks(lines, require_time, receivers).withColumn("outcome", outcome())
+    staged = every.withColumn("line", F.when(F.col("outcome") != STORED, F.col("line")))
+    staged.write.option("compression", "zstd").partitionBy("outcome").parquet(path)
+    return spark.read.schema(staged.schema).parquet(path)
 
 
 def keep_rows(df: DataFrame, cond: Column, columns: list) -> DataFrame:
@@ -367,25 +407,28 @@ def keep_rows(df: DataFrame, cond: Column, columns: list) -> DataFrame:
     return df.select(F.inline(F.filter(F.array(F.when(cond, row)), lambda x: x.isNotNull())))
 
 
-def _is_accepted() -> Column:
-    return ~F.col("_blank") & F.col("reject_reason").isNull() & F.col("refused_column").isNull()
+def with_outcome(df: DataFrame, wanted: str, columns: list) -> DataFrame:
+    """Classified lines of one outcome, projected to ``columns``."""
+    if "outcome" in df.columns:
+        return df.where(F.col("outcome") == wanted).select(*columns)
+    return keep_rows(df, outcome() == wanted, columns)
 
 
 def accepted(classified: DataFrame) -> DataFrame:
     """Rows to store: ``line_id``, the 34 reading columns and ``event_date``."""
-    return keep_rows(classified, _is_accepted(), ["line_id", *READING_COLUMNS, PARTITION_COLUMN])
+    return with_outcome(classified, STORED, ["line_id", *READING_COLUMNS, PARTITION_COLUMN])
 
 
 def rejects(classified: DataFrame) -> DataFrame:
     """Lines refused before loading, with the first failing check."""
-    return keep_rows(classified, F.col("reject_reason").isNotNull(),
-                     ["line_id", "source_file", "line", F.col("reject_reason").alias("reason")])
+    return with_outcome(classified, REJECTED,
+                        ["line_id", "source_file", "line", F.col("reject_reason").alias("reason")])
 
 
 def quarantine(classified: DataFrame) -> DataFrame:
     """Frames that passed validation but hold a value their column refuses."""
-    return keep_rows(classified, F.col("refused_column").isNotNull(),
-                     ["line_id", "line", F.col("refused_column").alias("column")])
+    return with_outcome(classified, QUARANTINED,
+                        ["line_id", "line", F.col("refused_column").alias("column")])
 
 
 def flatten_uplink_frames(lines: DataFrame) -> DataFrame:
@@ -400,11 +443,11 @@ def ingest_counts(classified: DataFrame) -> DataFrame:
     per task, then one final row.
     """
     from fleetlens.functions import round_half_up, safe_ratio
+    kind = F.col("outcome") if "outcome" in classified.columns else outcome()
     one = classified.agg(
         F.count(F.lit(1)).alias("total_lines"),
-        F.count_if(_is_accepted()).alias("imported"),
-        F.count_if(F.col("reject_reason").isNotNull() | F.col("refused_column").isNotNull())
-        .alias("errors"))
+        F.count_if(kind == STORED).alias("imported"),
+        F.count_if(kind.isin(REJECTED, QUARANTINED)).alias("errors"))
     rate = round_half_up(safe_ratio(F.col("imported") * F.lit(100.0), F.col("total_lines")), 2)
     return one.select(F.col("total_lines").cast("long"), F.col("imported").cast("long"),
                       F.col("errors").cast("long"), rate.alias("success_rate"))

@@ -37,13 +37,7 @@ from fleetlens.plans.rollup import rollup_measures
 from fleetlens.schema import (INGESTED_READINGS_SCHEMA, LOG_LINES_SCHEMA, PARTITION_COLUMN,
                               READING_COLUMNS, ROLLUP_COLUMNS)
 from fleetlens.sources import uplinks as U
-from fleetlens.sources.store import PARQUET_CODEC
-
-OUTCOME_STORED = "stored"
-OUTCOME_REJECTED = "rejected"
-OUTCOME_QUARANTINED = "quarantined"
-OUTCOME_BLANK = "blank"
-
+from fleetlens.sources.writes import PARQUET_CODEC
 
 @dataclass
 class StreamRun:
@@ -63,13 +57,6 @@ def read_log_stream(spark: SparkSession, source: str,
     return reader.schema(LOG_LINES_SCHEMA).parquet(source).select("line_id", "source_file", "line")
 
 
-def _outcome() -> Column:
-    return (F.when(F.col("_blank"), F.lit(OUTCOME_BLANK))
-            .when(F.col("reject_reason").isNotNull(), F.lit(OUTCOME_REJECTED))
-            .when(F.col("refused_column").isNotNull(), F.lit(OUTCOME_QUARANTINED))
-            .otherwise(F.lit(OUTCOME_STORED)))
-
-
 def accepted_frames(lines: DataFrame) -> DataFrame:
     """Accepted frames of a (batch or streaming) line DataFrame."""
     return U.accepted(U.classify_uplinks(lines))
@@ -106,13 +93,13 @@ def stream_ingest(spark: SparkSession, lines: DataFrame, sink: str, checkpoint:
     Each batch reports ``lines``, ``imported`` and ``errors`` counters.
     Blank lines are counted but not written.
     """
-    classified = U.classify_uplinks(lines).withColumn("outcome", _outcome())
+    classified = U.classify_uplinks(lines).withColumn("outcome", U.outcome())
     observed = classified.observe(
         "ingest", F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.col("outcome") == OUTCOME_STORED).alias("imported"),
-        F.count_if(F.col("outcome").isin(OUTCOME_REJECTED, OUTCOME_QUARANTINED)).alias("errors"))
-    stored_line = F.when(F.col("outcome") != OUTCOME_STORED, F.col("line"))
-    out = U.keep_rows(observed, F.col("outcome") != OUTCOME_BLANK,
+        F.count_if(F.col("outcome") == U.STORED).alias("imported"),
+        F.count_if(F.col("outcome").isin(U.REJECTED, U.QUARANTINED)).alias("errors"))
+    stored_line = F.when(F.col("outcome") != U.STORED, F.col("line"))
+    out = U.keep_rows(observed, F.col("outcome") != U.BLANK,
                       ["line_id", *READING_COLUMNS, "source_file", stored_line.alias("line"),
                        "reject_reason", "refused_column", "outcome", PARTITION_COLUMN])
     query = (out.writeStream.format("parquet").option("compression", PARQUET_CODEC)
@@ -129,18 +116,18 @@ def _landing(spark: SparkSession, sink: str) -> DataFrame:
 def read_landing(spark: SparkSession, sink: str) -> DataFrame:
     """Stored rows of a landing table: line_id, the 34 columns and event_date."""
     cols = [f.name for f in INGESTED_READINGS_SCHEMA.fields]
-    df = _landing(spark, sink).where(F.col("outcome") == OUTCOME_STORED)
+    df = _landing(spark, sink).where(F.col("outcome") == U.STORED)
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
                        for f in INGESTED_READINGS_SCHEMA.fields]).select(*cols)
 
 
 def read_landing_rejects(spark: SparkSession, sink: str) -> DataFrame:
-    return (_landing(spark, sink).where(F.col("outcome") == OUTCOME_REJECTED)
+    return (_landing(spark, sink).where(F.col("outcome") == U.REJECTED)
             .select("line_id", "source_file", "line", F.col("reject_reason").alias("reason")))
 
 
 def read_landing_quarantine(spark: SparkSession, sink: str) -> DataFrame:
-    return (_landing(spark, sink).where(F.col("outcome") == OUTCOME_QUARANTINED)
+    return (_landing(spark, sink).where(F.col("outcome") == U.QUARANTINED)
             .select("line_id", "line", F.col("refused_column").alias("column")))
 
 

@@ -30,7 +30,7 @@ def test_refresh_is_idempotent_and_local(spark, sf001, scratch):
     table = f"{scratch}/rollup"
     ru.write_rollup_table(read_rollup(spark, sf001), table)
     r = read_readings(spark, sf001)
-    days = ru.refresh_hourly_rollup(spark, r, table, staging_root=f"{scratch}/s1")
+    days = ru.refresh_hourly_rollup(spark, r, table)
     once = ru.read_rollup_table(spark, table)
     # Days outside the window are the stored rows, untouched.
     stored = read_rollup(spark, sf001)
@@ -39,7 +39,7 @@ def test_refresh_is_idempotent_and_local(spark, sf001, scratch):
     assert stored.where(~day.isin(inside)).exceptAll(
         once.where(~once.hour.cast("date").cast("string").isin(inside))).count() == 0
     first = sorted((tuple(x) for x in once.collect()), key=repr)
-    ru.refresh_hourly_rollup(spark, r, table, staging_root=f"{scratch}/s2")
+    ru.refresh_hourly_rollup(spark, r, table)
     again = sorted((tuple(x) for x in ru.read_rollup_table(spark, table).collect()), key=repr)
     assert first == again
 

@@ -145,7 +145,7 @@ def test_snapshot_round_trip(spark, sf001, scratch):
     assert out["record_count"] == r.count()
     restored = st.read_store(spark, f"{scratch}/live/readings").select(*READING_COLUMNS)
     assert _multiset_equal(restored, r.select(*READING_COLUMNS))
-    assert _multiset_equal(spark.read.parquet(f"{scratch}/live/hourly_rollup"), h)
+    assert _multiset_equal(ru.read_rollup_table(spark, f"{scratch}/live/hourly_rollup"), h)
     assert out["summary"].startswith(f"Records: {r.count()}, Date range: ")
     with pytest.raises(FileExistsError):
         tb.restore_snapshot(spark, folder, f"{scratch}/live")
@@ -220,7 +220,7 @@ def test_restore_refuses_a_damaged_snapshot(spark, sf001, scratch):
 def test_compaction_keeps_columns_and_never_adds_files(spark, tmp_path):
     import glob
 
-    from fleetlens.sources.fsutil import table_lock
+    from fleetlens.sources.writes import table_lock
     path = str(tmp_path / "wide")
     rows = spark.sql("""SELECT timestamp'2025-03-01 00:00:00' + make_interval(0, 0, 0, CAST(id % 5 AS INT)) AS time,
                         concat('d', id % 3) AS device_name, id AS line_id FROM range(0, 60)""")
