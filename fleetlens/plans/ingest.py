@@ -16,14 +16,16 @@ is given a name can be retried after a failure: what it wrote before is skipped.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetlens.schema import INGESTED_READINGS_SCHEMA, QUARANTINE_SCHEMA, REJECTS_SCHEMA
+from fleetlens.schema import INGESTED_READINGS_SCHEMA, PARTITION_COLUMN, QUARANTINE_SCHEMA, REJECTS_SCHEMA
 from fleetlens.sources import uplinks as U
-from fleetlens.sources.store import read_store, write_day_partitions
-from fleetlens.sources.writes import append_once
+from fleetlens.sources.store import create_table, read_store, write_day_partitions
+from fleetlens.sources.writes import append_once, move_in, stage_days, table_lock
 
 
 @dataclass
@@ -69,6 +71,22 @@ def ingest_uplink_log(spark: SparkSession, lines: DataFrame, store_path: str,
     return IngestResult(store_path, rejects_path, quarantine_path, report)
 
 
+def promote_landed_frames(spark: SparkSession, landed: DataFrame, store_path: str) -> list[dt.date]:
+    """Add frames that a stream landed to the readings store, each once.
+
+    ``landed`` has the columns of the store, ``line_id`` included. Frames whose
+    line is in the store already are skipped; they are looked up only in the days
+    that the landed frames belong to. The frames are added together, so a run that
+    breaks off is completed by the next one. Returns the days that gained frames.
+    """
+    create_table(spark, store_path)
+    with table_lock(spark, store_path):
+        days = [r[0] for r in landed.select(PARTITION_COLUMN).distinct().collect()]
+        stored = read_ingested(spark, store_path).where(F.col(PARTITION_COLUMN).isin(days)).select("line_id", PARTITION_COLUMN)
+        new = landed.join(stored, ["line_id", PARTITION_COLUMN], "left_anti").select(*INGESTED_READINGS_SCHEMA.names)
+        return move_in(spark, store_path, stage_days(new.hint("rebalance", PARTITION_COLUMN), store_path))
+
+
 def read_ingested(spark: SparkSession, store_path: str) -> DataFrame:
     return read_store(spark, store_path, INGESTED_READINGS_SCHEMA)
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions import asc_last
 from fleetlens.plans import exports as ex
 from fleetlens.plans import gateways as gw
+from fleetlens.plans import histories as hi
 from fleetlens.plans import ingest as ing
 from fleetlens.plans import lateness as lt
 from fleetlens.plans import radio as rd
@@ -125,6 +126,20 @@ def ingest_uplink_log(spark, data_dir):
     return ing.read_ingested(spark, res.store_path)
 
 
+def untimed_uplinks(spark, data_dir):
+    """Load the log with a time required; return the frames refused for carrying none."""
+    run = new_run_dir(spark, "ingest")
+    ing.ingest_uplink_log(spark, _uplink_lines(spark, data_dir), f"{run}/readings", f"{run}/rejects",
+                          f"{run}/quarantine", require_time=True)
+    refused = ing.read_rejects(spark, f"{run}/rejects")
+    return refused.where(F.col("reason") == up.NO_TIME).select("line_id", "source_file", "line")
+
+
+def gateway_coverage(spark, data_dir):
+    lines = up.classify_uplinks(_uplink_lines(spark, data_dir), receivers=True)
+    return gw.gateway_coverage(up.with_outcome(lines, up.STORED, ["device_name", "receivers"]))
+
+
 # --------------------------------------------------------------------------
 # Hourly rollup
 # --------------------------------------------------------------------------
@@ -175,7 +190,23 @@ def _radio_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return rl.radio_records(spread(read_log(spark, data_dir, "radio_log")))
 
 
-def ingest_radio_log(spark, data_dir): return _radio_records(spark, data_dir)
+def ingest_radio_log(spark, data_dir):
+    """Load the radio log into fresh tables of receptions and refused lines; return the receptions."""
+    return spark.read.parquet(_ingested_radio_log(spark, data_dir) + "/records")
+
+
+def radio_rejects(spark, data_dir):
+    """The radio log lines that an ingest refuses, with the reason."""
+    return spark.read.parquet(_ingested_radio_log(spark, data_dir) + "/rejects")
+
+
+def _ingested_radio_log(spark: SparkSession, data_dir: str) -> str:
+    ensure_utc(spark)
+    run = new_run_dir(spark, "radio")
+    rl.ingest_radio_log(spread(read_log(spark, data_dir, "radio_log")), f"{run}/records", f"{run}/rejects")
+    return run
+
+
 def radio_signal_by_setting(spark, data_dir): return rd.radio_signal_by_setting(_radio_records(spark, data_dir))
 def radio_reception_summary(spark, data_dir): return rd.radio_reception_summary(_radio_records(spark, data_dir))
 def radio_delivery_ratio(spark, data_dir): return rd.radio_delivery_ratio(_radio_records(spark, data_dir))
@@ -192,6 +223,15 @@ def _store_copy(spark: SparkSession, data_dir: str) -> str:
     return path
 
 
+def _range_copy(spark: SparkSession, data_dir: str, start, end, wanted=F.lit(True)) -> str:
+    """The readings of a time range that are ``wanted``, as a store of this run."""
+    path = f"{new_run_dir(spark, 'store')}/readings"
+    rows = st.with_event_date(_readings(spark, data_dir)).where(wanted)
+    inside = st.time_range_filter(start, end)
+    st.write_day_partitions(rows if inside is None else rows.where(inside), path)
+    return path
+
+
 def write_day_partitions(spark, data_dir):
     """Create the store, append the readings, create it again (a no-op); read back."""
     path = f"{new_run_dir(spark, 'store')}/readings"
@@ -201,12 +241,15 @@ def write_day_partitions(spark, data_dir):
     return st.read_store(spark, path)
 
 
-def scan_time_range(spark, data_dir, start=None, end=None):
-    return st.scan_time_range(spark, _store_copy(spark, data_dir), start, end)
+def scan_time_range(spark, data_dir, start=None, end=None, store=None):
+    """Readings of a time range, from an existing ``store`` or a copy of that range."""
+    return st.scan_time_range(spark, store or _range_copy(spark, data_dir, start, end), start, end)
 
 
-def series_history(spark, data_dir, key="device_name", value="clim-hq-lobby", start=None, end=None):
-    return st.series_history(spark, _store_copy(spark, data_dir), key, value, start, end)
+def series_history(spark, data_dir, key="device_name", value="clim-hq-lobby", start=None, end=None, store=None):
+    """History of one device, EUI, place or gateway, from an existing ``store`` or a copy of its rows."""
+    wanted = F.col(key) == F.lit(value)
+    return st.series_history(spark, store or _range_copy(spark, data_dir, start, end, wanted), key, value, start, end)
 
 
 def payload_filter(spark, data_dir, path="light", value=None):
@@ -220,6 +263,13 @@ def compact_partitions(spark, data_dir):
     return st.read_store(spark, path)
 
 
+def deduplicate_readings(spark, data_dir):
+    """Remove repeated rows from a store copy; read the table back."""
+    path = _store_copy(spark, data_dir)
+    tb.deduplicate_readings(spark, path)
+    return st.read_store(spark, path)
+
+
 def apply_retention(spark, data_dir):
     path = _store_copy(spark, data_dir)
     tb.apply_retention(spark, path)
@@ -275,6 +325,15 @@ def late_uplinks(spark, data_dir):
     return lt.late_frames(frames)
 
 
+# --------------------------------------------------------------------------
+# Device histories
+# --------------------------------------------------------------------------
+
+def device_frame_loss(spark, data_dir): return hi.device_frame_loss(_readings(spark, data_dir))
+def meter_consumption(spark, data_dir): return hi.meter_consumption(_readings(spark, data_dir))
+def leak_incidents(spark, data_dir): return hi.leak_incidents(_readings(spark, data_dir))
+def device_assignments(spark, data_dir): return hi.device_assignments(_readings(spark, data_dir))
+def regular_hourly_series(spark, data_dir): return hi.regular_hourly_series(_readings(spark, data_dir))
 def device_silence(spark, data_dir): return rp.device_silence(_readings(spark, data_dir))
 def gateway_daily_traffic(spark, data_dir): return rp.gateway_daily_traffic(_readings(spark, data_dir))
 def battery_drain_rate(spark, data_dir): return rp.battery_drain_rate(_readings(spark, data_dir))

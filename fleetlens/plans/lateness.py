@@ -55,6 +55,13 @@ def on_time_frames(frames: DataFrame, lateness="2 hours", seen_us: int | None =
     return w.where(F.coalesce(late_by_us() < 0, F.lit(True))).select(frames.columns)
 
 
+def late_windows(frames: DataFrame, lateness="2 hours") -> DataFrame:
+    """Windows that lost frames to lateness: hour, device, place and ``late_frames``."""
+    w = watermark_before(frames.select("line_id", "device_name", "dev_place", "time"), lateness)
+    return (w.where(late_by_us() >= 0).groupBy(bucket_hour("time").alias("hour"), "device_name", "dev_place")
+            .agg(F.count(F.lit(1)).alias("late_frames")))
+
+
 def late_frames(frames: DataFrame, lateness="2 hours", block_ids: int = BLOCK_IDS) -> DataFrame:
     """Accepted frames whose hour window ended at or before the watermark."""
     w = watermark_before(frames.select("line_id", "device_name", "time"), lateness, block_ids)

@@ -19,6 +19,7 @@ same rows. Every writer takes the table's lock, so only one runs at a time.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from pyspark.sql import types as T
 from fleetlens.functions import asc_last, bucket_hour, round_half_up, utc_date
 from fleetlens.functions.time import HOUR_US, parse_interval_us, to_datetime
 from fleetlens.plans import sqlparts as q
+from fleetlens.plans.lateness import late_windows
 from fleetlens.schema import PARTITION_COLUMN, ROLLUP_COLUMNS, ROLLUP_SCHEMA
 from fleetlens.sources import fsutil
 from fleetlens.sources.store import create_table
@@ -184,6 +186,61 @@ REFRESH_HOURLY_ROLLUP_SQL = refresh_sql()
 BACKFILL_HOURLY_ROLLUP_SQL = refresh_sql(start_offset=None)
 
 
+# --------------------------------------------------------------------------
+# Repair of a streamed rollup
+# --------------------------------------------------------------------------
+
+REPAIRED_SCHEMA = T.StructType(ROLLUP_SCHEMA.fields + [T.StructField("late_frames", T.LongType()),
+                                                       T.StructField(PARTITION_COLUMN, T.DateType())])
+
+
+def _without(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """Rows whose window is not among ``others``; NULL names and places match."""
+    other = others.select(*[F.col(k).alias(f"_{k}") for k in KEYS])
+    return rows.join(other, _same_window(), "left_anti")
+
+
+def _same_window() -> Column:
+    return ((F.col("hour") == F.col("_hour")) & F.col("device_name").eqNullSafe(F.col("_device_name"))
+            & F.col("dev_place").eqNullSafe(F.col("_dev_place")))
+
+
+def repair_stream_rollup(spark: SparkSession, streamed: DataFrame, frames: DataFrame, table: str,
+                         lateness="2 hours") -> list[dt.date]:
+    """Bring a table of streamed windows up to date with the frames the stream dropped.
+
+    Windows that the stream closed since the last repair are added. Windows that
+    lost frames (more than at the last repair) are computed anew from all
+    accepted frames, whether or not the stream had a row for them. Only days
+    with such windows are rewritten, and their other windows stay as they are.
+    Returns those days; a second repair finds none.
+    """
+    create_table(spark, table)
+    with table_lock(spark, table):
+        stored = spark.read.schema(REPAIRED_SCHEMA).parquet(table).drop(PARTITION_COLUMN)
+        lost = late_windows(frames, lateness)
+        known = stored.where("late_frames > 0").select(*[F.col(k).alias(f"_{k}") for k in KEYS], F.col("late_frames").alias("_late"))
+        due = lost.join(known, _same_window() & (F.col("late_frames") == F.col("_late")), "left_anti")
+        windows = due.select(*[F.col(k).alias(f"_{k}") for k in KEYS], "late_frames")
+        again = (hourly_rollup(frames.withColumn("hour", bucket_hour("time")).join(windows, _same_window(), "left_semi"))
+                 .join(windows, _same_window()).select(*ROLLUP_COLUMNS, "late_frames"))
+        new = _without(_without(streamed.select(*ROLLUP_COLUMNS), lost), stored).withColumn("late_frames", F.lit(0).cast("long"))
+        changed = f"{table.rstrip('/')}/_changed-{uuid.uuid4().hex}"
+        again.unionByName(new).withColumn(PARTITION_COLUMN, utc_date("hour")).write.parquet(changed)
+        changes = spark.read.schema(REPAIRED_SCHEMA).parquet(changed)
+        days = sorted(r[0] for r in changes.select(PARTITION_COLUMN).distinct().collect())
+        if days:
+            old = spark.read.schema(REPAIRED_SCHEMA).parquet(table).where(F.col(PARTITION_COLUMN).isin(days))
+            staging = stage_days(_without(old, changes).unionByName(changes).hint("rebalance", PARTITION_COLUMN), table)
+            move_in(spark, table, staging, days)
+        fsutil.remove_own_folder(spark, changed)
+        return days
+
+
+def read_repaired_rollup(spark: SparkSession, table: str) -> DataFrame:
+    return spark.read.schema(REPAIRED_SCHEMA).parquet(table).drop(PARTITION_COLUMN)
+
+
 # --------------------------------------------------------------------------
 # Reading the stored rollup
 # --------------------------------------------------------------------------

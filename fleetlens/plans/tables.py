@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from fleetlens.functions import human_size, round_half_up, safe_ratio
 from fleetlens.functions.time import parse_interval_us, to_datetime
 from fleetlens.plans.rollup import STORED_ROLLUP_SCHEMA, by_day, write_rollup_table
-from fleetlens.schema import PARTITION_COLUMN, ROLLUP_COLUMNS, STORED_READINGS_SCHEMA
+from fleetlens.schema import PARTITION_COLUMN, READING_COLUMNS, ROLLUP_COLUMNS, STORED_READINGS_SCHEMA
 from fleetlens.sources import fsutil
 from fleetlens.sources.store import create_table, is_fleetlens_table, write_day_partitions
 from fleetlens.sources.writes import move_in, stage_days, table_lock
@@ -114,6 +114,39 @@ def compact_partitions(spark: SparkSession, table: str, as_of=None, older_than="
         return days
 
 
+# --------------------------------------------------------------------------
+# Repeated rows
+# --------------------------------------------------------------------------
+
+_REMOVED_SCHEMA = T.StructType([T.StructField(PARTITION_COLUMN, T.DateType()), T.StructField("rows_removed", T.LongType())])
+
+
+def deduplicate_readings(spark: SparkSession, table: str, schema: T.StructType = STORED_READINGS_SCHEMA) -> DataFrame:
+    """Keep one of all stored readings that agree in every reading column.
+
+    Days that may hold copies are found by row hashes, so only narrow rows are
+    shuffled for the whole table. Those days are read again, reduced to distinct
+    rows, and swapped in if they became smaller; all others stay untouched. Other
+    columns of the table, such as the line a row came from, are kept from one of
+    the copies. Returns the rows removed per changed day.
+    """
+    with table_lock(spark, table):
+        rows = spark.read.schema(schema).parquet(table)
+        twice = (rows.groupBy(PARTITION_COLUMN, F.xxhash64(*READING_COLUMNS), F.hash(*READING_COLUMNS)).count().where("count > 1"))
+        days = sorted(r[0] for r in twice.select(PARTITION_COLUMN).distinct().collect())
+        removed = {}
+        if days:
+            some = rows.where(F.col(PARTITION_COLUMN).isin(days))
+            staging = stage_days(some.dropDuplicates(READING_COLUMNS).hint("rebalance", PARTITION_COLUMN), table)
+            before, after = ({r[0]: r[1] for r in df.groupBy(PARTITION_COLUMN).count().collect()}
+                             for df in (some, spark.read.schema(schema).parquet(staging)))
+            removed = {day: before[day] - after[day] for day in days if before[day] > after[day]}
+            for day in set(days) - removed.keys():
+                fsutil.remove_own_folder(spark, fsutil.day_folder(staging, day))
+            move_in(spark, table, staging, sorted(removed))
+        return spark.createDataFrame(sorted(removed.items()), _REMOVED_SCHEMA)
+
+
 # --------------------------------------------------------------------------
 # Retention
 # --------------------------------------------------------------------------

@@ -62,20 +62,20 @@ def accepted_frames(lines: DataFrame) -> DataFrame:
     return U.accepted(U.classify_uplinks(lines))
 
 
-def _run(query, timeout_s: float | None) -> list[dict]:
-    """Wait for a query; the counters of each of its batches.
+def _run(query, timeout_s: float | None) -> tuple[list[dict], bool]:
+    """Wait for a query; the counters of each of its batches, and whether it was stopped.
 
     Spark remembers only the latest progress reports, so they are gathered
     while the query runs.
     """
     end = time.monotonic() + timeout_s if timeout_s else math.inf
     reports = {}
-    running = True
+    running, stopped = True, False
     while running:
         running = not query.awaitTermination(1)
         if running and time.monotonic() > end:
             query.stop()
-            running = False
+            running, stopped = False, True
         for p in query.recentProgress:
             metrics = p.observedMetrics.get("ingest") if p.observedMetrics else None
             if p.batchId not in reports or p.numInputRows:
@@ -83,7 +83,7 @@ def _run(query, timeout_s: float | None) -> list[dict]:
                                       **(metrics.asDict() if metrics is not None else {})}
     if query.exception() is not None:
         raise query.exception()
-    return [reports[k] for k in sorted(reports)]
+    return [reports[k] for k in sorted(reports)], stopped
 
 
 def stream_ingest(spark: SparkSession, lines: DataFrame, sink: str, checkpoint: str,
@@ -106,7 +106,7 @@ def stream_ingest(spark: SparkSession, lines: DataFrame, sink: str, checkpoint:
              .option("checkpointLocation", checkpoint)
              .partitionBy("outcome", PARTITION_COLUMN)
              .trigger(availableNow=True).start(sink))
-    return StreamRun(sink, checkpoint, _run(query, timeout_s))
+    return StreamRun(sink, checkpoint, _run(query, timeout_s)[0])
 
 
 def _landing(spark: SparkSession, sink: str) -> DataFrame:
@@ -131,6 +131,9 @@ def read_landing_quarantine(spark: SparkSession, sink: str) -> DataFrame:
             .select("line_id", "line", F.col("refused_column").alias("column")))
 
 
+ROLLUP_INPUTS = ["time", "device_name", "dev_place", "temperature", "humidity", "vdd"]
+
+
 def stream_hourly_rollup(spark: SparkSession, lines: DataFrame, sink: str, checkpoint: str,
                          lateness: str = "2 hours", timeout_s: float | None = None) -> StreamRun:
     """Append each closed (hour, device, place) window of the accepted frames.
@@ -144,12 +147,14 @@ def stream_hourly_rollup(spark: SparkSession, lines: DataFrame, sink: str, check
     line by the lines before it and keeps the frames that are on time; a
     second one groups those. Spark's watermark is never ahead of the one by
     lines, so it drops none of them. Both keep their state below ``checkpoint``.
+    A first stream that is stopped by ``timeout_s`` may leave a batch that it will
+    write again, so the second one then waits for the next run.
     """
     state = checkpoint.rstrip("/")
     kept, newest = f"{state}/on_time", f"{state}/newest"
 
     def keep_on_time(batch: DataFrame, batch_id: int) -> None:
-        frames = accepted_frames(batch).persist()
+        frames = accepted_frames(batch).select("line_id", *ROLLUP_INPUTS).persist()
         seen = spark.read.parquet(f"{newest}/{batch_id - 1}").first()["seen_us"] if batch_id else None
         lt.on_time_frames(frames, lateness, seen).write.mode("overwrite").parquet(f"{kept}/{batch_id}")
         (frames.agg(F.greatest(F.max(F.unix_micros("time")), F.lit(seen).cast("long")).alias("seen_us"))
@@ -158,8 +163,10 @@ def stream_hourly_rollup(spark: SparkSession, lines: DataFrame, sink: str, check
 
     marking = (lines.writeStream.foreachBatch(keep_on_time).option("checkpointLocation", f"{state}/lines")
                .trigger(availableNow=True).start())
-    batches = _run(marking, timeout_s)
-    frames = spark.readStream.schema(accepted_frames(lines).schema).parquet(f"{kept}/*")
+    batches, stopped = _run(marking, timeout_s)
+    if stopped:
+        return StreamRun(sink, checkpoint, batches)
+    frames = spark.readStream.schema(accepted_frames(lines).select("line_id", *ROLLUP_INPUTS).schema).parquet(f"{kept}/*")
     agg = (frames.withWatermark("time", lateness)
            .groupBy(F.window("time", "1 hour").alias("w"), "device_name", "dev_place")
            .agg(*rollup_measures()))
@@ -198,7 +205,7 @@ def stream_latest_per_device(spark: SparkSession, lines: DataFrame, sink: str, c
 
     query = (result.writeStream.outputMode("complete").foreachBatch(write)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    return StreamRun(sink, checkpoint, _run(query, timeout_s))
+    return StreamRun(sink, checkpoint, _run(query, timeout_s)[0])
 
 
 ALERT_COLUMNS = ["line_id", "time", "device_name", "gateway_id", "rssi", "lora_snr"]
@@ -211,4 +218,4 @@ def stream_poor_signal_alerts(spark: SparkSession, lines: DataFrame, sink: str,
     alerts = accepted_frames(lines).where(poor_signal_condition(rssi, snr)).select(*ALERT_COLUMNS)
     query = (alerts.writeStream.format("parquet").option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start(sink))
-    return StreamRun(sink, checkpoint, _run(query, timeout_s))
+    return StreamRun(sink, checkpoint, _run(query, timeout_s)[0])
