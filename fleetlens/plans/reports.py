@@ -306,12 +306,6 @@ def temperature_extremes(r: DataFrame) -> DataFrame:
                      asc_last("dev_place")))
 
 
-TEMPERATURE_EXTREMES_SQL = """
-SELECT time, device_name, dev_place, temperature FROM readings
-WHERE temperature = (SELECT max(temperature) FROM readings)
-   OR temperature = (SELECT min(temperature) FROM readings)
-ORDER BY temperature DESC, time DESC, device_name NULLS LAST, dev_place NULLS LAST"""
-
 
 def humidity_by_place(r: DataFrame) -> DataFrame:
     """Mean, min and max humidity per place."""
@@ -451,17 +445,6 @@ def temperature_anomalies(r: DataFrame, k: float = 2, n: int = 50) -> DataFrame:
                      asc_last("temperature")).limit(n))
 
 
-TEMPERATURE_ANOMALIES_SQL = """
-WITH s AS (
-  SELECT device_name, avg(temperature) AS mean_temp, stddev_samp(temperature) AS sd
-  FROM readings WHERE device_name IS NOT NULL AND temperature IS NOT NULL GROUP BY 1)
-SELECT r.time, r.device_name, r.dev_place, r.temperature, s.mean_temp,
-       abs(r.temperature - s.mean_temp) / s.sd AS std_deviations
-FROM readings r JOIN s USING (device_name)
-WHERE r.temperature IS NOT NULL AND s.sd > 0 AND abs(r.temperature - s.mean_temp) > 2 * s.sd
-ORDER BY r.time DESC, r.device_name NULLS LAST, r.dev_place NULLS LAST, r.temperature NULLS LAST
-LIMIT 50"""
-
 
 def temp_humidity_corr(r: DataFrame) -> DataFrame:
     """Pearson correlation of temperature and humidity per place.
@@ -619,16 +602,6 @@ def null_profile(r: DataFrame, cols: Sequence[str] = ("temperature", "humidity",
                     pct.alias("null_percentage"))
 
 
-NULL_PROFILE_SQL = f"""
-SELECT 'temperature' AS field, count(*) FILTER (WHERE temperature IS NULL) AS null_count, count(*) AS total_count,
-       {q.rnd('100.0 * count(*) FILTER (WHERE temperature IS NULL) / count(*)', 2)} AS null_percentage FROM readings
-UNION ALL
-SELECT 'humidity', count(*) FILTER (WHERE humidity IS NULL), count(*),
-       {q.rnd('100.0 * count(*) FILTER (WHERE humidity IS NULL) / count(*)', 2)} FROM readings
-UNION ALL
-SELECT 'vdd', count(*) FILTER (WHERE vdd IS NULL), count(*),
-       {q.rnd('100.0 * count(*) FILTER (WHERE vdd IS NULL) / count(*)', 2)} FROM readings"""
-
 
 def daily_activity(r: DataFrame, n: int = 30) -> DataFrame:
     """Rows and distinct active devices per UTC date, newest first."""
