@@ -8,7 +8,7 @@ below the session's ``spark.checkpoint.dir`` and return what they read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions import asc_last
@@ -223,12 +223,13 @@ def _store_copy(spark: SparkSession, data_dir: str) -> str:
     return path
 
 
-def _range_copy(spark: SparkSession, data_dir: str, start, end, wanted=F.lit(True)) -> str:
+def _range_copy(spark: SparkSession, data_dir: str, start, end, wanted: Column | None = None) -> str:
     """The readings of a time range that are ``wanted``, as a store of this run."""
     path = f"{new_run_dir(spark, 'store')}/readings"
-    rows = st.with_event_date(_readings(spark, data_dir)).where(wanted)
-    inside = st.time_range_filter(start, end)
-    st.write_day_partitions(rows if inside is None else rows.where(inside), path)
+    rows = st.with_event_date(_readings(spark, data_dir))
+    for condition in (wanted, st.time_range_filter(start, end)):
+        rows = rows if condition is None else rows.where(condition)
+    st.write_day_partitions(rows, path)
     return path
 
 

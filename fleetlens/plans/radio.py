@@ -56,7 +56,7 @@ def radio_delivery_ratio(records: DataFrame, tests_per_frame: int = TESTS_PER_FR
     left out.
     """
     keys = ["source_file", "addr"]
-    u = (unique_records(records)
+    u = (records
          .where(F.col("fcount").isNotNull() & F.col("test").isNotNull() & F.col("timestamp").isNotNull())
          .select(*keys, "timestamp", "fcount", "test").distinct()
          .withColumn("_day", F.to_date("timestamp")))
