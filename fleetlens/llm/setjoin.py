@@ -10,7 +10,9 @@ keep the work small:
   whose differing bits never outnumber the differing shingles;
 * a list first proposes only pairs of a few central sets with those close to
   them. Once these are verified, a set takes over the answers of the group it
-  joined, and only pairs across groups are left to verify.
+  joined, and only pairs across groups are left to verify. Of those, each set
+  first proposes the one most like it, so groups that belong together merge
+  before their members are compared one by one.
 
 No list longer than ``BLOCK`` meets in one task: it is dealt out as pairs of
 blocks.
@@ -29,6 +31,7 @@ from fleetlens.llm.graph import connected_components, stage
 from fleetlens.llm.wordhash import find_words, mix, runs, slabs, text_slices
 
 BLOCK = 4096
+SLAB = 1 << 20
 LISTED_ROWS = 25_000
 BROADCAST_KEYS = 500_000
 SKETCH_BITS = (512, 4096)
@@ -77,7 +80,7 @@ def _describe(length: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_slices(batch.column("text"))
-            for a, b in slabs(offsets):
+            for a, b in slabs(offsets, SLAB):
                 sets = shingle_sets(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], length)
                 heads = [s[:prefix_size(len(s), percent)] for s in sets]
                 flat = np.concatenate([np.zeros(0, np.uint64), *heads]).view(np.int64)
@@ -180,11 +183,15 @@ def _propose(percent: int):
     return run
 
 
-def _across(percent: int):
-    """Possible pairs of every list whose members are in different groups."""
+def _across(percent: int, nearest: bool):
+    """Possible pairs of every list whose members are in different groups.
+
+    With ``nearest`` a member only proposes the one most like it; ``more`` then
+    tells whether its list has further pairs.
+    """
     def run(table: pa.Table) -> pa.Table:
         lists = _Lists(table, percent)
-        root, found = lists.roots, []
+        root, found, more = lists.roots, [], False
         for a, b in zip(lists.cuts[:-1].tolist(), lists.cuts[1:].tolist()):
             groups, at, size = np.unique(root[a:b], return_inverse=True, return_counts=True)
             if len(groups) == 1:
@@ -194,10 +201,14 @@ def _across(percent: int):
                 met[one - a] = True
                 near = lists.reach(one, a, b)
                 others = near.start + np.flatnonzero((root[near] != root[one]) & ~met[near.start - a:near.stop - a])
-                close = others[lists.distance(one, others) < 1 << 40]
+                apart = lists.distance(one, others)
+                close = others[apart < 1 << 40]
+                if nearest and len(close) > 1:
+                    close, more = others[[apart.argmin()]], True
                 if len(close):
                     found.append((np.full(len(close), one), close))
-        return _edges(lists.ids, found)
+        edges = _edges(lists.ids, found)
+        return edges.append_column("more", pa.array(np.full(len(edges), more)))
     return run
 
 
@@ -229,7 +240,7 @@ def _verify(pairs: DataFrame, rows: DataFrame, classes: DataFrame, length: int,
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_slices(batch.column("text"))
-            for a, b in slabs(offsets):
+            for a, b in slabs(offsets, SLAB):
                 found = shingle_sets(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], length)
                 own = batch.column("class").slice(a, b - a)
                 same = [len(s) > 0 and _identity(s) == c for s, c in zip(found, own.to_pylist(), strict=True)]  # keys may repeat
@@ -276,12 +287,19 @@ def join_groups(docs: DataFrame, text: str = "text", key: str = "doc_id", length
     shard = F.pmod("list", F.lit(shards))
     stars, _ = stage(lists.groupBy(shard.alias("shard")).applyInArrow(_propose(percent), "u long, v long").distinct(), "shingle-pairs")
     links, _ = stage(_verify(stars, rows, classes, length, percent), "shingle-links")
-    roots = connected_components(links)
-    grouped = (lists.join(roots, lists["class"] == roots["node"], "left").select(lists["*"], F.coalesce("root", "class").alias("root")))
-    left, _ = stage(grouped.groupBy(shard.alias("shard")).applyInArrow(_across(percent), "u long, v long").distinct(), "shingle-pairs")
-    more, _ = stage(_verify(left, rows, classes, length, percent), "shingle-links")
-    if not more.isEmpty():
-        roots = connected_components(links.union(more))
+    roots, nearest = connected_components(links), True
+    while True:
+        grouped = lists.join(roots, lists["class"] == roots["node"], "left").select(lists["*"], F.coalesce("root", "class").alias("root"))
+        left, _ = stage(grouped.groupBy(shard.alias("shard")).applyInArrow(_across(percent, nearest), "u long, v long, more boolean")
+                        .groupBy("u", "v").agg(F.max("more").alias("more")), "shingle-pairs")
+        new, _ = stage(_verify(left.select("u", "v"), rows, classes, length, percent), "shingle-links")
+        found = new.count()
+        if found:
+            links = links.union(new)
+            roots = connected_components(links)
+        if not nearest or left.where("more").isEmpty():
+            break
+        nearest = 2 * found > left.count()  # once most of the nearest pairs are no links, all others are compared
     named = (members.join(roots, members["class"] == roots["node"], "left")
              .select("class", "first", F.coalesce("root", "class").alias("root")))
     smallest = named.groupBy("root").agg(F.min("first").alias("component_id"))
@@ -293,16 +311,22 @@ def join_groups(docs: DataFrame, text: str = "text", key: str = "doc_id", length
 def keep_one(docs: DataFrame, text: str = "text", key: str = "doc_id", length: int = 5, percent: int = 80) -> DataFrame:
     """All columns of one row per group: the one with the smallest key.
 
-    Rows without words stay. Of rows that repeat both key and text one stays.
+    Rows without words stay, and a null key is the smallest. Rows are told apart
+    by key and text, so a text that shares its key with a near copy of another
+    one is judged by itself. Of rows that repeat both, one stays. An empty table
+    gives an empty result.
     """
-    groups, _ = stage(join_groups(docs, text, key, length, percent).select(F.col(key).alias("key"), "component_id"), "groups")
-    dropped = groups.where("key != component_id").select("key").distinct()
-    again = groups.groupBy("key").count().where("count > 1").select("key")
-    kept = docs.join(_sized(dropped), docs[key] == F.col("key"), "left_anti")
-    if again.isEmpty():
-        return kept
-    repeated = kept.join(_sized(again), kept[key].eqNullSafe(F.col("key")), "left_semi").dropDuplicates([key, text])
-    return kept.join(_sized(again), kept[key].eqNullSafe(F.col("key")), "left_anti").unionByName(repeated)
+    own = F.struct(F.col(key).alias("key"), F.xxhash64(F.col(text)).alias("text"))
+    whole = docs.select(F.struct("*").alias("doc"), own.alias("own"), F.col(text).alias("text"))
+    groups, _ = stage(join_groups(whole, "text", "own", length, percent).select(F.col("own").alias("row"), "component_id"), "groups")
+    dropped = groups.where("row != component_id").select("row").distinct()
+    again = groups.groupBy("row").count().where("count > 1").select("row")
+    same = F.col("own") == F.col("row")
+    kept = whole.join(_sized(dropped), same, "left_anti")
+    if not again.isEmpty():
+        repeated = kept.join(_sized(again), same, "left_semi").dropDuplicates(["own"])
+        kept = kept.join(_sized(again), same, "left_anti").unionByName(repeated)
+    return kept.select("doc.*")
 
 
 def _sized(keys: DataFrame) -> DataFrame:
