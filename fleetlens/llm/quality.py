@@ -104,8 +104,33 @@ def _observed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["votes", "features", "times"])
 
 
+def _patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often the heuristics voted in each combination, read as a binary number."""
+    times = np.zeros(1 << len(HEURISTICS), np.int64)
+    for batch in batches:
+        data, offsets = text_slices(batch.column("text"))
+        for a, b in slabs(offsets, 1 << 20):
+            votes = heuristic_votes(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
+            times += np.bincount(votes @ (1 << np.arange(len(HEURISTICS))), minlength=len(times))
+    yield pa.RecordBatch.from_pydict({"pattern": np.flatnonzero(times), "times": times[times > 0]})
+
+
+def label_model(docs: DataFrame, text: str = "text") -> weak.LabelModel:
+    """Reliability of the heuristics, estimated from the votes on all documents."""
+    counts = (docs.select(F.coalesce(F.col(text), F.lit("")).alias("text")).mapInArrow(_patterns, "pattern long, times long")
+              .groupBy("pattern").agg(F.sum("times").alias("times")).orderBy("pattern").collect())
+    pattern = np.array([r.pattern for r in counts], np.int64)
+    votes = pattern[:, None] >> np.arange(len(HEURISTICS)) & 1
+    return weak.fit_label_model(votes, np.where(pattern > 0, 0.9, 0.05), times=np.array([r.times for r in counts], np.int64))
+
+
 def train(docs: DataFrame, text: str = "text", key: str = "doc_id", sample: int = 20_000) -> ShapeScorer:
-    """Fit the label model and the scorer on about ``sample`` rows, chosen by a hash of the key."""
+    """Fit the label model on all rows, and the scorer on its labels for about ``sample`` rows.
+
+    The sample is chosen by a hash of the key. Null texts count as empty ones,
+    repeated rows as often as they occur. From an empty table comes a scorer that
+    gives every text one half.
+    """
     share = F.pmod(F.xxhash64(F.col(key).cast("string"), F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
     got = (docs.where(share < float(sample) / max(docs.count(), 1)).select(F.coalesce(F.col(text), F.lit("")).alias("text"))
            .mapInArrow(_observed, "votes binary, features binary, times binary").toArrow())
@@ -115,7 +140,7 @@ def train(docs: DataFrame, text: str = "text", key: str = "doc_id", sample: int
         return ShapeScorer(plain.keys, plain.weights, plain.bias, plain.sieve)
     votes = np.stack([np.frombuffer(x.as_py(), np.uint8) for x in got.column("votes")])
     times = np.concatenate([np.frombuffer(x.as_py(), np.uint8) for x in got.column("times")])
-    bad = weak.fit_label_model(votes, np.where(votes.sum(axis=1) > 0, 0.9, 0.05)).posterior(votes)
+    bad = label_model(docs, text).posterior(votes)
     row = np.repeat(np.arange(len(votes)), [len(x) for x in features])
     fitted = weak.fit_scorer(row, np.concatenate(features), times, 1 - bad, size=512)
     return ShapeScorer(fitted.keys, fitted.weights, fitted.bias, fitted.sieve)

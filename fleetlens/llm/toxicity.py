@@ -2,8 +2,8 @@
 
 Many lexicon voters (a word occurs) and pattern voters (words with a certain
 beginning occur, or occur twice) are mined from labelled texts. A generative
-label model estimates how reliable each voter and the given label are and how
-much voters repeat each other. Its posterior labels train a linear classifier
+label model, in which the given label is a voter of known accuracy, estimates how
+reliable the others are and how much they repeat each other. Its posterior labels train a linear classifier
 over hashed words, which scores every text.
 """
 
@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from fleetlens.llm import weaklabels as weak
 from fleetlens.llm.wordhash import slabs, text_slices
 
+# How often a text that is not toxic, and one that is, is labelled toxic.
+LABEL_RATES = (0.002, 0.98)
+
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The counted features of each text, as one row per text."""
@@ -39,8 +42,8 @@ def train(labelled: DataFrame, text: str = "text", label: str = "toxic", key: st
           sample: int = 8000, voters: int = 96) -> weak.LinearScorer:
     """Fit on about ``sample`` labelled rows, chosen by a hash of their key.
 
-    Rows whose label is null are left out. Without labelled rows every text
-    scores one half.
+    Rows whose label is null are left out. Without labelled rows no text is
+    taken for toxic.
     """
     rows = labelled.where(F.col(label).isNotNull()).select(
         F.col(key).alias("key"), F.col(label).cast("int").alias("label"), F.coalesce(F.col(text), F.lit("")).alias("text"))
@@ -50,7 +53,7 @@ def train(labelled: DataFrame, text: str = "text", label: str = "toxic", key: st
            .mapInArrow(_counted, "label int, features binary, times binary").toArrow())
     gold = got.column("label").to_numpy().astype(np.float64)
     if not len(gold):
-        return weak.empty_scorer(np.zeros(0, np.uint64))
+        return weak.empty_scorer(np.zeros(0, np.uint64), bias=-50.0)
     features = [np.frombuffer(x.as_py(), np.uint64) for x in got.column("features")]
     times = np.concatenate([np.frombuffer(x.as_py(), np.uint8) for x in got.column("times")])
     row = np.repeat(np.arange(len(gold)), [len(x) for x in features])
@@ -68,7 +71,5 @@ def fit(row: np.ndarray, feature: np.ndarray, times: np.ndarray, gold: np.ndarra
             fires[row[seen & (feature == key)]] = True
             votes.append(fires)
     table = np.stack(votes, axis=1)
-    belief = weak.fit_label_model(table, gold).posterior(table)
-    # The given label is the strongest voter: the others can soften it, not turn it over.
-    belief = np.where(gold > 0, np.maximum(belief, 0.9), np.minimum(belief, 0.1))
+    belief = weak.fit_label_model(table, gold, known=LABEL_RATES).posterior(table)
     return weak.fit_scorer(row, feature, times, belief)

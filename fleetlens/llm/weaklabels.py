@@ -40,22 +40,34 @@ class LabelModel:
         return 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
 
 
-def fit_label_model(votes: np.ndarray, start: np.ndarray, rounds: int = 100) -> LabelModel:
-    """Expectation-maximisation from a first guess of the class probabilities."""
+def fit_label_model(votes: np.ndarray, start: np.ndarray, rounds: int = 100, times: np.ndarray | None = None,
+                    known: tuple[float, float] | None = None) -> LabelModel:
+    """Expectation-maximisation from a first guess of the class probabilities.
+
+    ``times`` says how many documents voted as each row does; one if not given.
+    ``known`` are the rates at which the first voter fires in class 0 and 1, if
+    they need no estimate; its evidence then counts in full.
+    """
+    times = np.ones(len(votes)) if times is None else times.astype(np.float64)
     votes, belief = votes.astype(np.float64), np.clip(start.astype(np.float64), 0.02, 0.98)
     even = np.ones(votes.shape[1])
     for _ in range(rounds):
-        mass = np.array([(1 - belief).sum(), belief.sum()]) + 2
-        rates = np.clip(np.stack([(1 - belief) @ votes + 0.5, belief @ votes + 0.5]) / mass[:, None], 1e-3, 1 - 1e-3)
-        model = LabelModel(rates, float(np.clip(belief.mean(), 0.01, 0.99)), even)
+        ones, zeros = belief * times, (1 - belief) * times
+        mass = np.array([zeros.sum(), ones.sum()]) + 2
+        rates = np.clip(np.stack([zeros @ votes + 0.5, ones @ votes + 0.5]) / mass[:, None], 1e-3, 1 - 1e-3)
+        if known:
+            rates[:, 0] = known
+        model = LabelModel(rates, float(np.clip(ones.sum() / max(times.sum(), 1), 0.01, 0.99)), even)
         now = model.posterior(votes)
         moved, belief = np.abs(now - belief).max(initial=0), now
         if moved < 1e-4:
             break
     # What is left of the votes after the class is taken out shows which voters repeat each other.
-    rest = votes - np.outer(1 - belief, model.rates[0]) - np.outer(belief, model.rates[1])
+    rest = (votes - np.outer(1 - belief, model.rates[0]) - np.outer(belief, model.rates[1])) * np.sqrt(times)[:, None]
     rest /= np.sqrt((rest ** 2).sum(axis=0) + 1e-9)
     model.weights = 1 / (rest.T @ rest).clip(0, 1).sum(axis=1).clip(1)
+    if known:
+        model.weights[0] = 1
     return model
 
 
@@ -184,6 +196,6 @@ def text_score(docs: DataFrame, scorer: LinearScorer, text: str = "text") -> Col
     def probability(texts: pd.Series) -> pd.Series:
         data, offsets = text_slices(pa.Array.from_pandas(texts, type=pa.large_string()))
         return pd.Series(np.concatenate([np.zeros(0)] + [
-            shared.value.score(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]) for a, b in slabs(offsets)]))
+            shared.value.score(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]) for a, b in slabs(offsets, 1 << 20)]))
 
     return probability(F.coalesce(docs[text], F.lit(""))).alias("score")
