@@ -92,7 +92,7 @@ class ShapeScorer(weak.LinearScorer):
 def _observed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, offsets = text_slices(batch.column("text"))
-        for a, b in slabs(offsets):
+        for a, b in slabs(offsets, weak.SLAB):
             part, at = data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]
             votes = heuristic_votes(part, at).astype(np.uint8)
             rows, features, times = weak.count_features(*shape_features(part, at))
@@ -109,7 +109,7 @@ def _patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     times = np.zeros(1 << len(HEURISTICS), np.int64)
     for batch in batches:
         data, offsets = text_slices(batch.column("text"))
-        for a, b in slabs(offsets, 1 << 20):
+        for a, b in slabs(offsets, weak.SLAB):
             votes = heuristic_votes(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
             times += np.bincount(votes @ (1 << np.arange(len(HEURISTICS))), minlength=len(times))
     yield pa.RecordBatch.from_pydict({"pattern": np.flatnonzero(times), "times": times[times > 0]})

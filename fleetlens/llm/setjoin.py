@@ -31,7 +31,7 @@ from fleetlens.llm.graph import connected_components, stage
 from fleetlens.llm.wordhash import find_words, mix, runs, slabs, text_slices
 
 BLOCK = 4096
-SLAB = 1 << 20
+SLAB = 256 << 10
 LISTED_ROWS = 25_000
 BROADCAST_KEYS = 500_000
 SKETCH_BITS = (512, 4096)

@@ -27,7 +27,7 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The counted features of each text, as one row per text."""
     for batch in batches:
         data, offsets = text_slices(batch.column("text"))
-        for a, b in slabs(offsets):
+        for a, b in slabs(offsets, weak.SLAB):
             rows, features, times = weak.count_features(*weak.row_features(
                 data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]))
             at = np.searchsorted(rows, np.arange(b - a + 1))

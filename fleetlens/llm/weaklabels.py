@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from fleetlens.llm.wordhash import find_words, mix, slabs, text_slices
 
 PREFIXES = (4, 6, 8)
+# Bytes of text worked on at once; a few dozen times as much memory is needed.
+SLAB = 256 << 10
 
 
 @dataclass
@@ -196,6 +198,6 @@ def text_score(docs: DataFrame, scorer: LinearScorer, text: str = "text") -> Col
     def probability(texts: pd.Series) -> pd.Series:
         data, offsets = text_slices(pa.Array.from_pandas(texts, type=pa.large_string()))
         return pd.Series(np.concatenate([np.zeros(0)] + [
-            shared.value.score(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]) for a, b in slabs(offsets, 1 << 20)]))
+            shared.value.score(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]) for a, b in slabs(offsets, SLAB)]))
 
     return probability(F.coalesce(docs[text], F.lit(""))).alias("score")
