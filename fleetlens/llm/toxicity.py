@@ -54,10 +54,14 @@ def train(labelled: DataFrame, text: str = "text", label: str = "toxic", key: st
     gold = got.column("label").to_numpy().astype(np.float64)
     if not len(gold):
         return weak.empty_scorer(np.zeros(0, np.uint64), bias=-50.0)
-    features = [np.frombuffer(x.as_py(), np.uint64) for x in got.column("features")]
-    times = np.concatenate([np.frombuffer(x.as_py(), np.uint8) for x in got.column("times")])
-    row = np.repeat(np.arange(len(gold)), [len(x) for x in features])
-    return fit(row, np.concatenate(features), times, gold, voters)
+    row = np.repeat(np.arange(len(gold), dtype=np.int32), [len(x.as_buffer()) for x in got.column("times")])
+    feature, times = (np.frombuffer(b"".join(x.as_buffer() for x in got.column(name)), kind)
+                      for name, kind in (("features", np.uint64), ("times", np.uint8)))
+    del got
+    # Features in fewer than four rows teach nothing; most of them go before the fit.
+    bucket = (feature & np.uint64(0x3FFFFF)).astype(np.int32)
+    often = (np.bincount(bucket) >= 4)[bucket]
+    return fit(row[often], feature[often], times[often], gold, voters)
 
 
 def fit(row: np.ndarray, feature: np.ndarray, times: np.ndarray, gold: np.ndarray, voters: int) -> weak.LinearScorer:
