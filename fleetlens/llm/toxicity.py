@@ -54,14 +54,24 @@ def train(labelled: DataFrame, text: str = "text", label: str = "toxic", key: st
     gold = got.column("label").to_numpy().astype(np.float64)
     if not len(gold):
         return weak.empty_scorer(np.zeros(0, np.uint64), bias=-50.0)
-    row = np.repeat(np.arange(len(gold), dtype=np.int32), [len(x.as_buffer()) for x in got.column("times")])
-    feature, times = (np.frombuffer(b"".join(x.as_buffer() for x in got.column(name)), kind)
-                      for name, kind in (("features", np.uint64), ("times", np.uint8)))
-    del got
     # Features in fewer than four rows teach nothing; most of them go before the fit.
-    bucket = (feature & np.uint64(0x3FFFFF)).astype(np.int32)
-    often = (np.bincount(bucket) >= 4)[bucket]
-    return fit(row[often], feature[often], times[often], gold, voters)
+    seen = np.zeros(1 << 22, np.int32)
+    for _, feature, _ in _entries(got):
+        seen += np.bincount(feature & np.uint64(len(seen) - 1), minlength=len(seen)).astype(np.int32)
+    kept = [[x[seen[feature & np.uint64(len(seen) - 1)] >= 4] for x in (row, feature, times)] for row, feature, times in _entries(got)]
+    del got
+    return fit(*(np.concatenate(part) for part in zip(*kept)), gold, voters)
+
+
+def _entries(got: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Row, feature and count of all entries, some rows at a time."""
+    first = 0
+    for batch in got.to_batches(max_chunksize=1000):
+        texts = [x.as_buffer() for x in batch.column("times")]
+        rows = np.repeat(np.arange(first, first + len(batch), dtype=np.int32), [len(x) for x in texts])
+        features = b"".join(x.as_buffer() for x in batch.column("features"))
+        yield rows, np.frombuffer(features, np.uint64), np.frombuffer(b"".join(texts), np.uint8)
+        first += len(batch)
 
 
 def fit(row: np.ndarray, feature: np.ndarray, times: np.ndarray, gold: np.ndarray, voters: int) -> weak.LinearScorer:
