@@ -1,4 +1,5 @@
-"""Rows of a key in time order: the row before each one, and runs of equal values.
+"""Rows of a key in time order: the row before each one, runs of equal values, and
+the latest known value.
 
 Keys are cut into blocks (days), so a key that holds a large share of all rows
 never meets in one task. A block hands its last row on to the next one; only
@@ -61,3 +62,41 @@ def runs(states: DataFrame, keys: Sequence[str], value: str, time: str = "time")
             .withColumn("last_time", F.coalesce(F.col("previous._end_before"), F.col("_newest")))
             .withColumn("next_time", F.col(f"previous.{time}"))
             .select(*states.columns, "last_time", "next_time"))
+
+
+def numbered_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, block: Column) -> DataFrame:
+    """``rows`` with ``run``: the number of the longest run of equal values each is in.
+
+    ``order`` and ``block`` are as for ``previous_row``; keys and values hold no
+    NULLs. Runs go on across blocks; their numbers rise within the keys.
+    """
+    before = F.col("previous")
+    marked = (previous_row(rows, keys, order, block).withColumn("_block", block)
+              .withColumn("_starts", (before.isNull() | (before[value] != F.col(value))).cast("long")).drop("previous"))
+    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (marked.groupBy(*keys, "_block").agg(F.sum("_starts").alias("_begun"))
+              .select(*keys, "_block", F.coalesce(F.sum("_begun").over(earlier), F.lit(0)).alias("_before")))
+    so_far = Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (marked.withColumn("_here", F.sum("_starts").over(so_far)).join(blocks, [*keys, "_block"])
+            .select(*rows.columns, (F.col("_before") + F.col("_here")).alias("run")))
+
+
+def latest_known(rows: DataFrame, known: DataFrame, key: str, time: str, value: str) -> DataFrame:
+    """``rows`` with ``latest``: the value known for their key at their time, or NULL.
+
+    ``known`` has ``key``, ``time`` and ``value``; the latest at or before a row's
+    time counts, of several at that time the smallest. NULL keys know nothing and
+    learn nothing. Each day hands the value it ends with on to the days after it.
+    """
+    asked = rows.select(F.col(key).alias("_key"), F.col(time).alias("_time"), F.struct(*rows.columns).alias("_row"))
+    told = (known.where(F.col(key).isNotNull() & F.col(value).isNotNull())
+            .join(rows.select(F.col(key)).where(F.col(key).isNotNull()).distinct(), key, "left_semi")
+            .groupBy(F.col(key).alias("_key"), F.col(time).alias("_time")).agg(F.min(value).alias("_value")))
+    every = asked.where("_key is not null").unionByName(told, allowMissingColumns=True).withColumn("_day", utc_date("_time"))
+    ends = every.groupBy("_key", "_day").agg(F.max_by("_value", F.when(F.col("_value").isNotNull(), F.col("_time"))).alias("_end"))
+    earlier = Window.partitionBy("_key").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select("_key", "_day", F.last("_end", ignorenulls=True).over(earlier).alias("_carried"))
+    until_now = Window.partitionBy("_key", "_day").orderBy("_time").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    found = (every.withColumn("_today", F.last("_value", ignorenulls=True).over(until_now)).where(F.col("_row").isNotNull())
+             .join(carried, ["_key", "_day"]).select("_row.*", F.coalesce("_today", "_carried").alias("latest")))
+    return found.unionByName(asked.where("_key is null").select("_row.*"), allowMissingColumns=True)

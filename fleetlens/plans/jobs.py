@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions import asc_last
+from fleetlens.plans import climate as cl
+from fleetlens.plans import conform as cf
 from fleetlens.plans import exports as ex
 from fleetlens.plans import gateways as gw
 from fleetlens.plans import histories as hi
@@ -21,6 +23,7 @@ from fleetlens.plans import radio as rd
 from fleetlens.plans import reports as rp
 from fleetlens.plans import rollup as ru
 from fleetlens.plans import tables as tb
+from fleetlens.schema import READING_COLUMNS
 from fleetlens.session import ensure_utc, new_run_dir
 from fleetlens.sources import radio as rl
 from fleetlens.sources import store as st
@@ -136,8 +139,24 @@ def untimed_uplinks(spark, data_dir):
 
 
 def gateway_coverage(spark, data_dir):
+    return gw.gateway_coverage(_heard_frames(spark, data_dir))
+
+
+def link_strength(spark, data_dir): return gw.link_strength(_heard_frames(spark, data_dir))
+
+
+def _heard_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted frames with all their receivers."""
     lines = up.classify_uplinks(_uplink_lines(spark, data_dir), receivers=True)
-    return gw.gateway_coverage(up.with_outcome(lines, up.STORED, ["device_name", "receivers"]))
+    return up.with_outcome(lines, up.STORED, ["device_name", "device_position", "receivers"])
+
+
+def trace_repeated_frames(spark, data_dir):
+    """Lines logged more than once; their digests are stored first, as they are read twice."""
+    path = f"{new_run_dir(spark, 'digests')}/frames"
+    frames = up.with_outcome(up.classify_uplinks(_uplink_lines(spark, data_dir)), up.STORED, ["line_id", "source_file", *READING_COLUMNS])
+    cf.frame_digests(frames).write.parquet(path)
+    return cf.trace_repeated_frames(spark.read.parquet(path))
 
 
 # --------------------------------------------------------------------------
@@ -210,6 +229,7 @@ def _ingested_radio_log(spark: SparkSession, data_dir: str) -> str:
 def radio_signal_by_setting(spark, data_dir): return rd.radio_signal_by_setting(_radio_records(spark, data_dir))
 def radio_reception_summary(spark, data_dir): return rd.radio_reception_summary(_radio_records(spark, data_dir))
 def radio_delivery_ratio(spark, data_dir): return rd.radio_delivery_ratio(_radio_records(spark, data_dir))
+def radio_loss_by_hour(spark, data_dir): return rd.radio_loss_by_hour(_radio_records(spark, data_dir))
 
 
 # --------------------------------------------------------------------------
@@ -271,6 +291,13 @@ def deduplicate_readings(spark, data_dir):
     return st.read_store(spark, path)
 
 
+def conform_readings(spark, data_dir):
+    """Write a clean copy of the readings by day, beside the stored ones; read it back."""
+    path = f"{new_run_dir(spark, 'store')}/conformed"
+    st.write_day_partitions(cf.conform_readings(_readings(spark, data_dir)), path)
+    return st.read_store(spark, path)
+
+
 def apply_retention(spark, data_dir):
     path = _store_copy(spark, data_dir)
     tb.apply_retention(spark, path)
@@ -335,6 +362,8 @@ def meter_consumption(spark, data_dir): return hi.meter_consumption(_readings(sp
 def leak_incidents(spark, data_dir): return hi.leak_incidents(_readings(spark, data_dir))
 def device_assignments(spark, data_dir): return hi.device_assignments(_readings(spark, data_dir))
 def regular_hourly_series(spark, data_dir): return hi.regular_hourly_series(_readings(spark, data_dir))
+def sensor_drift(spark, data_dir): return cl.sensor_drift(_readings(spark, data_dir))
+def temperature_forecast(spark, data_dir): return cl.temperature_forecast(_readings(spark, data_dir))
 def device_silence(spark, data_dir): return rp.device_silence(_readings(spark, data_dir))
 def gateway_daily_traffic(spark, data_dir): return rp.gateway_daily_traffic(_readings(spark, data_dir))
 def battery_drain_rate(spark, data_dir): return rp.battery_drain_rate(_readings(spark, data_dir))

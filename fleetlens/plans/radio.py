@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions import asc_last
+from fleetlens.functions import DAY_US, HOUR_US, asc_last, utc_date
+from fleetlens.operators.history import numbered_runs
 from fleetlens.sources.radio import unique_records
 
 # Each frame counter is sent once per test; a campaign runs these tests.
@@ -91,6 +92,42 @@ def radio_delivery_ratio(records: DataFrame, tests_per_frame: int = TESTS_PER_FR
             .orderBy(asc_last("source_file"), asc_last("addr")))
 
 
+def radio_loss_by_hour(records: DataFrame, tests_per_frame: int = TESTS_PER_FRAME) -> DataFrame:
+    """Share of frames lost per file, test and UTC hour of the day.
+
+    A device sends each frame counter once per test. What arrived of one counter,
+    in time order, is a round; a counter that comes back later is a new one. A
+    round counts for the hour in which it began. ``freq`` and ``sf`` are the
+    smallest ones that the file used with the test. Records without a device,
+    counter, time or known test are left out.
+    """
+    tests = range(1, tests_per_frame + 1)
+    keys = ["source_file", "addr"]
+    used = records.where(F.col("fcount").isNotNull() & F.col("addr").isNotNull() & F.col("timestamp").isNotNull() & F.col("test").isin(*tests))
+
+    def of_test(t):
+        mine = F.col("test") == t
+        return F.struct(F.max(mine).alias("arrived"), F.min(F.when(mine, F.col("freq"))).alias("freq"), F.min(F.when(mine, F.col("sf"))).alias("sf"))
+
+    def merged(t, arrived):
+        return F.struct(arrived(f"t{t}.arrived").alias("arrived"), F.min(f"t{t}.freq").alias("freq"), F.min(f"t{t}.sf").alias("sf"))
+
+    moments = used.groupBy(*keys, "timestamp", "fcount").agg(*[of_test(t).alias(f"t{t}") for t in tests])
+    rounds = (numbered_runs(moments, keys, ["timestamp", "fcount"], "fcount", utc_date("timestamp"))
+              .groupBy(*keys, "run").agg(F.min("timestamp").alias("began"), *[merged(t, F.max).alias(f"t{t}") for t in tests]))
+    hour = F.floor(F.pmod(F.unix_micros("began"), F.lit(DAY_US)) / HOUR_US).cast("int")
+    hours = (rounds.groupBy("source_file", hour.alias("hour"))
+             .agg(F.count(F.lit(1)).alias("rounds"), *[merged(t, F.count_if).alias(f"t{t}") for t in tests]))
+    each = F.explode(F.array(*[F.struct(F.lit(t).alias("test"), f"t{t}.*") for t in tests]))
+    in_file = Window.partitionBy("source_file", "test")
+    return (hours.select("source_file", "hour", "rounds", each.alias("t"))
+            .select("source_file", F.col("t.test").alias("test"), "hour", F.col("t.freq").alias("freq"), F.col("t.sf").alias("sf"),
+                    "rounds", F.col("t.arrived").alias("received"))
+            .withColumns({"freq": F.min("freq").over(in_file), "sf": F.min("sf").over(in_file),
+                          "lost_percentage": 100.0 * (F.col("rounds") - F.col("received")) / F.col("rounds")})
+            .orderBy("source_file", "test", "hour"))
+
+
 _RADIO_VIEW = """
 WITH parsed AS (
   SELECT line_id, source_file, line, TRY_CAST(line AS JSON) AS j FROM radio_log),

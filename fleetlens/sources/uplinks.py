@@ -268,18 +268,26 @@ def _typed(leaf: Column, type_: str) -> tuple[Column, Column]:
     return F.round(dec, 0).try_cast(type_), could_be_boolean(dec)
 
 
+def _json_number(v: Column, path: str) -> Column:
+    """The value at ``path`` if JSON writes it as a number; text is none."""
+    leaf = _leaf(v, path)
+    return F.when(F.schema_of_variant(leaf).rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)"), _number(leaf))
+
+
+def _device_position() -> Column:
+    """Where the frame says its device is, as far as it gives numbers."""
+    place = _leaf_col("_devLocation")
+    return F.struct(_json_number(place, "$.latitude").alias("latitude"), _json_number(place, "$.longitude").alias("longitude"))
+
+
 def _receivers() -> Column:
     """All receivers of a frame that name their gateway, in order: its id, and
     signal strength and position where they are numbers."""
-    def number(x, path):
-        leaf = F.try_variant_get(x, path, "variant")
-        return F.when(F.schema_of_variant(leaf).rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)"), _number(leaf))
-
     def receiver(x):
         name = F.try_variant_get(x, "$.gatewayID", "variant")
         return F.struct(F.when(F.schema_of_variant(name) == "STRING", _text(name)).alias("gateway_id"),
-                        number(x, "$.rssi").alias("rssi"), number(x, "$.location.latitude").alias("latitude"),
-                        number(x, "$.location.longitude").alias("longitude"))
+                        _json_number(x, "$.rssi").alias("rssi"), _json_number(x, "$.location.latitude").alias("latitude"),
+                        _json_number(x, "$.location.longitude").alias("longitude"))
     found = F.transform(F.try_variant_get(_leaf_col("rxInfo"), "$", "array<variant>"), receiver)
     return F.filter(found, lambda r: r["gateway_id"].isNotNull())
 
@@ -289,7 +297,8 @@ def classify_uplinks(lines: DataFrame, require_time: bool = False, receivers: bo
 
     With ``require_time`` a frame that carries no time is rejected instead of
     loaded as 1970, if nothing else is wrong with it. With ``receivers`` the
-    column ``receivers`` lists all gateways that heard the frame.
+    column ``receivers`` lists all gateways that heard the frame, and
+    ``device_position`` tells where the device is.
 
     Split it with ``accepted``, ``rejects`` and ``quarantine`` (or
     ``keep_rows``) rather than a plain filter on an outcome column, which the
@@ -339,7 +348,7 @@ def classify_uplinks(lines: DataFrame, require_time: bool = False, receivers: bo
         typed_cols += [F.when(present & ~refused, value).otherwise(F.lit(None).cast(type_))
                        .alias(f"_t_{name}"), refused.alias(f"_r_{name}")]
     untimed = ~F.col("_date_usable") & _leaf_col("_timestamp").isNull()
-    heard = [_receivers().alias("receivers")] if receivers else []
+    heard = [_receivers().alias("receivers"), _device_position().alias("device_position")] if receivers else []
     typed = kinds.select(*keep, "_j_object", _reject_reason(F.col("line")).alias("_reason"),
                          untimed.alias("_untimed"), *heard, *typed_cols)
     values: dict[str, Column] = {"time": F.col("_t_time")}
@@ -356,7 +365,7 @@ def classify_uplinks(lines: DataFrame, require_time: bool = False, receivers: bo
     # passed the structural checks.
     blank = F.col("_blank")
     reason = F.when(~blank, F.col("_reason"))
-    extra = ["receivers"] if receivers else []
+    extra = ["receivers", "device_position"] if receivers else []
     out = typed.select(
         *[values[c].alias(c) for c in READING_COLUMNS], *keep, *extra, "_untimed",
         reason.alias("reject_reason"),
