@@ -27,6 +27,7 @@ from fleetlens.llm.wordhash import Words, find_words, runs, slabs, text_slices
 from fleetlens.sources.fsutil import remove_own_folder
 
 PHRASE = 8
+SLAB = 256 << 10  # bytes of text at a time: the arrays for it take about 60 times as much
 BROADCAST_ROWS = 200_000
 WORD = r"[^\x20\x09-\x0D]+"
 _POSITION = np.uint64((1 << 28) - 1)
@@ -57,7 +58,7 @@ def _mark(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_slices(batch.column("text"))
-            for a, b in slabs(offsets):
+            for a, b in slabs(offsets, SLAB):
                 words = find_words(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
                 _, marks, phrases = marked_phrases(words, words.hashes(), window)
                 at = np.unique(marks)
@@ -104,7 +105,7 @@ def _windows(window: int):
             data, offsets = text_slices(batch.column("text"))
             cuts = batch.column("phrases").offsets.to_numpy()
             recurring = batch.column("phrases").values.to_numpy().view(np.uint64)
-            for a, b in slabs(offsets):
+            for a, b in slabs(offsets, SLAB):
                 words = find_words(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
                 hashes = words.hashes()
                 starts, marks, phrases = marked_phrases(words, hashes, window)
