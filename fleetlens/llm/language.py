@@ -41,15 +41,17 @@ class LanguageModel:
     depth: int
 
 
-def sample_labelled(labelled: DataFrame, text: str, lang: str, key: str, per_language: int) -> DataFrame:
+def sample_labelled(labelled: DataFrame, text: str, lang: str, key: str, per_language: int,
+                    max_languages: int = 1000) -> DataFrame:
     """About ``per_language`` rows of each language, chosen by a hash of the key.
 
-    Counting the languages reads no text. Rows without language are left out.
+    Of more than ``max_languages`` the most frequent are learned. Counting them
+    reads no text. Rows without language are left out.
     """
-    rows = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
+    rows = labelled.select(*{text, lang, key}).where(F.col(lang).isNotNull() & F.col(text).isNotNull())
     counts = rows.groupBy(F.col(lang).alias("_lang")).agg(F.count(F.lit(1)).alias("_n"))
     share = F.pmod(F.xxhash64(F.col(key).cast("string"), F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
-    return (rows.join(F.broadcast(counts.orderBy(F.desc("_n"), "_lang").limit(1000)), F.col(lang) == F.col("_lang"))
+    return (rows.join(F.broadcast(counts.orderBy(F.desc("_n"), "_lang").limit(max_languages)), F.col(lang) == F.col("_lang"))
             .where(share < F.lit(float(per_language)) / F.col("_n"))
             .select(F.col(lang).alias("lang"), F.col(text).alias("text")))
 
@@ -80,18 +82,20 @@ def _grams(depth: int):
 
 
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
-          per_language: int = 600, depth: int = DEPTH, max_cells: int = 8_000_000) -> LanguageModel:
+          per_language: int = 600, depth: int = DEPTH, max_cells: int = 8_000_000,
+          max_languages: int = 1000, max_counts: int = 1_500_000) -> LanguageModel:
     """Fit the context trees on a bounded sample of labelled rows.
 
-    ``per_language`` bounds the sample (in expectation) and ``max_cells`` the
-    number of code lengths kept, by raising the count a context needs.
+    ``per_language`` (in expectation) and ``max_languages`` bound the sample,
+    ``max_counts`` the byte strings whose counts reach the driver, the most frequent
+    first, and ``max_cells`` the code lengths kept, by raising the count a context needs.
     With no labelled rows the model has no language and predicts ``und``.
     """
-    sample = sample_labelled(labelled, text, lang, key, per_language)
+    sample = sample_labelled(labelled, text, lang, key, per_language, max_languages)
     counted = (sample.mapInArrow(_grams(depth), "lang string, length int, gram long, n long")
                .groupBy("lang", "length", "gram").agg(F.sum("n").alias("n"))
                .where((F.col("n") > 1) | (F.col("length") <= 2))
-               .orderBy(F.desc("n"), "length", "lang", "gram").limit(1_500_000))
+               .orderBy(F.desc("n"), "length", "lang", "gram").limit(max_counts))
     table = counted.toArrow()
     lengths = table.column("length").to_numpy()
     grams, n = table.column("gram").to_numpy(), table.column("n").to_numpy()

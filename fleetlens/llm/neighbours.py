@@ -155,20 +155,27 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, degree: int = 30
 
     Both tables have ``id`` (long) and ``vector`` (finite doubles, not all 0),
     and every query is a row of ``vectors``. A query is not its own answer;
-    ties go to the smaller id. Vectors of another length than most are left out.
+    ties go to the smaller id. Vectors with different numbers of components have no
+    inner product, so each number has a graph and a search of its own; empty ones
+    take no part.
     """
+    answers = vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    for size in [r["size"] for r in vectors.select(F.size("vector").alias("size")).where("size > 0").distinct().orderBy("size").collect()]:
+        of_size = F.size("vector") == size
+        answers = answers.union(_search_size(vectors.where(of_size), queries.where(of_size), size, k, degree, rounds, trees, beam))
+    return answers
+
+
+def _search_size(rows: DataFrame, queries: DataFrame, size: int, k: int, degree: int, rounds: int | None, trees: int, beam: int) -> DataFrame:
+    """``search`` among vectors that all have ``size`` components."""
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    common = vectors.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    if common is None:
-        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    rows = vectors.where(F.size("vector") == common["size"])
     longest = rows.agg(F.max(squares)).first()[0]
     copies = Window.partitionBy("vector").orderBy("id")
     members, _ = stage(rows.distinct().withColumn("nth", F.row_number().over(copies)).where(F.col("nth") <= k + 1)
                        .groupBy("vector").agg(F.min("id").alias("id"), F.collect_list("id").alias("ids")), "vectors")
     nodes = members.select("id", F.concat("vector", F.array(F.sqrt(F.greatest(F.lit(longest) - squares, F.lit(0.0))))).alias("long"))
-    graph = build_graph(nodes, degree, common["size"] + 1, rounds, trees)
-    asked = queries.where(F.size("vector") == common["size"]).select(F.col("id").alias("query_id"), F.col("vector").alias("asked")).distinct()
+    graph = build_graph(nodes, degree, size + 1, rounds, trees)
+    asked = queries.select(F.col("id").alias("query_id"), F.col("vector").alias("asked")).distinct()
     # Nodes are dealt into shards, so that a query's vector goes to a shard once for all nodes it asks for there.
     shards = max(1, asked.count() * beam * degree // 500_000, members.count() // 20_000)
     dealt = members.select(F.pmod(F.xxhash64("id"), F.lit(shards)).alias("shard"), "id", "vector").groupBy("shard")

@@ -56,3 +56,11 @@ def test_graph_search_walks_as_far_as_needed(spark):
     rows = spark.createDataFrame([(k, [float(np.cos(a)), float(np.sin(a))]) for k, a in enumerate(angle)], "id long, vector array<double>")
     found = neighbours.search(rows, rows.where("id % 100 = 50"), k=12, degree=2).toPandas().groupby("query_id").vec_id.apply(set)
     assert found.to_dict() == {q: {(q + step) % 1500 for step in range(-6, 7) if step} for q in range(50, 1500, 100)}
+
+
+def test_vectors_of_every_length_are_searched(spark):
+    random = np.random.default_rng(9)
+    tables = {8: random.normal(size=(60, 8)), 3: random.normal(size=(30, 3)), 2: random.normal(size=(1, 2))}
+    rows = spark.createDataFrame([(1000 * d + k, row.tolist()) for d, x in tables.items() for k, row in enumerate(x)], "id long, vector array<double>")
+    found = neighbours.search(rows, rows.where("id % 10 = 0"), k=4).toPandas().sort_values("rank").groupby("query_id").vec_id.apply(list)
+    assert found.to_dict() == {1000 * d + q: [1000 * d + k for k in best(x, q, 4)] for d, x in tables.items() for q in range(0, len(x), 10) if len(x) > 1}
