@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from fleetlens.plans import ingest as ing
 from fleetlens.plans import rollup as ru
 from fleetlens.session import ensure_utc, new_run_dir
-from fleetlens.sources import uplinks as up
 from fleetlens.sources.tables import read_log
 from fleetlens.streaming import uplinks as S
 
@@ -40,12 +39,17 @@ def replay(lines: DataFrame, folder: str, job: Callable[[DataFrame], object], co
         job(S.read_log_stream(lines.sparkSession, f"{folder}/*"))
 
 
-def _replayed(spark: SparkSession, data_dir: str, job: Callable[[DataFrame, str, str], object]) -> str:
-    """Run a stream job over a data folder's uplink log; the folder of its sink."""
+def _run_over_log(spark: SparkSession, data_dir: str, job: Callable[[DataFrame, str, str], object]) -> tuple[str, str]:
+    """Run a stream job over a data folder's uplink log; the folders of its sink and its checkpoint."""
     ensure_utc(spark)
     run = new_run_dir(spark, "stream")
-    replay(read_log(spark, data_dir, "uplink_log"), f"{run}/source", lambda stream: job(stream, f"{run}/sink", f"{run}/checkpoint"))
-    return f"{run}/sink"
+    sink, checkpoint = f"{run}/sink", f"{run}/checkpoint"
+    replay(read_log(spark, data_dir, "uplink_log"), f"{run}/source", lambda stream: job(stream, sink, checkpoint))
+    return sink, checkpoint
+
+
+def _replayed(spark: SparkSession, data_dir: str, job: Callable[[DataFrame, str, str], object]) -> str:
+    return _run_over_log(spark, data_dir, job)[0]
 
 
 def landing(spark: SparkSession, data_dir: str) -> str:
@@ -56,9 +60,12 @@ def stream_ingest_uplinks(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.read_landing(spark, landing(spark, data_dir))
 
 
+def _rolled_up(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    return _run_over_log(spark, data_dir, lambda stream, sink, state: S.stream_hourly_rollup(spark, stream, sink, state))
+
+
 def stream_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.read_stream_rollup(spark, _replayed(
-        spark, data_dir, lambda stream, sink, state: S.stream_hourly_rollup(spark, stream, sink, state)))
+    return S.read_stream_rollup(spark, _rolled_up(spark, data_dir)[0])
 
 
 def stream_latest_per_device(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,9 +86,11 @@ def promote_landed_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_rollup_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the rollup as a stream, then repair the windows from which it dropped late frames."""
-    streamed = stream_hourly_rollup(spark, data_dir)
-    frames = up.accepted(up.classified(read_log(spark, data_dir, "uplink_log")))
+    """Build the rollup as a stream, then repair the windows from which it dropped late frames.
+
+    The repair reads the frames that the stream accepted, so no line is parsed again.
+    """
+    sink, checkpoint = _rolled_up(spark, data_dir)
     table = f"{new_run_dir(spark, 'rollup')}/repaired"
-    ru.repair_stream_rollup(spark, streamed, frames, table)
+    ru.repair_stream_rollup(spark, S.read_stream_rollup(spark, sink), S.read_stream_frames(spark, checkpoint), table)
     return ru.read_repaired_rollup(spark, table)

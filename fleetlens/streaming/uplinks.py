@@ -146,7 +146,8 @@ def stream_hourly_rollup(spark: SparkSession, lines: DataFrame, sink: str, check
     how the log is cut into batches. A first stream therefore judges every
     line by the lines before it and keeps the frames that are on time; a
     second one groups those. Spark's watermark is never ahead of the one by
-    lines, so it drops none of them. Both keep their state below ``checkpoint``.
+    lines, so it drops none of them. Both keep their state below ``checkpoint``,
+    where ``read_stream_frames`` finds all accepted frames, late ones included.
     A first stream that is stopped by ``timeout_s`` may leave a batch that it will
     write again, so the second one then waits for the next run.
     """
@@ -154,12 +155,14 @@ def stream_hourly_rollup(spark: SparkSession, lines: DataFrame, sink: str, check
     kept, newest = f"{state}/on_time", f"{state}/newest"
 
     def keep_on_time(batch: DataFrame, batch_id: int) -> None:
-        frames = accepted_frames(batch).select("line_id", *ROLLUP_INPUTS).persist()
+        parsed = accepted_frames(batch).select("line_id", *ROLLUP_INPUTS)
+        path = f"{_frames_folder(state)}/{batch_id}"
+        parsed.write.mode("overwrite").parquet(path)  # each line is parsed once, whatever reads the frames
+        frames = spark.read.schema(parsed.schema).parquet(path)
         seen = spark.read.parquet(f"{newest}/{batch_id - 1}").first()["seen_us"] if batch_id else None
         lt.on_time_frames(frames, lateness, seen).write.mode("overwrite").parquet(f"{kept}/{batch_id}")
         (frames.agg(F.greatest(F.max(F.unix_micros("time")), F.lit(seen).cast("long")).alias("seen_us"))
          .write.mode("overwrite").parquet(f"{newest}/{batch_id}"))
-        frames.unpersist()
 
     marking = (lines.writeStream.foreachBatch(keep_on_time).option("checkpointLocation", f"{state}/lines")
                .trigger(availableNow=True).start())
@@ -171,7 +174,8 @@ def stream_hourly_rollup(spark: SparkSession, lines: DataFrame, sink: str, check
            .groupBy(F.window("time", "1 hour").alias("w"), "device_name", "dev_place")
            .agg(*rollup_measures()))
     out = (agg.withColumn("hour", F.col("w.start")).select(*ROLLUP_COLUMNS)
-           .withColumn(PARTITION_COLUMN, utc_date("hour")))
+           .withColumn(PARTITION_COLUMN, utc_date("hour"))
+           .repartition(PARTITION_COLUMN))  # one file per day and batch, not one per day and state partition
     query = (out.writeStream.format("parquet").outputMode("append")
              .option("compression", PARQUET_CODEC).option("checkpointLocation", f"{state}/windows")
              .partitionBy(PARTITION_COLUMN).trigger(availableNow=True).start(sink))
@@ -179,6 +183,15 @@ def stream_hourly_rollup(spark: SparkSession, lines: DataFrame, sink: str, check
     return StreamRun(sink, checkpoint, batches)
 
 
+def _frames_folder(checkpoint: str) -> str:
+    return f"{checkpoint.rstrip('/')}/frames"
+
+
+def read_stream_frames(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """All accepted frames that an hourly rollup stream has read so far: ``line_id`` and what the rollup needs."""
+    return spark.read.parquet(f"{_frames_folder(checkpoint)}/*")
+
+
 def read_stream_rollup(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.parquet(sink).select(*ROLLUP_COLUMNS)
 

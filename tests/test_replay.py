@@ -26,3 +26,23 @@ def test_alerts_are_the_weak_frames(spark, sf0001):
     got = replay.stream_poor_signal_alerts(spark, sf0001)
     frames = up.flatten_uplink_frames(read_log(spark, sf0001, "uplink_log"))
     assert got.count() == frames.where((F.col("rssi") < -100) | (F.col("lora_snr") < 0)).count() > 0
+
+
+def test_rollup_stream_writes_one_file_per_day_and_delivery(spark, sf0001):
+    files = [f for f in replay.stream_hourly_rollup(spark, sf0001).inputFiles() if f.endswith(".parquet")]
+    days = {f.split("/")[-2] for f in files}
+    assert 0 < len(files) <= len(days) * replay.DELIVERIES
+
+
+def test_rollup_repair_parses_each_line_once(spark, sf0001, monkeypatch):
+    parsed = []
+    classify = up.classify_uplinks
+
+    def counted(lines, *args, **kwargs):
+        if not lines.isStreaming:
+            parsed.append(lines.count())
+        return classify(lines, *args, **kwargs)
+
+    monkeypatch.setattr(up, "classify_uplinks", counted)
+    assert replay.stream_rollup_repair(spark, sf0001).count() > 0
+    assert sum(parsed) == read_log(spark, sf0001, "uplink_log").count()
