@@ -194,6 +194,9 @@ REPAIRED_SCHEMA = T.StructType(ROLLUP_SCHEMA.fields + [T.StructField("late_frame
                                                        T.StructField(PARTITION_COLUMN, T.DateType())])
 
 
+LATE_SCHEMA = T.StructType([ROLLUP_SCHEMA[k] for k in KEYS] + [REPAIRED_SCHEMA["late_frames"]])
+
+
 def _without(rows: DataFrame, others: DataFrame) -> DataFrame:
     """Rows whose window is not among ``others``; NULL names and places match."""
     other = others.select(*[F.col(k).alias(f"_{k}") for k in KEYS])
@@ -218,7 +221,9 @@ def repair_stream_rollup(spark: SparkSession, streamed: DataFrame, frames: DataF
     create_table(spark, table)
     with table_lock(spark, table):
         stored = spark.read.schema(REPAIRED_SCHEMA).parquet(table).drop(PARTITION_COLUMN)
-        lost = late_windows(frames, lateness)
+        late = f"{table.rstrip('/')}/_late-{uuid.uuid4().hex}"
+        late_windows(frames, lateness).write.parquet(late)  # read several times below
+        lost = spark.read.schema(LATE_SCHEMA).parquet(late)
         known = stored.where("late_frames > 0").select(*[F.col(k).alias(f"_{k}") for k in KEYS], F.col("late_frames").alias("_late"))
         due = lost.join(known, _same_window() & (F.col("late_frames") == F.col("_late")), "left_anti")
         windows = due.select(*[F.col(k).alias(f"_{k}") for k in KEYS], "late_frames")
@@ -234,6 +239,7 @@ def repair_stream_rollup(spark: SparkSession, streamed: DataFrame, frames: DataF
             staging = stage_days(_without(old, changes).unionByName(changes).hint("rebalance", PARTITION_COLUMN), table)
             move_in(spark, table, staging, days)
         fsutil.remove_own_folder(spark, changed)
+        fsutil.remove_own_folder(spark, late)
         return days
 
 
