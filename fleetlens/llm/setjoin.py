@@ -1,9 +1,10 @@
 """Exact Jaccard self-join of word-shingle sets, as connected groups.
 
 Two texts link when their shingle sets reach a Jaccard similarity. Only the
-smallest hashes of a set, as many as the threshold lets two linked sets miss
-plus one, are indexed: linked sets share one of them. Relations between sets
-keep the work small:
+first hashes of a set, as many as the threshold lets two linked sets miss plus
+one, are indexed: linked sets share one of them, whatever order all sets are
+put in. Shingles that many texts have come last, then smaller hashes first.
+Relations between sets keep the work small:
 
 * equal sets are one class and are compared once;
 * in an index list, positions are skipped by set size and by a parity sketch,
@@ -35,6 +36,8 @@ SLAB = 256 << 10
 LISTED_ROWS = 25_000
 BROADCAST_KEYS = 500_000
 SKETCH_BITS = (512, 4096)
+SAMPLED_ROWS = 50_000
+COMMON_FROM = 8
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, length: int) -> list[np.ndarray]:
@@ -54,10 +57,24 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, length: int) -> list[np.
 
 
 def prefix_size(size: int, percent: int) -> int:
-    """Smallest hashes of a set of which any linked set has at least one."""
+    """How many first hashes of a set it takes for any linked set to have one of them."""
     return size - -(-size * percent // 100) + 1 if size else 0
 
 
+def indexed_hashes(shingles: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
+    """The hashes under which a set is indexed: ``common`` ones (sorted) only where others don't suffice."""
+    wanted = prefix_size(len(shingles), percent)
+    if not len(common):
+        return shingles[:wanted]
+    taken = wanted
+    while True:
+        first = shingles[:taken]
+        often = common[np.minimum(np.searchsorted(common, first), len(common) - 1)] == first
+        if taken >= len(shingles) or taken - often.sum() >= wanted:
+            return np.concatenate([first[~often], first[often]])[:wanted]
+        taken *= 2
+
+
 def _identity(shingles: np.ndarray) -> int:
     """One hash for a set; equal sets share it."""
     folded = np.array([len(shingles), np.bitwise_xor.reduce(mix(shingles), initial=0), shingles.sum(dtype=np.uint64)], np.uint64)
@@ -75,14 +92,14 @@ def parity_sketch(shingles: np.ndarray) -> bytes:
     return np.packbits(odd).tobytes()
 
 
-def _describe(length: int, percent: int):
+def _describe(length: int, percent: int, common: np.ndarray):
     """Per row: key, set size, class, indexed hashes, parity sketch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_slices(batch.column("text"))
             for a, b in slabs(offsets, SLAB):
                 sets = shingle_sets(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], length)
-                heads = [s[:prefix_size(len(s), percent)] for s in sets]
+                heads = [indexed_hashes(s, percent, common) for s in sets]
                 flat = np.concatenate([np.zeros(0, np.uint64), *heads]).view(np.int64)
                 cuts = np.cumsum([0, *map(len, heads)]).astype(np.int32)
                 sketches = [parity_sketch(s) for s in sets]
@@ -94,6 +111,21 @@ def _describe(length: int, percent: int):
     return run
 
 
+def common_shingles(rows: DataFrame, length: int, percent: int) -> np.ndarray:
+    """Sorted hashes of shingles that many texts have, as far as a sample of ``SAMPLED_ROWS`` rows shows.
+
+    They only set the order in which a set's shingles are indexed, so a shingle
+    that the sample misses makes a longer index list but loses no link.
+    """
+    share = min(1.0, SAMPLED_ROWS / max(1, rows.count()))
+    wider = max(0, 100 - 3 * (100 - percent))  # also sees what takes the place of the common ones
+    heads = rows.sample(share, seed=1).select(F.lit(0).alias("key"), "text").mapInArrow(
+        _describe(length, wider, np.zeros(0, np.uint64)), "key int, size long, class long, head array<long>, sketch binary")
+    often = (heads.select(F.explode("head").alias("hash")).groupBy("hash").count()
+             .where(F.col("count") >= COMMON_FROM).select("hash").toArrow())
+    return np.sort(often.column("hash").to_numpy().view(np.uint64))
+
+
 class _Lists:
     """Index lists of one task: members with sizes and sketches, cut by list."""
 
@@ -191,11 +223,14 @@ def _across(percent: int, nearest: bool):
     """
     def run(table: pa.Table) -> pa.Table:
         lists = _Lists(table, percent)
-        root, found, more = lists.roots, [], False
-        for a, b in zip(lists.cuts[:-1].tolist(), lists.cuts[1:].tolist()):
-            groups, at, size = np.unique(root[a:b], return_inverse=True, return_counts=True)
-            if len(groups) == 1:
-                continue
+        root, more = lists.roots, False
+        first, second = lists.pairs()
+        apart = root[first] != root[second]
+        found = [(first[apart], second[apart])]
+        starts = lists.cuts[:-1]
+        mixed = (np.diff(lists.cuts) > 2) & (np.minimum.reduceat(root, starts) != np.maximum.reduceat(root, starts))
+        for a, b in zip(starts[mixed].tolist(), lists.cuts[1:][mixed].tolist()):
+            _, at, size = np.unique(root[a:b], return_inverse=True, return_counts=True)
             met = np.zeros(b - a, dtype=bool)
             for one in (np.flatnonzero(at != size.argmax()) + a).tolist():  # the largest group's members are met from outside
                 met[one - a] = True
@@ -278,7 +313,7 @@ def join_groups(docs: DataFrame, text: str = "text", key: str = "doc_id", length
     """
     key_type = docs.schema[key].dataType.simpleString()
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    described, _ = stage(rows.mapInArrow(_describe(length, percent),
+    described, _ = stage(rows.mapInArrow(_describe(length, percent, common_shingles(rows, length, percent)),
                                          f"key {key_type}, size long, class long, head array<long>, sketch binary"), "shingle-heads")
     members, _ = stage(described.where(F.col("class").isNotNull()).groupBy("class").agg(F.min("key").alias("first")), "shingle-classes")
     classes = described.join(_sized(members), [described["class"] == members["class"], F.col("key") == F.col("first")], "left_semi")

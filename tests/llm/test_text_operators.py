@@ -175,3 +175,20 @@ def test_sampled_pieces_round_trip(docs):
     assert back == collections.Counter((k, t or "") for k, t, *_ in made_up_rows())
     again = collections.Counter((r.doc_id, tuple(r.ids)) for r in pieces.encode(docs.repartition(5), model).collect())
     assert again == collections.Counter((r.doc_id, tuple(r.ids)) for r in coded.collect())
+
+
+def test_common_phrases_make_no_long_index_lists(spark, monkeypatch):
+    phrase = " ".join(f"shared{i}" for i in range(20))  # texts made up for this test
+    texts = [f"{phrase} " + " ".join(f"w{n}x{i}" for i in range(40)) for n in range(200)]
+    docs = spark.createDataFrame([*enumerate(texts), (200, texts[7] + " end")], "doc_id long, text string")
+    longest, index = [], setjoin._index_lists
+
+    def measured(classes):
+        lists = index(classes)
+        longest.append(max((r["count"] for r in lists.groupBy("list").count().collect()), default=0))
+        return lists
+
+    monkeypatch.setattr(setjoin, "_index_lists", measured)
+    groups = {r.doc_id: r.component_id for r in setjoin.join_groups(docs).collect()}
+    assert groups == {n: n for n in range(200)} | {200: 7}
+    assert longest == [2]
