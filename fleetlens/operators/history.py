@@ -86,17 +86,23 @@ def latest_known(rows: DataFrame, known: DataFrame, key: str, time: str, value:
 
     ``known`` has ``key``, ``time`` and ``value``; the latest at or before a row's
     time counts, of several at that time the smallest. NULL keys know nothing and
-    learn nothing. Each day hands the value it ends with on to the days after it.
+    learn nothing; times hold no NULLs. Each day hands the value it ends with on to
+    the days after it.
     """
     asked = rows.select(F.col(key).alias("_key"), F.col(time).alias("_time"), F.struct(*rows.columns).alias("_row"))
     told = (known.where(F.col(key).isNotNull() & F.col(value).isNotNull())
-            .join(rows.select(F.col(key)).where(F.col(key).isNotNull()).distinct(), key, "left_semi")
-            .groupBy(F.col(key).alias("_key"), F.col(time).alias("_time")).agg(F.min(value).alias("_value")))
+            .select(F.col(key).alias("_key"), F.col(time).alias("_time"), F.col(value).alias("_value")))
     every = asked.where("_key is not null").unionByName(told, allowMissingColumns=True).withColumn("_day", utc_date("_time"))
-    ends = every.groupBy("_key", "_day").agg(F.max_by("_value", F.when(F.col("_value").isNotNull(), F.col("_time"))).alias("_end"))
+    newest = F.min(F.when(F.col("_value").isNotNull(), F.struct(-F.unix_micros("_time"), "_value")))
     earlier = Window.partitionBy("_key").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    carried = ends.select("_key", "_day", F.last("_end", ignorenulls=True).over(earlier).alias("_carried"))
-    until_now = Window.partitionBy("_key", "_day").orderBy("_time").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    found = (every.withColumn("_today", F.last("_value", ignorenulls=True).over(until_now)).where(F.col("_row").isNotNull())
-             .join(carried, ["_key", "_day"]).select("_row.*", F.coalesce("_today", "_carried").alias("latest")))
+    # Without a time, what earlier days hand on comes first in its day.
+    handed = (every.groupBy("_key", "_day").agg(newest["_value"].alias("_end"))
+              .select("_key", "_day", F.last("_end", ignorenulls=True).over(earlier).alias("_value")).where("_value is not null"))
+    # A fixed number of partitions: these short rows compress so well that partitions
+    # merged by their compressed size would take many times that in memory.
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = every.unionByName(handed, allowMissingColumns=True).repartition(parts, "_key", "_day")
+    until_now = (Window.partitionBy("_key", "_day").orderBy(F.asc_nulls_first("_time"), F.desc_nulls_last("_value"))
+                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    found = dealt.withColumn("latest", F.last("_value", ignorenulls=True).over(until_now)).where(F.col("_row").isNotNull()).select("_row.*", "latest")
     return found.unionByName(asked.where("_key is null").select("_row.*"), allowMissingColumns=True)

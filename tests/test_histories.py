@@ -7,7 +7,9 @@ import itertools
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from fleetlens.operators.history import latest_known
 from fleetlens.plans import histories as hi
 from fleetlens.schema import READINGS_SCHEMA
 
@@ -110,3 +112,18 @@ def test_runs_equal_a_plain_loop(many):
                 want.append((name, times[0], times[-1], found[i + 1][1][0] if i + 1 < len(found) else None,
                              min((p for _, p in wet[times[0]] if p is not None), default=None)))
     assert rows(hi.leak_incidents(df)) == sorted(want, key=repr)
+
+
+def test_latest_known_deals_a_busy_key_over_tasks(spark):
+    rng = random.Random(5)
+    times = [at(rng.randrange(24 * 40)) for _ in range(900)]
+    told = [(rng.choice("aaaab"), t, rng.choice("xyzé")) for t in times[:700]] + [(None, at(1), "n"), ("a", at(2000), None)]
+    asked = [(i, rng.choice("aaaabc"), t) for i, t in enumerate(times[600:])] + [(-1, None, at(5)), (-2, "a", at(-9)), (-3, "a", at(2001))]
+    found = latest_known(spark.createDataFrame(asked, "id int, k string, t timestamp"), spark.createDataFrame(told, "k string, t timestamp, v string"), "k", "t", "v")
+    got = found.withColumn("task", F.spark_partition_id()).collect()
+
+    def expected(key, time):
+        earlier = [(t, v) for k, t, v in told if k == key and v and k and t <= time]
+        return min((v for t, v in earlier if t == max(earlier)[0]), default=None)
+    assert sorted((r.id, r.latest) for r in got) == sorted((i, expected(k, t)) for i, k, t in asked)
+    assert len({r.task for r in got if r.k == "a"}) > 2
